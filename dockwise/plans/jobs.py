@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import conform, dimension, fact, marts, weather
+from dockwise.operators import conform, dimension, fact, marts, quality, reports, weather
 from dockwise.plans.model import Model
 
 
@@ -115,3 +115,80 @@ def worst_stations_by_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_status(spark: SparkSession, root: str) -> DataFrame:
     return conform.quarantine(Model(spark, root).status)
+
+
+# Reports over the newest poll and the marts.
+
+def network_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.network_summary(Model(spark, root).station_latest)
+
+
+def state_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_distribution(Model(spark, root).station_latest)
+
+
+def empty_risk(spark: SparkSession, root: str) -> DataFrame:
+    return reports.empty_risk(Model(spark, root).station_latest)
+
+
+def full_risk(spark: SparkSession, root: str) -> DataFrame:
+    return reports.full_risk(Model(spark, root).station_latest)
+
+
+def snapshot_age(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    m = Model(spark, root)
+    return reports.snapshot_age(fact.polls(m.conformed_status), m.networks, as_of)
+
+
+def raw_counts(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return reports.raw_counts(m.info, m.status, m.networks)
+
+
+def layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return reports.layer_counts(m.dim, m.fact, m.station_hourly, m.city_hourly, m.networks)
+
+
+def recent_station_hours(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_station_hours(Model(spark, root).station_hourly)
+
+
+def city_health_series(spark: SparkSession, root: str) -> DataFrame:
+    return reports.city_health_series(Model(spark, root).city_hourly)
+
+
+def negative_rows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.negative_rows(Model(spark, root).status)
+
+
+# Quality checks.
+
+def check_null_station(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.check_null_station(m.status, m.networks)
+
+
+def check_negative_counts(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.check_negative_counts(m.status, m.networks)
+
+
+def check_capacity(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.check_capacity(m.fact, m.networks)
+
+
+def check_weather_present(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.check_weather_present(m.fact, m.networks)
+
+
+def check_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    m = Model(spark, root)
+    return quality.check_freshness(m.status, m.networks, as_of)
+
+
+def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.duplicate_key_audit(m.status, m.networks)
