@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import conform, dimension, fact, marts, quality, reports, weather
+from dockwise.operators import (
+    conform,
+    dimension,
+    fact,
+    marts,
+    quality,
+    rebalance,
+    reports,
+    weather,
+)
 from dockwise.plans.model import Model
 
 
@@ -192,3 +201,66 @@ def check_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return quality.duplicate_key_audit(m.status, m.networks)
+
+
+# Rebalancing at each network's newest poll.
+
+def _latest_plan(m: Model) -> dict[str, DataFrame]:
+    latest = m.station_latest
+    receivers = rebalance.receiver_needs(latest)
+    donors = rebalance.donor_supply(latest)
+    pairs = rebalance.donors_in_range(receivers, donors)
+    moves = rebalance.rebalance_moves(receivers, donors, pairs)
+    return {"receivers": receivers, "donors": donors, "pairs": pairs, "moves": moves}
+
+
+def receiver_needs(spark: SparkSession, root: str) -> DataFrame:
+    return _latest_plan(Model(spark, root))["receivers"].drop("snapshot_ts")
+
+
+def donor_supply(spark: SparkSession, root: str) -> DataFrame:
+    return _latest_plan(Model(spark, root))["donors"].drop("snapshot_ts")
+
+
+def donors_in_range(spark: SparkSession, root: str) -> DataFrame:
+    return (_latest_plan(Model(spark, root))["pairs"]
+            .drop("snapshot_ts", "bikes_needed", "movable_bikes"))
+
+
+def rebalance_moves(spark: SparkSession, root: str) -> DataFrame:
+    return _latest_plan(Model(spark, root))["moves"]
+
+
+def unserved_receivers(spark: SparkSession, root: str) -> DataFrame:
+    p = _latest_plan(Model(spark, root))
+    return rebalance.unserved_receivers(p["receivers"], p["moves"]).drop("snapshot_ts")
+
+
+def top_moves(spark: SparkSession, root: str) -> DataFrame:
+    return rebalance.top_moves(_latest_plan(Model(spark, root))["moves"])
+
+
+def move_segments(spark: SparkSession, root: str) -> DataFrame:
+    p = _latest_plan(Model(spark, root))
+    return rebalance.move_segments(p["moves"], p["receivers"], p["donors"])
+
+
+# Rebalancing replayed at every poll.
+
+def _every_poll_plan(m: Model) -> dict[str, DataFrame]:
+    receivers = rebalance.receiver_needs(m.fact)
+    donors = rebalance.donor_supply(m.fact)
+    pairs = rebalance.donors_in_range(receivers, donors)
+    moves = rebalance.rebalance_moves(receivers, donors, pairs)
+    return {"receivers": receivers, "donors": donors, "pairs": pairs, "moves": moves}
+
+
+def rebalance_all_polls(spark: SparkSession, root: str) -> DataFrame:
+    return _every_poll_plan(Model(spark, root))["moves"]
+
+
+def rebalance_backtest(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    p = _every_poll_plan(m)
+    unserved = rebalance.unserved_receivers(p["receivers"], p["moves"])
+    return rebalance.backtest(m.fact, p["receivers"], p["moves"], unserved)
