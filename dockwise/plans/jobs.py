@@ -17,6 +17,7 @@ from dockwise.operators import (
     quality,
     rebalance,
     reports,
+    timeline,
     weather,
 )
 from dockwise.plans.model import Model
@@ -264,3 +265,52 @@ def rebalance_backtest(spark: SparkSession, root: str) -> DataFrame:
     p = _every_poll_plan(m)
     unserved = rebalance.unserved_receivers(p["receivers"], p["moves"])
     return rebalance.backtest(m.fact, p["receivers"], p["moves"], unserved)
+
+
+# Timelines, freshness and approximate aggregates.
+
+def empty_spells(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.empty_spells(Model(spark, root).conformed_status)
+
+
+def stuck_stations(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.stuck_stations(Model(spark, root).conformed_status)
+
+
+def station_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.station_net_flow_hourly(m.conformed_status, m.networks)
+
+
+def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.poll_gaps(fact.polls(m.conformed_status), m.networks)
+
+
+def stale_reports(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.stale_reports(Model(spark, root).conformed_status)
+
+
+def silent_stations(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.silent_stations(m.conformed_status, m.dim)
+
+
+def station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.station_coverage(m.conformed_status, m.networks)
+
+
+def feed_lag_hourly(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.feed_lag_hourly(m.conformed_status, m.networks)
+
+
+def approx_station_count_hourly(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.approx_station_count_hourly(m.conformed_status, m.networks)
+
+
+def approx_bikes_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.approx_bikes_quantiles(m.conformed_status, m.networks)
