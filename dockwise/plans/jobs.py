@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.operators import (
+    areas,
     conform,
     dimension,
     fact,
@@ -314,3 +315,14 @@ def approx_station_count_hourly(spark: SparkSession, root: str) -> DataFrame:
 def approx_bikes_quantiles(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return timeline.approx_bikes_quantiles(m.conformed_status, m.networks)
+
+
+# Station graph.
+
+def station_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    return areas.station_neighbours(Model(spark, root).dim)
+
+
+def station_components(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return areas.station_components(m.dim, areas.station_neighbours(m.dim))
