@@ -22,6 +22,7 @@ from dockwise.operators import (
     weather,
 )
 from dockwise.plans.model import Model
+from dockwise.sources import feeds
 
 
 def conform_status(spark: SparkSession, root: str) -> DataFrame:
@@ -326,3 +327,21 @@ def station_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def station_components(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return areas.station_components(m.dim, areas.station_neighbours(m.dim))
+
+
+# Landed feed documents.
+
+def parse_station_status(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.parse_station_status(Model(spark, root).docs)
+
+
+def parse_station_info(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.parse_station_info(Model(spark, root).docs)
+
+
+def parse_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.parse_forecast(Model(spark, root).docs).drop("landed_at")
+
+
+def feed_discovery(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_discovery(Model(spark, root).docs)
