@@ -348,7 +348,8 @@ k as (select *, json_keys(body, '$.data') as keys_ from n),
 l as (select *, case when list_contains(keys_, 'en') then 'en' else keys_[1] end as language
       from k where len(keys_) > 0),
 f as (select network_id, fetched_at, language,
-             json_extract(body, '$.data."' || language || '".feeds[*]') as l_ from l),
+             cast(json_extract(body, '$.data."' || language || '".feeds') as json[]) as l_
+      from l),
 e as (select network_id, fetched_at, language, unnest(l_) as f_,
              unnest(generate_series(0, len(l_) - 1)) as pos from f),
 named as (select network_id, fetched_at, language, json_extract_string(f_, '$.name') as feed_name,
