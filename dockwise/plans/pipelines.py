@@ -1,0 +1,179 @@
+"""Jobs that write: loads, keyed merges, purges, exports, the quality gate and the mart rebuild.
+
+Each job writes under a fresh run folder in the session's shared working
+folder (``dockwise.session.new_run_dir``) and returns what it wrote, read
+back.  The raw tables under ``root`` are only read: loads layer new rows
+over them, and purges first copy the table into a date-partitioned store
+they own.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockwise.operators import conform, marts, quality, rebalance
+from dockwise.plans.model import Model
+from dockwise.session import new_run_dir
+from dockwise.sources import loads
+from dockwise.sources.exports import export_top_moves
+from dockwise.sources.store import SnapshotTable
+from dockwise.sources.tables import (
+    FORECAST,
+    INFO,
+    INFO_SCHEMA,
+    STATUS,
+    STATUS_COLUMNS,
+    STATUS_SCHEMA,
+    table_path,
+)
+
+log = logging.getLogger(__name__)
+
+
+def ingest_station_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed station documents over the stored snapshot tables; rows added to status."""
+    m = Model(spark, root)
+    stores = loads.StationStores.at(spark, new_run_dir(spark, "ingest_station_feeds"),
+                                    table_path(root, INFO), table_path(root, STATUS))
+    return loads.load_station_docs(m.docs, stores)
+
+
+def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the loadable status entries into the status table; the table after the merge."""
+    m = Model(spark, root)
+    stores = loads.StationStores.at(spark, new_run_dir(spark, "append_snapshots"),
+                                    table_path(root, INFO), table_path(root, STATUS))
+    loads.load_station_docs(m.docs, stores)
+    return conform.conform_status(stores.status.read()).drop("ingested_at")
+
+
+def ingest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Append landed forecast versions to the log; the current value per instant."""
+    m = Model(spark, root)
+    log_ = loads.ForecastLog(spark, new_run_dir(spark, "ingest_forecast"),
+                             table_path(root, FORECAST))
+    log_.append_versions(m.docs)
+    return loads.current_forecast(log_.read())
+
+
+def _owned_status_store(spark: SparkSession, root: str, job: str) -> SnapshotTable:
+    """A date-partitioned copy of the status table that this run owns and may rewrite."""
+    store = SnapshotTable(spark, f"{new_run_dir(spark, job)}/status_snapshots", STATUS_SCHEMA)
+    store.append(Model(spark, root).status)
+    return store
+
+
+def purge_negative_rows(spark: SparkSession, root: str) -> DataFrame:
+    store = _owned_status_store(spark, root, "purge_negative_rows")
+    store.rewrite(~((F.col("num_bikes_available") < 0) | (F.col("num_docks_available") < 0)))
+    return store.read().select(*STATUS_COLUMNS)
+
+
+def purge_station(spark: SparkSession, root: str, station_id: str = "qa-drill",
+                  network_id: str | None = None) -> DataFrame:
+    """Delete one station's history (in one network, or in every network when none is given)."""
+    store = _owned_status_store(spark, root, "purge_station")
+    match = F.col("station_id") == F.lit(station_id)
+    if network_id is not None:
+        match = match & (F.col("network_id") == F.lit(network_id))
+    store.rewrite(~match)
+    return store.read().select(*STATUS_COLUMNS)
+
+
+def purge_expired_snapshots(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                            retention_days: int = 30) -> DataFrame:
+    """Remove snapshots older than the retention period from both snapshot tables."""
+    run = new_run_dir(spark, "purge_expired_snapshots")
+    m = Model(spark, root)
+    cutoff = (F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp())
+    cutoff = cutoff - F.make_dt_interval(F.lit(retention_days))
+    for name, schema, rows in ((STATUS, STATUS_SCHEMA, m.status), (INFO, INFO_SCHEMA, m.info)):
+        store = SnapshotTable(spark, f"{run}/{name}", schema)
+        store.append(rows)
+        store.rewrite(F.col("snapshot_ts") >= cutoff)
+        if name == STATUS:
+            status_store = store
+    return status_store.read().select(*STATUS_COLUMNS)
+
+
+def export_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Write each network's 20 largest moves of its newest poll to a CSV; read it back."""
+    from dockwise.plans.jobs import _latest_plan
+
+    moves = _latest_plan(Model(spark, root))["moves"]
+    return export_top_moves(moves, new_run_dir(spark, "export_moves"), n=20)
+
+
+def rebalance_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Plan moves at each network's newest poll, write plan, unserved, top 10 and CSV export."""
+    from dockwise.plans.jobs import _latest_plan
+
+    run = new_run_dir(spark, "rebalance_latest")
+    plan = _latest_plan(Model(spark, root))
+    plan["moves"].write.parquet(f"{run}/moves")
+    moves = spark.read.parquet(f"{run}/moves")
+    rebalance.unserved_receivers(plan["receivers"], moves).write.parquet(f"{run}/unserved")
+    rebalance.top_moves(moves, 10).write.parquet(f"{run}/top_moves")
+    export_top_moves(moves, f"{run}/exports", n=20)
+    return moves
+
+
+def quality_gate(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                 fail: bool = False) -> DataFrame:
+    """Run every check for every network, write the report, then fail if asked and any check fails."""
+    m = Model(spark, root)
+    report = quality.quality_report(quality.GateInputs(m.status, m.fact, m.networks), as_of)
+    return _write_report(spark, report, new_run_dir(spark, "quality_gate"), fail)
+
+
+def _write_report(spark: SparkSession, report: DataFrame, run: str, fail: bool) -> DataFrame:
+    report.write.parquet(f"{run}/quality_report")
+    written = spark.read.parquet(f"{run}/quality_report")
+    failed = written.filter(~F.col("ok")).collect()
+    if failed:
+        log.warning("quality gate: %d failed checks", len(failed))
+        if fail:
+            quality.enforce([r.asDict() for r in failed])
+    return written
+
+
+def refresh_kpi_marts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                      fail_on_quality: bool = False) -> DataFrame:
+    """Rebuild the analytics layer: dimension, fact, marts, latest poll; then the quality gate.
+
+    The fact is written once and every mart reads it back, so the joins
+    behind it (dimension, nearest weather) run a single time and the marts'
+    lineage starts at a stored table.
+    """
+    run = new_run_dir(spark, "refresh_kpi_marts")
+    m = Model(spark, root)
+    m.dim.write.parquet(f"{run}/dim_station")
+    dim = spark.read.parquet(f"{run}/dim_station")
+    m.fact.write.partitionBy("network_id").parquet(f"{run}/fact_station_snapshot")
+    fact = spark.read.parquet(f"{run}/fact_station_snapshot")
+    hourly = marts.station_hourly(fact)
+    hourly.write.partitionBy("network_id").parquet(f"{run}/station_hourly")
+    hourly = spark.read.parquet(f"{run}/station_hourly")
+    marts.station_hourly_named(hourly, dim).write.parquet(f"{run}/station_hourly_named")
+    marts.daily_volatility(fact).write.partitionBy("network_id").parquet(f"{run}/daily_volatility")
+    m.station_latest.write.parquet(f"{run}/station_latest")
+    marts.city_hourly(fact).write.partitionBy("network_id").parquet(f"{run}/city_hourly")
+    report = quality.quality_report(quality.GateInputs(m.status, fact, m.networks), as_of)
+    _write_report(spark, report, run, fail_on_quality)
+    city = spark.read.parquet(f"{run}/city_hourly")
+    return city.select("network_id", *[c for c in city.columns if c != "network_id"])
+
+
+PURGE_NEGATIVE_ROWS_SQL = """
+select * from status_snapshots
+where not coalesce(num_bikes_available < 0 or num_docks_available < 0, false)"""
+
+PURGE_STATION_SQL = """
+select * from status_snapshots where not coalesce(station_id = 'qa-drill', false)"""
+
+PURGE_EXPIRED_SNAPSHOTS_SQL = """
+select * from status_snapshots where snapshot_ts >= now() - interval 720 hour"""
