@@ -251,23 +251,23 @@ def discovery_errors(docs: DataFrame, preferred_language: str | None = None) ->
 
 
 _STATION_DOCS_SQL = """
-d as (select *, json_valid(body) as valid_ from feed_docs where feed = '{feed}'),
-e as (select *, case when body is null then 'body is NULL'
+{p}d as (select *, json_valid(body) as valid_ from feed_docs where feed = '{feed}'),
+{p}e as (select *, case when body is null then 'body is NULL'
                      when trim(body) = '' then 'body is empty'
                      when not coalesce(valid_, false) then 'body is not valid JSON'
                      when json_type(body, '$.last_updated') is null
                        or json_type(body, '$.last_updated') = 'NULL' then 'no last_updated'
                      when coalesce(json_type(body, '$.data.stations'), 'NULL') <> 'ARRAY'
                        then 'no data.stations' end as reason_
-      from d),
-x as (select doc_id, network_id, fetched_at, landed_at, reason_,
+      from {p}d),
+{p}x as (select doc_id, network_id, fetched_at, landed_at, reason_,
              cast(json_extract(body, '$.last_updated') as bigint) as last_updated,
              try_cast(json_extract(body, '$.ttl') as int) as ttl,
              json_extract(body, '$.data.stations[*]') as l_
-      from e where reason_ is null),
-entries as (select doc_id, network_id, fetched_at, landed_at, last_updated, ttl,
+      from {p}e where reason_ is null),
+{p}entries as (select doc_id, network_id, fetched_at, landed_at, last_updated, ttl,
                    unnest(l_) as e, unnest(generate_series(0, len(l_) - 1)) as entry_pos
-            from x)"""
+            from {p}x)"""
 
 
 def _flag_sql(f: str) -> str:
@@ -283,7 +283,7 @@ def _flag_bad_sql(f: str) -> str:
     return f"({t} is not null and {t} <> 'NULL' and ({_flag_sql(f)}) is null)"
 
 
-_STATUS_ROWS_SQL = "with " + _STATION_DOCS_SQL.format(feed=STATUS_FEED) + f""",
+_STATUS_ROWS_SQL = "with " + _STATION_DOCS_SQL.format(feed=STATUS_FEED, p="") + f""",
 rows_ as (select doc_id, cast(entry_pos as int) as entry_pos, network_id,
                  fetched_at as snapshot_ts, last_updated, ttl,
                  json_extract_string(e, '$.station_id') as station_id,
@@ -306,7 +306,18 @@ select doc_id, entry_pos, network_id, snapshot_ts, last_updated, ttl, station_id
        last_reported, payload
 from good_status"""
 
-PARSE_STATION_INFO_SQL = "with " + _STATION_DOCS_SQL.format(feed=INFO_FEED) + """
+_INFO_ROWS_SQL = _STATION_DOCS_SQL.format(feed=INFO_FEED, p="i_") + """,
+info_rows as (
+  select doc_id, cast(entry_pos as int) as entry_pos, network_id, fetched_at as snapshot_ts,
+       last_updated, ttl, json_extract_string(e, '$.station_id') as station_id,
+       json_extract_string(e, '$.name') as name,
+       try_cast(json_extract(e, '$.lat') as double) as lat,
+       try_cast(json_extract(e, '$.lon') as double) as lon,
+       try_cast(json_extract(e, '$.capacity') as int) as capacity,
+       cast(e as varchar) as payload, landed_at
+  from i_entries)"""
+
+PARSE_STATION_INFO_SQL = "with " + _STATION_DOCS_SQL.format(feed=INFO_FEED, p="") + """
 select doc_id, cast(entry_pos as int) as entry_pos, network_id, fetched_at as snapshot_ts,
        last_updated, ttl, json_extract_string(e, '$.station_id') as station_id,
        json_extract_string(e, '$.name') as name,
@@ -316,13 +327,13 @@ select doc_id, cast(entry_pos as int) as entry_pos, network_id, fetched_at as sn
        cast(e as varchar) as payload
 from entries"""
 
-_FORECAST_ROWS_SQL = """with d as (select *, json_valid(body) as valid_ from feed_docs
+_FORECAST_ROWS_SQL = """with f_d as (select *, json_valid(body) as valid_ from feed_docs
                                    where feed = 'forecast'),
-x as (select *, json_extract(body, '$.list[*]') as l_ from d
+f_x as (select *, json_extract(body, '$.list[*]') as l_ from f_d
       where body is not null and coalesce(valid_, false)
         and json_type(body, '$.list') = 'ARRAY' and json_array_length(body, '$.list') > 0),
-p as (select doc_id, network_id, fetched_at, landed_at, unnest(l_) as e,
-             unnest(generate_series(0, len(l_) - 1)) as entry_pos from x),
+f_p as (select doc_id, network_id, fetched_at, landed_at, unnest(l_) as e,
+             unnest(generate_series(0, len(l_) - 1)) as entry_pos from f_x),
 points as (
   select doc_id, cast(entry_pos as int) as entry_pos, network_id, fetched_at,
          to_timestamp(cast(json_extract(e, '$.dt') as bigint)) as hour_ts,
@@ -332,7 +343,7 @@ points as (
            as precipitation_mm,
          try_cast(json_extract(e, '$.wind.speed') as double) as wind_speed,
          try_cast(json_extract(e, '$.weather[0].id') as int) as weather_code, landed_at
-  from p)"""
+  from f_p)"""
 
 PARSE_FORECAST_SQL = _FORECAST_ROWS_SQL + """
 select doc_id, entry_pos, network_id, fetched_at, hour_ts, temperature_c, precipitation_mm,

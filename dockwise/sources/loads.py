@@ -75,14 +75,20 @@ class StationStores:
                    f"{folder}/quarantine")
 
 
-def quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.select(*[f.name for f in QUARANTINE_SCHEMA.fields]).write.mode("append").parquet(path)
+def quarantine(rejected: DataFrame, path: str, batch_id: int | str | None = None) -> None:
+    """Write rejected documents with their reason; a batch's folder is replaced on replay."""
+    rows = rejected.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    if batch_id is None:
+        rows.write.mode("append").parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def load_station_docs(docs: DataFrame, stores: StationStores) -> DataFrame:
+def load_station_docs(docs: DataFrame, stores: StationStores,
+                      batch_id: int | str | None = None) -> DataFrame:
     """Load station documents: information first, then status; returns the status rows added."""
     write_time = F.current_timestamp()
-    quarantine(feeds.rejected_station_docs(docs), stores.quarantine)
+    quarantine(feeds.rejected_station_docs(docs), stores.quarantine, batch_id)
     info = first_landed(feeds.info_entries_for_load(docs), ["network_id", "station_id",
                                                             "snapshot_ts"])
     stores.info.append_new(info.withColumn("ingested_at", write_time).select(*INFO_COLUMNS),
@@ -136,9 +142,12 @@ class ForecastLog:
             out = out.unionByName(p)
         return out.select(*FORECAST_LOG_COLUMNS)
 
-    def append_versions(self, docs: DataFrame) -> None:
-        """Append parsed versions not already logged with the same values; quarantine bad docs."""
-        quarantine(feeds.rejected_forecast_docs(docs), self.quarantine)
+    def append_versions(self, docs: DataFrame, batch_id: int | str | None = None) -> DataFrame:
+        """Append parsed versions not already logged with the same values; quarantine bad docs.
+
+        Returns the versions appended.
+        """
+        quarantine(feeds.rejected_forecast_docs(docs), self.quarantine, batch_id)
         parsed = feeds.parse_forecast(docs).select(*FORECAST_LOG_COLUMNS)
         same = ["network_id", "fetched_at", "hour_ts", *MEASURES]
         logged = self.read().select(*same)
@@ -146,6 +155,7 @@ class ForecastLog:
         fresh = parsed.join(logged, cond, "left_anti")
         fresh = cut_lineage(fresh)
         fresh.write.mode("append").parquet(self.path)
+        return fresh
 
 
 def current_forecast(versions: DataFrame) -> DataFrame:
