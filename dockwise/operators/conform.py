@@ -30,8 +30,14 @@ NULL_ID_REASON = "station_id is NULL"
 
 
 def first_write_wins(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per (network_id, station_id, snapshot_ts): earliest ingested_at, then smallest payload."""
-    w = Window.partitionBy(*STATION_KEY).orderBy("snapshot_ts", "ingested_at", "payload")
+    """One row per (network_id, station_id, snapshot_ts): earliest ingested_at, then smallest payload.
+
+    Rows that still tie are ordered by their remaining columns (NULLs last),
+    so the choice never depends on partitioning.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in columns
+            if c not in ("network_id", "station_id", "snapshot_ts", "ingested_at", "payload")]
+    w = Window.partitionBy(*STATION_KEY).orderBy("snapshot_ts", "ingested_at", "payload", *rest)
     prev_ts = F.lag("snapshot_ts").over(w)
     return (df.filter(F.col("station_id").isNotNull())
             .withColumn("_prev_ts", prev_ts)

@@ -45,14 +45,19 @@ WEATHER_SQL = ", ".join([
 CONFORMED_STATUS_CTE = """conformed_status as (
   select * exclude (rn_) from (
     select *, row_number() over (
-      partition by network_id, station_id, snapshot_ts order by ingested_at, payload) as rn_
+      partition by network_id, station_id, snapshot_ts order by ingested_at, payload,
+        last_updated nulls last, ttl nulls last, num_bikes_available nulls last,
+        num_docks_available nulls last, is_installed nulls last, is_renting nulls last,
+        is_returning nulls last, last_reported nulls last) as rn_
     from status_snapshots where station_id is not null) t
   where rn_ = 1)"""
 
 CONFORMED_INFO_CTE = """conformed_info as (
   select * exclude (rn_) from (
     select *, row_number() over (
-      partition by network_id, station_id, snapshot_ts order by ingested_at, payload) as rn_
+      partition by network_id, station_id, snapshot_ts order by ingested_at, payload,
+        last_updated nulls last, ttl nulls last, name nulls last, lat nulls last,
+        lon nulls last, capacity nulls last) as rn_
     from info_snapshots where station_id is not null) t
   where rn_ = 1)"""
 

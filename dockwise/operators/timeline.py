@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.calendar import epoch_seconds
 from dockwise.operators.fact import with_calendar
-from dockwise.operators.sqlparts import LOCAL_STATUS_CTES, STATUS_CTES
+from dockwise.operators.sqlparts import (
+    CONFORMED_INFO_CTE,
+    CONFORMED_STATUS_CTE,
+    LOCAL_STATUS_CTES,
+    STATUS_CTES,
+    with_ctes,
+)
 
 STATION_KEY = ["network_id", "station_id"]
 
@@ -269,13 +275,7 @@ select * from (
   from conformed_status where last_reported is not null) t
 where kind is not null"""
 
-SILENT_STATIONS_SQL = STATUS_CTES.replace("with ", "with ", 1) + """,
-""" + """conformed_info as (
-  select * exclude (rn_) from (
-    select *, row_number() over (
-      partition by network_id, station_id, snapshot_ts order by ingested_at, payload) as rn_
-    from info_snapshots where station_id is not null) t
-  where rn_ = 1),
+SILENT_STATIONS_SQL = with_ctes(CONFORMED_STATUS_CTE, CONFORMED_INFO_CTE) + """,
 dim as (select distinct network_id, station_id from conformed_info),
 last as (select network_id, station_id, max(snapshot_ts) as last_status_ts from conformed_status
          group by all),

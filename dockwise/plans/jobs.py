@@ -15,6 +15,7 @@ from dockwise.operators import (
     dimension,
     fact,
     marts,
+    models,
     quality,
     rebalance,
     reports,
@@ -345,3 +346,13 @@ def parse_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_discovery(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_discovery(Model(spark, root).docs)
+
+
+# Next-hour models.
+
+def risk_label_next_hour(spark: SparkSession, root: str) -> DataFrame:
+    return models.risk_label_next_hour(Model(spark, root).fact)
+
+
+def bikes_forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
+    return models.bikes_forecast_next_hour(Model(spark, root).fact)
