@@ -70,15 +70,27 @@ def attach_station(conformed: DataFrame, dim: DataFrame) -> DataFrame:
                     "num_bikes_available", "num_docks_available"))
 
 
-def polls(conformed: DataFrame) -> DataFrame:
-    """Distinct (network_id, snapshot_ts) of the conformed status."""
-    return conformed.select("network_id", "snapshot_ts").distinct()
+def polls(status: DataFrame) -> DataFrame:
+    """Distinct (network_id, snapshot_ts) of status rows with an id.
+
+    Equal for raw and conformed status (conforming keeps every poll of a row
+    with an id), so it is taken from the raw rows: two columns, combined
+    map-side, with no window over the full rows.
+    """
+    return (status.filter(F.col("station_id").isNotNull())
+            .select("network_id", "snapshot_ts").distinct())
 
 
 def fact_station_snapshot(conformed: DataFrame, dim: DataFrame, latest_weather: DataFrame,
-                          networks: DataFrame) -> DataFrame:
-    """The 24-column snapshot fact."""
-    weather = nearest_weather(polls(conformed), latest_weather).drop("hour_ts")
+                          networks: DataFrame, poll_times: DataFrame | None = None) -> DataFrame:
+    """The 24-column snapshot fact.
+
+    ``poll_times`` are the distinct polls of the status (``polls``); pass
+    them from the raw table to keep the weather search off the conformed
+    rows.
+    """
+    poll_times = polls(conformed) if poll_times is None else poll_times
+    weather = nearest_weather(poll_times, latest_weather).drop("hour_ts")
     return (with_calendar(conformed, networks)
             .join(dim.drop("effective_ts"), ["network_id", "station_id"], "left")
             .join(weather, ["network_id", "snapshot_ts"], "left")

@@ -57,7 +57,7 @@ def weather_span(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_weather(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return weather.nearest_weather(fact.polls(m.conformed_status), m.forecast_latest)
+    return weather.nearest_weather(m.polls, m.forecast_latest)
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def full_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_age(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     m = Model(spark, root)
-    return reports.snapshot_age(fact.polls(m.conformed_status), m.networks, as_of)
+    return reports.snapshot_age(m.polls, m.networks, as_of)
 
 
 def raw_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +287,7 @@ def station_net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
-    return timeline.poll_gaps(fact.polls(m.conformed_status), m.networks)
+    return timeline.poll_gaps(m.polls, m.networks)
 
 
 def stale_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -61,14 +61,18 @@ class Model:
     @cached_property
     def fact(self) -> DataFrame:
         return fact.fact_station_snapshot(self.conformed_status, self.dim, self.forecast_latest,
-                                          self.networks)
+                                          self.networks, fact.polls(self.status))
+
+    @cached_property
+    def polls(self) -> DataFrame:
+        return fact.polls(self.status)
 
     @cached_property
     def latest_fact(self) -> DataFrame:
         """The fact over each network's newest poll only (filtered before conforming)."""
-        conformed = conform.conform_status(marts.only_latest_polls(self.status))
-        return fact.fact_station_snapshot(conformed, self.dim, self.forecast_latest,
-                                          self.networks)
+        latest = marts.only_latest_polls(self.status)
+        return fact.fact_station_snapshot(conform.conform_status(latest), self.dim,
+                                          self.forecast_latest, self.networks, fact.polls(latest))
 
     @cached_property
     def station_latest(self) -> DataFrame:

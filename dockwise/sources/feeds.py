@@ -85,6 +85,27 @@ def _status_entries() -> Column:
     return F.transform(with_variant, one)
 
 
+JUDGED_COLUMNS = ["doc_id", "network_id", "feed", "fetched_at", "landed_at", "last_updated",
+                  "ttl", "_entries", "reason", "missing_id"]
+
+
+def _compact(judged: DataFrame) -> DataFrame:
+    """Keep what later steps need: the raw body and envelope are dropped."""
+    return judged.select(*[c for c in JUDGED_COLUMNS if c not in ("last_updated", "ttl")],
+                         F.col("_env.last_updated").alias("last_updated"),
+                         F.col("_env.ttl").alias("ttl")).select(*JUDGED_COLUMNS)
+
+
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster when they arrive in fewer partitions than cores.
+
+    A few large documents in one small file would otherwise be parsed by a
+    single task; hashing on ``doc_id`` keeps the split deterministic on retry.
+    """
+    n = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(n, "doc_id") if docs.rdd.getNumPartitions() < n else docs
+
+
 def judge_status_docs(docs: DataFrame) -> DataFrame:
     """Status documents with parsed entries and a ``reason`` (NULL when good).
 
@@ -97,8 +118,8 @@ def judge_status_docs(docs: DataFrame) -> DataFrame:
     reason = F.coalesce(_envelope_problem(),
                         F.when(F.exists("_entries", lambda x: x["_bad_flag"]),
                                "unreadable flag"))
-    missing = F.exists("_entries", lambda x: x["station_id"].isNull())
-    return judged.withColumn("reason", reason).withColumn("missing_id", missing)
+    missing = F.coalesce(F.exists("_entries", lambda x: x["station_id"].isNull()), F.lit(False))
+    return _compact(judged.withColumn("reason", reason).withColumn("missing_id", missing))
 
 
 def _info_entries() -> Column:
@@ -113,46 +134,52 @@ def _info_entries() -> Column:
 def judge_info_docs(docs: DataFrame) -> DataFrame:
     judged = (_envelope(docs.filter(F.col("feed") == INFO_FEED))
               .withColumn("_entries", _info_entries()))
-    missing = F.exists("_entries", lambda x: x["station_id"].isNull())
-    return judged.withColumn("reason", _envelope_problem()).withColumn("missing_id", missing)
+    missing = F.coalesce(F.exists("_entries", lambda x: x["station_id"].isNull()), F.lit(False))
+    return _compact(judged.withColumn("reason", _envelope_problem())
+                    .withColumn("missing_id", missing))
 
 
 def _explode(judged: DataFrame, columns: list[str]) -> DataFrame:
-    return (judged.filter(F.col("reason").isNull())
-            .select("*", F.posexplode("_entries").alias("entry_pos", "_e"))
+    """One row per entry of the good documents.
+
+    Bad documents explode a NULL array (no rows) instead of being filtered
+    out: a filter on the parse result would be pushed below the exchange and
+    the parse would run twice.
+    """
+    good = F.when(F.col("reason").isNull(), F.col("_entries"))
+    return (judged.select("*", F.posexplode(good).alias("entry_pos", "_e"))
             .select("doc_id", "entry_pos", "network_id", F.col("fetched_at").alias("snapshot_ts"),
-                    F.col("_env.last_updated").alias("last_updated"),
-                    F.col("_env.ttl").alias("ttl"), "_e.*", "landed_at", "missing_id")
+                    "last_updated", "ttl", "_e.*", "landed_at", "missing_id")
             .select(*columns, "landed_at", "missing_id"))
 
 
 def parse_station_status(docs: DataFrame) -> DataFrame:
     """One row per station entry of every good status document."""
-    return _explode(judge_status_docs(docs), STATUS_PARSED_COLUMNS).select(*STATUS_PARSED_COLUMNS)
+    judged = judge_status_docs(spread(docs.filter(F.col("feed") == STATUS_FEED)))
+    return _explode(judged, STATUS_PARSED_COLUMNS).select(*STATUS_PARSED_COLUMNS)
 
 
 def parse_station_info(docs: DataFrame) -> DataFrame:
     """One row per station entry of every good information document."""
-    return _explode(judge_info_docs(docs), INFO_PARSED_COLUMNS).select(*INFO_PARSED_COLUMNS)
+    judged = judge_info_docs(spread(docs.filter(F.col("feed") == INFO_FEED)))
+    return _explode(judged, INFO_PARSED_COLUMNS).select(*INFO_PARSED_COLUMNS)
 
 
-def status_entries_for_load(docs: DataFrame) -> DataFrame:
-    """Entries of status documents fit to load (no entry without an id), with landed_at."""
-    rows = _explode(judge_status_docs(docs), STATUS_PARSED_COLUMNS)
+def loadable_status_entries(judged: DataFrame) -> DataFrame:
+    """Entries of judged status documents fit to load (no entry without an id), with landed_at."""
+    rows = _explode(judged, STATUS_PARSED_COLUMNS)
     return rows.filter(~F.col("missing_id")).drop("missing_id")
 
 
-def info_entries_for_load(docs: DataFrame) -> DataFrame:
-    rows = _explode(judge_info_docs(docs), INFO_PARSED_COLUMNS)
+def loadable_info_entries(judged: DataFrame) -> DataFrame:
+    rows = _explode(judged, INFO_PARSED_COLUMNS)
     return rows.filter(~F.col("missing_id")).drop("missing_id")
 
 
-def rejected_station_docs(docs: DataFrame) -> DataFrame:
-    """Station documents that loading rejects: ``doc_id, network_id, feed, fetched_at, reason``."""
-    s = judge_status_docs(docs)
-    i = judge_info_docs(docs)
+def rejected_station_docs(*judged: DataFrame) -> DataFrame:
+    """Judged station documents that loading rejects, with the reason."""
     out = None
-    for j in (s, i):
+    for j in judged:
         reason = F.coalesce(F.col("reason"),
                             F.when(F.col("missing_id"), "entry without station_id"))
         part = (j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
@@ -178,10 +205,11 @@ def parse_forecast(docs: DataFrame) -> DataFrame:
 
     precipitation_mm is rain plus snow over three hours, each 0 when absent.
     """
-    j = judge_forecast_docs(docs).filter(F.col("reason").isNull())
+    j = judge_forecast_docs(docs)
     p = F.col("_p")
+    good = F.when(F.col("reason").isNull(), F.col("_b.list"))
     return (j.select("doc_id", "network_id", "fetched_at", "landed_at",
-                     F.posexplode("_b.list").alias("entry_pos", "_p"))
+                     F.posexplode(good).alias("entry_pos", "_p"))
             .select("doc_id", "entry_pos", "network_id", "fetched_at",
                     F.timestamp_seconds(p["dt"]).alias("hour_ts"),
                     p["main"]["temp"].alias("temperature_c"),

@@ -88,13 +88,16 @@ def load_station_docs(docs: DataFrame, stores: StationStores,
                       batch_id: int | str | None = None) -> DataFrame:
     """Load station documents: information first, then status; returns the status rows added."""
     write_time = F.current_timestamp()
-    quarantine(feeds.rejected_station_docs(docs), stores.quarantine, batch_id)
-    info = first_landed(feeds.info_entries_for_load(docs), ["network_id", "station_id",
-                                                            "snapshot_ts"])
+    docs = feeds.spread(docs.filter(F.col("feed").isin(feeds.STATUS_FEED, feeds.INFO_FEED)))
+    status_docs = cut_lineage(feeds.judge_status_docs(docs))
+    info_docs = cut_lineage(feeds.judge_info_docs(docs))
+    quarantine(feeds.rejected_station_docs(status_docs, info_docs), stores.quarantine, batch_id)
+    info = first_landed(feeds.loadable_info_entries(info_docs), ["network_id", "station_id",
+                                                                 "snapshot_ts"])
     stores.info.append_new(info.withColumn("ingested_at", write_time).select(*INFO_COLUMNS),
                            write_time)
-    status = first_landed(feeds.status_entries_for_load(docs), ["network_id", "station_id",
-                                                                "snapshot_ts"])
+    status = first_landed(feeds.loadable_status_entries(status_docs),
+                          ["network_id", "station_id", "snapshot_ts"])
     added = stores.status.append_new(
         status.withColumn("ingested_at", write_time).select(*STATUS_COLUMNS), write_time)
     return added.drop("ingested_at")

@@ -61,7 +61,8 @@ class KpiMarts:
             points = points.join(nets, "network_id", "left_semi")
         dim = dimension.dim_station(conform.conform_info(info))
         f = fact.fact_station_snapshot(conform.conform_status(status), dim,
-                                       loads.current_forecast(points), self.networks)
+                                       loads.current_forecast(points), self.networks,
+                                       fact.polls(status))
         if keys is not None:
             f = f.join(keys, KEY, "left_semi")
         return f
@@ -102,9 +103,8 @@ class KpiMarts:
                   .groupBy("network_id", "hour_ts")
                   .agg(F.max(F.when(F.col("h") < F.col("hour_ts"), F.col("h"))).alias("lo"),
                        F.min(F.when(F.col("h") > F.col("hour_ts"), F.col("h"))).alias("hi")))
-        polls = fact.polls(conform.conform_status(
-            self.stores.status.read().join(bounds.select("network_id").distinct(), "network_id",
-                                           "left_semi")))
+        polls = fact.polls(self.stores.status.read().join(
+            bounds.select("network_id").distinct(), "network_id", "left_semi"))
         inside = (polls.join(bounds, "network_id")
                   .filter((F.col("lo").isNull() | (F.col("snapshot_ts") > F.col("lo")))
                           & (F.col("hi").isNull() | (F.col("snapshot_ts") < F.col("hi"))))
