@@ -102,3 +102,92 @@ comp as (select network_id, station_id, min(other) as component_id from reach gr
 select c.network_id, c.station_id, c.component_id,
        count(*) over (partition by c.network_id, c.component_id) as component_size
 from comp c"""
+
+
+def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
+                          stations_per_area: int = 15, rate_weight_km: float = 2.0,
+                          rounds: int = 12) -> DataFrame:
+    """Service areas: k-means per network over position and emptiness/fullness pattern.
+
+    Features are the station's position in km around the network centre and
+    its overall empty and full rates (scaled so a rate difference of 1 weighs
+    like ``rate_weight_km``).  Each network gets ``ceil(stations / stations_per_area)``
+    areas.  All networks are clustered at once: assignment is a join of
+    stations with their own network's centres (k rows per network), the
+    update an aggregate keyed by (network, area).  Starting centres are the
+    stations with the smallest hash of their id, so runs are reproducible.
+    """
+    usage = (fact.groupBy("network_id", "station_id")
+             .agg(F.avg(F.when(F.col("num_bikes_available") == 0, 1.0).otherwise(0.0))
+                  .alias("empty_rate"),
+                  F.avg(F.when(F.col("num_docks_available") == 0, 1.0).otherwise(0.0))
+                  .alias("full_rate")))
+    centre = F.broadcast(networks.select("network_id", "center_lat", "center_lon"))
+    pts = (dim.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+           .join(usage, ["network_id", "station_id"], "left").join(centre, "network_id")
+           .select("network_id", "station_id", "lat", "lon",
+                   F.coalesce("empty_rate", F.lit(0.0)).alias("empty_rate"),
+                   F.coalesce("full_rate", F.lit(0.0)).alias("full_rate"),
+                   ((F.col("lon") - F.col("center_lon")) * F.cos(F.radians("center_lat"))
+                    * 111.32).alias("x"),
+                   ((F.col("lat") - F.col("center_lat")) * 110.57).alias("y"))
+           .withColumn("u", F.col("empty_rate") * rate_weight_km)
+           .withColumn("v", F.col("full_rate") * rate_weight_km))
+    pts = cut_lineage(pts)
+    from pyspark.sql import Window
+    k = (pts.groupBy("network_id").agg(F.count(F.lit(1)).alias("_n"))
+         .select("network_id", F.ceil(F.col("_n") / stations_per_area).cast("int").alias("_k")))
+    order = Window.partitionBy("network_id").orderBy(F.xxhash64("station_id"), "station_id")
+    centres = (pts.join(F.broadcast(k), "network_id")
+               .withColumn("area", F.row_number().over(order) - 1)
+               .filter(F.col("area") < F.col("_k"))
+               .select("network_id", "area", "x", "y", "u", "v"))
+    feats = ["x", "y", "u", "v"]
+    assigned = None
+    for _ in range(rounds):
+        c = centres.select("network_id", "area", *[F.col(f).alias(f"c_{f}") for f in feats])
+        d2 = sum((F.col(f) - F.col(f"c_{f}")) ** 2 for f in feats)
+        nearest = F.min_by(F.col("area"), F.struct(d2, F.col("area")))
+        assigned = (pts.join(c, "network_id").groupBy("network_id", "station_id")
+                    .agg(nearest.alias("area")))
+        assigned = cut_lineage(assigned)
+        centres = cut_lineage(pts.join(assigned, ["network_id", "station_id"])
+                              .groupBy("network_id", "area")
+                              .agg(*[F.avg(f).alias(f) for f in feats]))
+    out = pts.join(assigned, ["network_id", "station_id"])
+    size = Window.partitionBy("network_id", "area")
+    return out.select(
+        "network_id", "station_id", F.col("area").cast("int").alias("area_id"),
+        F.count(F.lit(1)).over(size).alias("area_size"),
+        F.avg("lat").over(size).alias("area_lat"), F.avg("lon").over(size).alias("area_lon"),
+        "empty_rate", "full_rate")
+
+
+def worst_periods_by_area(fact: DataFrame, components: DataFrame, n: int = 10) -> DataFrame:
+    """Per network, the n worst (area, day type, local hour) periods by unavailability.
+
+    Areas are the connected components of stations within 2 km; a period's
+    rates are fractions of all its snapshot rows.  Worst means the highest
+    share of rows that are empty or full (1 - service level), ties by more
+    rows, then area and hour.
+    """
+    from dockwise.functions.health import health_rate_aggs, is_healthy
+    from pyspark.sql import Window
+
+    day_type = F.when(F.col("iso_dow").isin(6, 7), "weekend").otherwise("weekday")
+    rows = (fact.join(components.select("network_id", "station_id",
+                                        F.col("component_id").alias("area_id")),
+                      ["network_id", "station_id"])
+            .withColumn("day_type", day_type))
+    periods = (rows.groupBy("network_id", "area_id", "day_type", "hour_of_day")
+               .agg(F.count_distinct("station_id").alias("stations"),
+                    F.count(F.lit(1)).alias("snapshot_count"),
+                    (F.lit(1.0) - F.avg(is_healthy())).alias("_bad"),
+                    *health_rate_aggs()))
+    w = Window.partitionBy("network_id").orderBy(
+        F.col("_bad").desc(), F.col("snapshot_count").desc(), "area_id", "day_type",
+        "hour_of_day")
+    return (periods.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= n)
+            .select("network_id", "rank", "area_id", "day_type", "hour_of_day", "stations",
+                    "snapshot_count", "empty_rate", "full_rate", "service_level"))

@@ -309,3 +309,41 @@ APPROX_STATION_COUNT_HOURLY_SQL = LOCAL_STATUS_CTES + """
 select network_id, snapshot_hour_local, count(*) as snapshot_count,
        count(distinct station_id) as approx_station_count
 from local_status group by all"""
+
+
+def demand_anomalies(flows: DataFrame, threshold: float = 3.5, accuracy: int = 10000
+                     ) -> DataFrame:
+    """Station-hours whose bike movement departs strongly from the station's usual pattern.
+
+    Movement is bikes in plus bikes out in a local hour
+    (``station_net_flow_hourly``).  The usual movement of a station in an
+    hour of day is its own mean level times the network's shape for that
+    hour (the network's mean movement at that hour over its overall mean),
+    so a pattern is available even from short histories.  A station-hour is
+    flagged when the robust z-score of its residual,
+    ``residual / (1.4826 * MAD + 1)`` with the station's median absolute
+    residual, reaches ``threshold`` either way; the ``+ 1`` keeps quiet
+    stations from flagging single moves.
+    """
+    moves = (flows.withColumn("movement", (F.col("bikes_in") + F.col("bikes_out")).cast("double"))
+             .withColumn("hour_of_day", F.hour("snapshot_hour_local")))
+    level = moves.groupBy("network_id", "station_id").agg(F.avg("movement").alias("level"))
+    overall = moves.groupBy("network_id").agg(F.avg("movement").alias("_all"))
+    by_hour = moves.groupBy("network_id", "hour_of_day").agg(F.avg("movement").alias("_h"))
+    shape = (by_hour.join(overall, "network_id")
+             .select("network_id", "hour_of_day",
+                     F.when(F.col("_all") > 0, F.col("_h") / F.col("_all")).otherwise(1.0)
+                     .alias("shape")))
+    scored = (moves.join(level, ["network_id", "station_id"])
+              .join(shape, ["network_id", "hour_of_day"])
+              .withColumn("usual_movement", F.col("level") * F.col("shape"))
+              .withColumn("residual", F.col("movement") - F.col("usual_movement")))
+    mad = scored.groupBy("network_id", "station_id").agg(
+        F.percentile_approx(F.abs(F.col("residual")), 0.5, accuracy).alias("mad"))
+    score = F.col("residual") / (F.lit(1.4826) * F.col("mad") + F.lit(1.0))
+    return (scored.join(mad, ["network_id", "station_id"])
+            .withColumn("score", score.cast("double"))
+            .filter(F.abs(F.col("score")) >= threshold)
+            .select("network_id", "station_id", "snapshot_hour_local", "hour_of_day",
+                    F.col("movement").cast("long").alias("movement"), "usual_movement", "mad",
+                    "score"))

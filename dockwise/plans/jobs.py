@@ -356,3 +356,22 @@ def risk_label_next_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def bikes_forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
     return models.bikes_forecast_next_hour(Model(spark, root).fact)
+
+
+# Area planning and anomalies.
+
+def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return timeline.demand_anomalies(
+        timeline.station_net_flow_hourly(m.conformed_status, m.networks))
+
+
+def station_area_clusters(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return areas.station_area_clusters(m.dim, m.fact, m.networks)
+
+
+def worst_periods_by_area(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    components = areas.station_components(m.dim, areas.station_neighbours(m.dim))
+    return areas.worst_periods_by_area(m.fact, components)
