@@ -104,6 +104,40 @@ select c.network_id, c.station_id, c.component_id,
 from comp c"""
 
 
+def _nearest_centre(pts: DataFrame, centres: DataFrame, feats: list[str]) -> DataFrame:
+    """Each station's nearest centre of its own network (squared distance over ``feats``).
+
+    Centres are searched in the 3 x 3 block of grid cells (edge ``g`` km, set
+    per network) around the station.  A centre outside the block is more
+    than ``g`` away in position alone, so a best candidate closer than ``g``
+    is the true nearest; stations without one are searched exactly against
+    all centres of their network.  Work per station stays near constant
+    instead of growing with the number of areas.
+    """
+    c = centres.select("network_id", "area", "cx", "cy",
+                       *[F.col(f).alias(f"c_{f}") for f in feats])
+    d2 = sum((F.col(f) - F.col(f"c_{f}")) ** 2 for f in feats)
+    pick = F.min_by(F.struct("area", "_d2"), F.struct("_d2", "area"))
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    block = F.flatten(F.transform(steps, lambda dx: F.transform(
+        steps, lambda dy: F.struct((F.col("px") + dx).alias("cx"), (F.col("py") + dy).alias("cy")))))
+    near = (pts.select("network_id", "station_id", "g", *feats, F.explode(block).alias("cell"))
+            .select("*", "cell.cx", "cell.cy").drop("cell")
+            .join(c, ["network_id", "cx", "cy"])
+            .withColumn("_d2", d2)
+            .groupBy("network_id", "station_id", "g").agg(pick.alias("b"))
+            .filter(F.col("b._d2") < F.col("g") * F.col("g"))
+            .select("network_id", "station_id", F.col("b.area").alias("area")))
+    rest = pts.join(near.select("network_id", "station_id"), ["network_id", "station_id"],
+                    "left_anti")
+    far = (rest.select("network_id", "station_id", *feats)
+           .join(c.drop("cx", "cy"), "network_id")
+           .withColumn("_d2", d2)
+           .groupBy("network_id", "station_id").agg(pick.alias("b"))
+           .select("network_id", "station_id", F.col("b.area").alias("area")))
+    return near.unionByName(far)
+
+
 def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
                           stations_per_area: int = 15, rate_weight_km: float = 2.0,
                           rounds: int = 12) -> DataFrame:
@@ -112,11 +146,14 @@ def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
     Features are the station's position in km around the network centre and
     its overall empty and full rates (scaled so a rate difference of 1 weighs
     like ``rate_weight_km``).  Each network gets ``ceil(stations / stations_per_area)``
-    areas.  All networks are clustered at once: assignment is a join of
-    stations with their own network's centres (k rows per network), the
-    update an aggregate keyed by (network, area).  Starting centres are the
-    stations with the smallest hash of their id, so runs are reproducible.
+    areas.  All networks are clustered at once: assignment searches a
+    station's neighbouring grid cells for centres (``_nearest_centre``), the
+    update is an aggregate keyed by (network, area), and each round is
+    checkpointed.  Starting centres are the stations with the smallest hash
+    of their id, so runs are reproducible.
     """
+    from pyspark.sql import Window
+
     usage = (fact.groupBy("network_id", "station_id")
              .agg(F.avg(F.when(F.col("num_bikes_available") == 0, 1.0).otherwise(0.0))
                   .alias("empty_rate"),
@@ -133,27 +170,30 @@ def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
                    ((F.col("lat") - F.col("center_lat")) * 110.57).alias("y"))
            .withColumn("u", F.col("empty_rate") * rate_weight_km)
            .withColumn("v", F.col("full_rate") * rate_weight_km))
-    pts = cut_lineage(pts)
-    from pyspark.sql import Window
-    k = (pts.groupBy("network_id").agg(F.count(F.lit(1)).alias("_n"))
-         .select("network_id", F.ceil(F.col("_n") / stations_per_area).cast("int").alias("_k")))
+    # Per network: k areas and a grid edge of about 1.5 area widths.
+    sizing = (pts.groupBy("network_id")
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   ((F.max("x") - F.min("x") + 1.0) * (F.max("y") - F.min("y") + 1.0)).alias("_a"))
+              .select("network_id",
+                      F.ceil(F.col("_n") / stations_per_area).cast("int").alias("_k"),
+                      (F.sqrt(F.col("_a") / F.ceil(F.col("_n") / stations_per_area)) * 1.5)
+                      .alias("g")))
+    pts = cut_lineage(pts.join(F.broadcast(sizing), "network_id")
+                      .withColumn("px", F.floor(F.col("x") / F.col("g")))
+                      .withColumn("py", F.floor(F.col("y") / F.col("g"))))
     order = Window.partitionBy("network_id").orderBy(F.xxhash64("station_id"), "station_id")
-    centres = (pts.join(F.broadcast(k), "network_id")
-               .withColumn("area", F.row_number().over(order) - 1)
-               .filter(F.col("area") < F.col("_k"))
-               .select("network_id", "area", "x", "y", "u", "v"))
     feats = ["x", "y", "u", "v"]
+    centres = (pts.withColumn("area", F.row_number().over(order) - 1)
+               .filter(F.col("area") < F.col("_k"))
+               .select("network_id", "area", "g", *feats))
     assigned = None
     for _ in range(rounds):
-        c = centres.select("network_id", "area", *[F.col(f).alias(f"c_{f}") for f in feats])
-        d2 = sum((F.col(f) - F.col(f"c_{f}")) ** 2 for f in feats)
-        nearest = F.min_by(F.col("area"), F.struct(d2, F.col("area")))
-        assigned = (pts.join(c, "network_id").groupBy("network_id", "station_id")
-                    .agg(nearest.alias("area")))
-        assigned = cut_lineage(assigned)
+        located = (centres.withColumn("cx", F.floor(F.col("x") / F.col("g")))
+                   .withColumn("cy", F.floor(F.col("y") / F.col("g"))))
+        assigned = cut_lineage(_nearest_centre(pts, located, feats))
         centres = cut_lineage(pts.join(assigned, ["network_id", "station_id"])
                               .groupBy("network_id", "area")
-                              .agg(*[F.avg(f).alias(f) for f in feats]))
+                              .agg(F.first("g").alias("g"), *[F.avg(f).alias(f) for f in feats]))
     out = pts.join(assigned, ["network_id", "station_id"])
     size = Window.partitionBy("network_id", "area")
     return out.select(

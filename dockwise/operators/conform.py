@@ -4,12 +4,9 @@ Both snapshot tables are keyed on ``(network_id, station_id, snapshot_ts)``
 and the first write wins: the row with the earliest ``ingested_at``, then
 the smallest ``payload`` in byte order.  Values are kept as stored.
 
-The de-duplication is a window partitioned by ``(network_id, station_id)``
-and ordered by time, so its output is already clustered and sorted the way
-the station-timeline operators (volatility, spells, flows) need them: they
-reuse the exchange instead of shuffling the fact table again.  A partition
-holds one station's history, which grows with the time span, not with the
-number of stations or networks.
+The de-duplication is a top-1 window per key; Spark evaluates it with a
+partial group limit before the exchange, so heavily repeated keys shrink
+map-side.
 """
 
 from __future__ import annotations
@@ -33,15 +30,17 @@ def first_write_wins(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (network_id, station_id, snapshot_ts): earliest ingested_at, then smallest payload.
 
     Rows that still tie are ordered by their remaining columns (NULLs last),
-    so the choice never depends on partitioning.
+    so the choice never depends on partitioning.  ``row_number() == 1`` lets
+    Spark insert a map-side group limit, so repeated copies of a key are cut
+    down before the shuffle; the shuffle is on the full key, so no station,
+    however many rows it has, lands in a single task.
     """
     rest = [F.col(c).asc_nulls_last() for c in columns
             if c not in ("network_id", "station_id", "snapshot_ts", "ingested_at", "payload")]
-    w = Window.partitionBy(*STATION_KEY).orderBy("snapshot_ts", "ingested_at", "payload", *rest)
-    prev_ts = F.lag("snapshot_ts").over(w)
+    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy("ingested_at", "payload", *rest)
     return (df.filter(F.col("station_id").isNotNull())
-            .withColumn("_prev_ts", prev_ts)
-            .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("snapshot_ts")))
+            .withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1)
             .select(*columns))
 
 

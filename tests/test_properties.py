@@ -171,3 +171,30 @@ def test_purge_rewrites_partitions_and_is_idempotent(spark):
     assert after.count() == 8
     store.rewrite(keep)
     assert store.read().exceptAll(after).count() == 0 and after.exceptAll(store.read()).count() == 0
+
+
+def test_grid_centre_search_equals_brute_force(spark):
+    from dockwise.operators.areas import _nearest_centre
+
+    rng = random.Random(5)
+    g = 1.0
+    pts, centres = [], []
+    for i in range(400):
+        x, y = rng.uniform(-6, 6), rng.uniform(-6, 6)
+        pts.append(("n1", f"s{i}", g, x, y, rng.random(), rng.random(),
+                    math.floor(x / g), math.floor(y / g)))
+    for a in range(12):
+        x, y = rng.uniform(-6, 6), rng.uniform(-6, 6)
+        centres.append(("n1", a, x, y, rng.random(), rng.random(), math.floor(x / g),
+                        math.floor(y / g)))
+    p = spark.createDataFrame(pts, "network_id string, station_id string, g double, x double, "
+                              "y double, u double, v double, px long, py long")
+    c = spark.createDataFrame(centres, "network_id string, area int, x double, y double, "
+                              "u double, v double, cx long, cy long")
+    got = {r.station_id: r.area for r in _nearest_centre(p, c, ["x", "y", "u", "v"]).collect()}
+
+    def brute(q):
+        return min(centres, key=lambda cc: ((q[3] - cc[2]) ** 2 + (q[4] - cc[3]) ** 2
+                                            + (q[5] - cc[4]) ** 2 + (q[6] - cc[5]) ** 2, cc[1]))[1]
+
+    assert got == {q[1]: brute(q) for q in pts}
