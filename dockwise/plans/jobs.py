@@ -23,6 +23,7 @@ from dockwise.operators import (
     weather,
 )
 from dockwise.plans.model import Model
+from dockwise.session import cut_lineage
 from dockwise.sources import feeds
 
 
@@ -210,11 +211,12 @@ def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
 # Rebalancing at each network's newest poll.
 
 def _latest_plan(m: Model) -> dict[str, DataFrame]:
-    latest = m.station_latest
+    # Receivers and donors both read the newest polls: materialise them once.
+    latest = cut_lineage(rebalance.candidates(m.station_latest))
     receivers = rebalance.receiver_needs(latest)
     donors = rebalance.donor_supply(latest)
     pairs = rebalance.donors_in_range(receivers, donors)
-    moves = rebalance.rebalance_moves(receivers, donors, pairs)
+    moves = rebalance.rebalance_moves(pairs)
     return {"receivers": receivers, "donors": donors, "pairs": pairs, "moves": moves}
 
 
@@ -228,7 +230,8 @@ def donor_supply(spark: SparkSession, root: str) -> DataFrame:
 
 def donors_in_range(spark: SparkSession, root: str) -> DataFrame:
     return (_latest_plan(Model(spark, root))["pairs"]
-            .drop("snapshot_ts", "bikes_needed", "movable_bikes"))
+            .drop("snapshot_ts", "bikes_needed", "movable_bikes", "receiver_station",
+                  "donor_station"))
 
 
 def rebalance_moves(spark: SparkSession, root: str) -> DataFrame:
@@ -252,10 +255,12 @@ def move_segments(spark: SparkSession, root: str) -> DataFrame:
 # Rebalancing replayed at every poll.
 
 def _every_poll_plan(m: Model) -> dict[str, DataFrame]:
-    receivers = rebalance.receiver_needs(m.fact)
-    donors = rebalance.donor_supply(m.fact)
+    # Receivers and donors both read the fact: materialise the candidate rows once.
+    cands = cut_lineage(rebalance.candidates(m.fact))
+    receivers = rebalance.receiver_needs(cands)
+    donors = rebalance.donor_supply(cands)
     pairs = rebalance.donors_in_range(receivers, donors)
-    moves = rebalance.rebalance_moves(receivers, donors, pairs)
+    moves = rebalance.rebalance_moves(pairs)
     return {"receivers": receivers, "donors": donors, "pairs": pairs, "moves": moves}
 
 

@@ -212,7 +212,7 @@ def test_shared_donor_greedy_plan(spark):
     receivers = rebalance.receiver_needs(latest)
     donors = rebalance.donor_supply(latest)
     pairs = rebalance.donors_in_range(receivers, donors)
-    moves = rebalance.rebalance_moves(receivers, donors, pairs)
+    moves = rebalance.rebalance_moves(pairs)
     got = {(r.receiver_station_id, r.donor_station_id): r.suggested_bikes_to_move
            for r in moves.collect()}
     assert got == {("r1", "d1"): 7, ("r1", "d2"): 2, ("r2", "d2"): 2}
@@ -225,8 +225,7 @@ def test_no_donors_means_no_moves_and_all_unserved(spark):
     latest = latest_rows(spark, [("r1", 0, 10, 30, 53.35, -6.26), ("r2", 1, 10, 20, 53.35, -6.25)])
     receivers = rebalance.receiver_needs(latest)
     donors = rebalance.donor_supply(latest)
-    moves = rebalance.rebalance_moves(receivers, donors,
-                                      rebalance.donors_in_range(receivers, donors))
+    moves = rebalance.rebalance_moves(rebalance.donors_in_range(receivers, donors))
     assert moves.count() == 0
     assert rebalance.unserved_receivers(receivers, moves).count() == 2
 

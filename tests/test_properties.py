@@ -74,8 +74,7 @@ def test_greedy_fold_equals_plain_loop_on_random_polls(spark):
         "station_state string, num_bikes_available int, num_docks_available int")
     receivers = rebalance.receiver_needs(latest)
     donors = rebalance.donor_supply(latest)
-    moves = rebalance.rebalance_moves(receivers, donors,
-                                      rebalance.donors_in_range(receivers, donors))
+    moves = rebalance.rebalance_moves(rebalance.donors_in_range(receivers, donors))
     got = {}
     for r in moves.collect():
         got.setdefault(r.snapshot_ts, {})[(r.receiver_station_id, r.donor_station_id)] = \
