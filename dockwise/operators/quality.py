@@ -96,17 +96,41 @@ class GateInputs:
 
 
 def quality_report(inputs: GateInputs, as_of: dt.datetime | None = None,
-                   extra: list[DataFrame] | None = None) -> DataFrame:
-    """All checks for every network, none skipped when another fails."""
-    parts = [
-        check_null_station(inputs.status, inputs.networks),
-        check_negative_counts(inputs.status, inputs.networks),
-        check_capacity(inputs.fact, inputs.networks),
-        check_weather_present(inputs.fact, inputs.networks),
-        check_freshness(inputs.status, inputs.networks, as_of),
-    ]
-    report = parts[0]
-    for p in parts[1:] + list(extra or []):
+                   extra: list[DataFrame] | None = None, max_age_s: int = 900) -> DataFrame:
+    """All checks for every network, none skipped when another fails.
+
+    The checks share scans: one aggregate over the raw status (NULL ids,
+    negative counts, newest snapshot) and one over the fact (capacity,
+    missing weather), joined to the networks and unpivoted into one row per
+    (network, check).  Values equal the single-check functions above.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    b, d = F.col("num_bikes_available"), F.col("num_docks_available")
+    raw = inputs.status.groupBy("network_id").agg(
+        F.count_if(F.col("station_id").isNull()).alias("_null_ids"),
+        F.count_if(F.coalesce((b < 0) | (d < 0), F.lit(False))).alias("_negative"),
+        F.max("snapshot_ts").alias("_newest"))
+    facts = inputs.fact.groupBy("network_id").agg(
+        F.count_if(F.coalesce(capacity_exceeded(), F.lit(False))).alias("_capacity"),
+        F.count_if(F.col("temperature_c").isNull()).alias("_no_weather"))
+    per = (inputs.networks.select("network_id").join(raw, "network_id", "left")
+           .join(facts, "network_id", "left"))
+    age_us = F.unix_micros(as_of_col) - F.unix_micros(F.col("_newest"))
+    stale = F.when(F.col("_newest").isNull() | (age_us > F.lit(max_age_s * 1_000_000)), 1) \
+        .otherwise(0)
+    zero = F.lit(0)
+    checks = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(v, zero).cast("long").alias("value"))
+        for name, v in ((NULL_STATION, F.col("_null_ids")),
+                        (NEGATIVE_COUNTS, F.col("_negative")),
+                        (CAPACITY, F.col("_capacity")),
+                        (WEATHER_PRESENT, F.col("_no_weather")),
+                        (FRESHNESS, stale))])
+    report = (per.select("network_id", F.inline(checks))
+              .withColumn("expected", F.lit(0).cast("long"))
+              .withColumn("ok", F.col("value") == F.col("expected"))
+              .select(*REPORT_COLUMNS))
+    for p in extra or []:
         report = report.unionByName(p.select(*REPORT_COLUMNS))
     return report
 
