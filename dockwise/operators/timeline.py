@@ -1,12 +1,10 @@
 """Station and network timelines: spells, frozen reporters, flows, gaps and freshness.
 
-Run detection ("gaps and islands") uses ``lag`` to mark where a run starts
-and a running ``sum`` to number runs, then one aggregate per run.  Windows
-are partitioned by ``(network_id, station_id)`` and ordered by
-``snapshot_ts``, the layout the conformed status already has, so these
-operators add no shuffle of their own before the final aggregate.  A
-window partition is one station's history, which grows with time, not with
-the size of the network.
+Run detection ("gaps and islands") marks where a run starts by comparing a
+row with the station's previous row, numbers runs with a running count of
+starts, and collapses each run with one aggregate.  Timelines are split by
+(station, UTC day) and stitched at day boundaries (``with_previous``,
+``with_run_ids``), so no task holds more than one station-day.
 """
 
 from __future__ import annotations
@@ -27,64 +25,117 @@ from dockwise.operators.sqlparts import (
 STATION_KEY = ["network_id", "station_id"]
 
 
-def _station_window() -> Window:
-    return Window.partitionBy(*STATION_KEY).orderBy("snapshot_ts")
-
-
 def _whole_seconds(later: Column, earlier: Column) -> Column:
     """Elapsed whole seconds between two instants, cut toward zero (non-negative input)."""
     d = F.unix_micros(later) - F.unix_micros(earlier)
     return ((d - F.pmod(d, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
-def _run_ids(flag: Column, w: Window) -> Column:
-    """Running number of the run a flagged row belongs to (a new run starts after a gap in the flag)."""
-    start = flag & ~F.coalesce(F.lag(flag).over(w), F.lit(False))
-    return F.sum(F.when(start, 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+# Station timelines split by day.
+#
+# A window over a station's whole history puts that history in one task.  The
+# helpers below split every timeline by (station, UTC day) and stitch the day
+# boundaries with per-station-day summaries (one row per station and day), so
+# no task holds more than one station-day, however many rows a station has.
+
+DAY = "_day"
+
+
+def _day_window() -> Window:
+    return Window.partitionBy(*STATION_KEY, DAY).orderBy("snapshot_ts")
+
+
+def with_previous(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``prev_<c>`` (and ``prev_snapshot_ts``): the station's previous row, across days.
+
+    Inside a day ``lag`` gives it; a day's first row takes the last row of
+    the station's latest earlier day, found with a window over the
+    station-day summaries.
+    """
+    cols = list(dict.fromkeys(["snapshot_ts", *cols]))
+    w = _day_window()
+    dayed = df.withColumn(DAY, F.to_date("snapshot_ts"))
+    last = (dayed.groupBy(*STATION_KEY, DAY)
+            .agg(F.max_by(F.struct(*cols), F.col("snapshot_ts")).alias("_last")))
+    days = Window.partitionBy(*STATION_KEY).orderBy(DAY)
+    carry = last.select(*STATION_KEY, DAY, F.lag("_last").over(days).alias("_carry"))
+    out = dayed.join(carry, [*STATION_KEY, DAY])
+    first = F.row_number().over(w) == 1
+    for c in cols:
+        out = out.withColumn(f"prev_{c}", F.when(first, F.col("_carry")[c])
+                             .otherwise(F.lag(c).over(w)))
+    return out.drop("_carry")
+
+
+def with_run_ids(df: DataFrame, starts: dict[str, str]) -> DataFrame:
+    """Number runs per station: for each ``start -> run``, the count of starts up to the row.
+
+    Within a day a running sum counts starts; each day is offset by the
+    starts of the station's earlier days (a prefix sum over station-days).
+    All run kinds share one window, one aggregate and one join.
+    """
+    w = _day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = df.withColumns({f"_in_{r}": F.sum(F.col(st).cast("long")).over(w)
+                              for st, r in starts.items()})
+    per_day = counted.groupBy(*STATION_KEY, DAY).agg(
+        *[F.sum(F.col(st).cast("long")).alias(f"_n_{r}") for st, r in starts.items()])
+    days = (Window.partitionBy(*STATION_KEY).orderBy(DAY)
+            .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_day.select(*STATION_KEY, DAY, *[
+        F.coalesce(F.sum(f"_n_{r}").over(days), F.lit(0)).alias(f"_off_{r}")
+        for r in starts.values()])
+    out = counted.join(offsets, [*STATION_KEY, DAY])
+    for r in starts.values():
+        out = out.withColumn(r, F.col(f"_off_{r}") + F.col(f"_in_{r}")).drop(
+            f"_off_{r}", f"_in_{r}")
+    return out
 
 
 def empty_spells(conformed: DataFrame) -> DataFrame:
     """Maximal runs with no bikes (``empty``) or no free docks (``full``) per station.
 
     A NULL count breaks a run; gaps between polls do not.  ``open_at_end`` is
-    1 when the spell reaches the station's newest row.
+    1 when the spell reaches the station's newest row.  Runs are cut and
+    numbered on day-split timelines (``with_previous``, ``with_run_ids``) and
+    collapsed with one aggregate per run, so a run may span many days.
     """
-    w = _station_window()
     empty = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
     full = F.coalesce(F.col("num_docks_available") == 0, F.lit(False))
-    marked = (conformed.select(*STATION_KEY, "snapshot_ts", empty.alias("_e"), full.alias("_f"))
-              .withColumn("_er", _run_ids(F.col("_e"), w))
-              .withColumn("_fr", _run_ids(F.col("_f"), w))
-              .withColumn("_last", F.max("snapshot_ts").over(Window.partitionBy(*STATION_KEY))))
+    rows = (conformed.select(*STATION_KEY, "snapshot_ts", empty.alias("_e"), full.alias("_f")))
+    stepped = with_previous(rows, ["_e", "_f"])
+    marked = (stepped
+              .withColumn("_es", F.col("_e") & ~F.coalesce(F.col("prev__e"), F.lit(False)))
+              .withColumn("_fs", F.col("_f") & ~F.coalesce(F.col("prev__f"), F.lit(False))))
+    marked = with_run_ids(marked, {"_es": "_er", "_fs": "_fr"})
     kinds = F.explode(F.array(
         F.struct(F.lit("empty").alias("kind"), F.col("_e").alias("on"), F.col("_er").alias("run")),
         F.struct(F.lit("full").alias("kind"), F.col("_f").alias("on"), F.col("_fr").alias("run")),
     ))
-    spells = (marked.select(*STATION_KEY, "snapshot_ts", "_last", kinds.alias("k"))
+    spells = (marked.select(*STATION_KEY, "snapshot_ts", kinds.alias("k"))
               .filter(F.col("k.on"))
               .groupBy(*STATION_KEY, F.col("k.kind").alias("kind"), F.col("k.run").alias("run"))
               .agg(F.min("snapshot_ts").alias("spell_start"), F.max("snapshot_ts").alias("spell_end"),
-                   F.count(F.lit(1)).alias("polls"), F.max("_last").alias("_last")))
-    return spells.select(
+                   F.count(F.lit(1)).alias("polls")))
+    newest = conformed.groupBy(*STATION_KEY).agg(F.max("snapshot_ts").alias("_last"))
+    return spells.join(newest, STATION_KEY).select(
         *STATION_KEY, "kind", "spell_start", "spell_end", "polls",
         _whole_seconds(F.col("spell_end"), F.col("spell_start")).alias("duration_seconds"),
         F.when(F.col("spell_end") == F.col("_last"), 1).otherwise(0).alias("open_at_end"))
 
 
 def stuck_stations(conformed: DataFrame, min_seconds: int = 7200) -> DataFrame:
-    """Runs of identical (bikes, docks, last_reported) lasting at least min_seconds."""
-    w = _station_window()
+    """Runs of identical (bikes, docks, last_reported) lasting at least min_seconds.
+
+    NULL equals NULL.  Runs are cut on day-split timelines and may span days.
+    """
     vals = ["num_bikes_available", "num_docks_available", "last_reported"]
+    stepped = with_previous(conformed.select(*STATION_KEY, "snapshot_ts", *vals), vals)
     same = None
     for c in vals:
-        cond = F.lag(c).over(w).eqNullSafe(F.col(c))
+        cond = F.col(f"prev_{c}").eqNullSafe(F.col(c))
         same = cond if same is None else same & cond
-    start = F.when((F.row_number().over(w) == 1) | ~same, 1).otherwise(0)
-    runs = (conformed.select(*STATION_KEY, "snapshot_ts", *vals)
-            .withColumn("_start", start)
-            .withColumn("_run", F.sum("_start").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    start = F.col("prev_snapshot_ts").isNull() | ~same
+    runs = with_run_ids(stepped.withColumn("_start", start), {"_start": "_run"})
     out = (runs.groupBy(*STATION_KEY, "_run")
            .agg(F.min("snapshot_ts").alias("run_start"), F.max("snapshot_ts").alias("run_end"),
                 F.count(F.lit(1)).alias("polls"), *[F.first(c).alias(c) for c in vals]))
@@ -100,11 +151,12 @@ def station_net_flow_hourly(conformed: DataFrame, networks: DataFrame) -> DataFr
     across hours and gaps; a step with a NULL count on either side is
     skipped and belongs to the later row's hour.
     """
-    w = _station_window()
-    delta = F.col("num_bikes_available") - F.lag("num_bikes_available").over(w)
-    steps = (conformed.select(*STATION_KEY, "snapshot_ts", "num_bikes_available")
+    rows = conformed.select(*STATION_KEY, "snapshot_ts", "num_bikes_available")
+    delta = F.col("num_bikes_available") - F.col("prev_num_bikes_available")
+    steps = (with_previous(rows, ["num_bikes_available"])
              .withColumn("_d", delta)
-             .filter(F.col("_d").isNotNull()))
+             .filter(F.col("_d").isNotNull())
+             .select(*STATION_KEY, "snapshot_ts", "_d"))
     return (with_calendar(steps, networks)
             .groupBy(*STATION_KEY, "snapshot_hour_local")
             .agg(F.sum(F.when(F.col("_d") > 0, F.col("_d")).otherwise(0)).cast("long")

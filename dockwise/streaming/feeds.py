@@ -167,18 +167,20 @@ def stream_poll_rows(docs: DataFrame, table: SnapshotTable, checkpoint: str,
 
 
 def state_changes(rows: DataFrame) -> DataFrame:
-    """Every change of a station's state between consecutive polls, in poll-time order."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("network_id", "station_id").orderBy("snapshot_ts")
-    state = station_state()
-    return (rows.withColumn("station_state", state)
-            .withColumn("prev_state", F.lag("station_state").over(w))
-            .withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(w))
-            .filter(F.col("prev_state").isNotNull()
-                    & (F.col("prev_state") != F.col("station_state")))
-            .select("network_id", "station_id", "snapshot_ts", "station_state", "prev_state",
-                    "prev_snapshot_ts"))
+    """Every change of a station's state between consecutive polls, in poll-time order.
+
+    The previous row comes from day-split timelines stitched at day
+    boundaries, so a station's history is never one task.
+    """
+    from dockwise.operators.timeline import with_previous
+
+    stated = rows.select("network_id", "station_id", "snapshot_ts",
+                         station_state().alias("station_state"))
+    return (with_previous(stated, ["station_state"])
+            .filter(F.col("prev_station_state").isNotNull()
+                    & (F.col("prev_station_state") != F.col("station_state")))
+            .select("network_id", "station_id", "snapshot_ts", "station_state",
+                    F.col("prev_station_state").alias("prev_state"), "prev_snapshot_ts"))
 
 
 def first_landing_updates(docs: DataFrame) -> DataFrame:
