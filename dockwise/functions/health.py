@@ -87,15 +87,21 @@ def health_rate_aggs() -> list[Column]:
     ]
 
 
+EXACT = "decimal(30,12)"
+
+
 def weather_aggs() -> list[Column]:
     """Weather over a group of snapshot facts.
 
     ``total_precipitation_mm`` adds each row's matched three-hour amount once
     per row, so it grows with the number of snapshots: it is a weighting of
-    wet conditions, not rainfall.
+    wet conditions, not rainfall.  Sums and means run in decimals, so the
+    result does not depend on the order rows arrive in (floating-point sums
+    do, and can flip a rounding tie).
     """
     return [
-        F.avg("temperature_c").cast("decimal(10,2)").alias("avg_temperature_c"),
-        F.sum("precipitation_mm").cast("decimal(10,2)").alias("total_precipitation_mm"),
-        F.avg("wind_speed").cast("decimal(10,2)").alias("avg_wind_speed"),
+        F.avg(F.col("temperature_c").cast(EXACT)).cast("decimal(10,2)").alias("avg_temperature_c"),
+        F.sum(F.col("precipitation_mm").cast(EXACT)).cast("decimal(10,2)")
+        .alias("total_precipitation_mm"),
+        F.avg(F.col("wind_speed").cast(EXACT)).cast("decimal(10,2)").alias("avg_wind_speed"),
     ]

@@ -197,3 +197,40 @@ def test_grid_centre_search_equals_brute_force(spark):
                                             + (q[5] - cc[4]) ** 2 + (q[6] - cc[5]) ** 2, cc[1]))[1]
 
     assert got == {q[1]: brute(q) for q in pts}
+
+
+def test_incremental_mart_refresh_equals_rebuild(spark):
+    from dockwise.sources.tables import NETWORKS_SCHEMA
+    from dockwise.streaming import kpis as skpis
+
+    root = data_dir("sf0.001")
+    docs = spark.read.schema(DOCS_SCHEMA).parquet(table_path(root, "feed_docs"))
+    networks = spark.read.schema(NETWORKS_SCHEMA).parquet(table_path(root, "networks"))
+    scratch = tempfile.mkdtemp(prefix="dockwise-kpi-")
+    landing = os.path.join(scratch, "landing")
+    land(spark, docs, landing, 5)
+
+    def deployment(name):
+        folder = os.path.join(scratch, name)
+        stores = loads.StationStores.at(spark, folder, table_path(root, "info_snapshots"),
+                                        table_path(root, "status_snapshots"))
+        log = loads.ForecastLog(spark, folder, table_path(root, "forecast_points"))
+        return skpis.KpiMarts(spark, os.path.join(folder, "marts"), stores, log, networks)
+
+    live = deployment("live")
+    live.rebuild()
+    stream = sfeeds.read_docs_stream(spark, landing + "/*/*.parquet", max_files_per_trigger=1)
+    skpis.stream_kpi_refresh(stream, live, os.path.join(scratch, "ckpt")).awaitTermination()
+
+    # The same final tables rebuilt from scratch.
+    check = skpis.KpiMarts(spark, os.path.join(scratch, "check"), live.stores, live.log,
+                           networks)
+    check.rebuild()
+    for name in ("city_hourly", "station_hourly", "daily_volatility"):
+        a, b = live.read(name), check.read(name)
+        assert a.count() == b.count() > 0, name
+        diff = a.exceptAll(b)
+        if diff.count():
+            print(name, [r.asDict() for r in diff.take(3)])
+            print(name, [r.asDict() for r in b.exceptAll(a).take(3)])
+        assert diff.count() == 0, name
