@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockwise.functions.calendar import local_wall_clock
 from dockwise.operators import conform, dimension, fact, marts, quality
 from dockwise.sources import loads
+from dockwise.session import cut_lineage
 from dockwise.sources.store import path_exists
 
 KEY = ["network_id", "snapshot_local_date"]
@@ -68,18 +69,57 @@ class KpiMarts:
         return f
 
     def rebuild(self, keys: DataFrame | None = None) -> None:
-        """Recompute the marts for ``keys`` (network, local date), or for everything."""
-        f = self._fact(keys)
+        """Recompute the marts for ``keys`` (network, local date), or for everything.
+
+        The affected facts are checkpointed once and feed all four marts.
+        """
+        f = cut_lineage(self._fact(keys))
         hourly = marts.station_hourly(f).withColumn(
             "snapshot_local_date", F.to_date("snapshot_hour_local"))
         city = marts.city_hourly(f).withColumn(
             "snapshot_local_date", F.to_date("snapshot_hour_local"))
         vol = marts.daily_volatility(f)
+        checks = f.groupBy(*KEY).agg(
+            F.count_if(F.coalesce(quality.capacity_exceeded(), F.lit(False))).alias("capacity"),
+            F.count_if(F.col("temperature_c").isNull()).alias("no_weather"))
         for name, df in (("station_hourly", hourly), ("city_hourly", city),
-                         ("daily_volatility", vol)):
+                         ("daily_volatility", vol), ("fact_checks", checks)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEY).parquet(self._path(name)))
 
+    def record_raw_checks(self, rows: DataFrame, batch: str) -> None:
+        """Raw-table check counts of ``rows`` (the rows a batch added, or the starting table)."""
+        b, d = F.col("num_bikes_available"), F.col("num_docks_available")
+        (rows.groupBy("network_id")
+         .agg(F.count_if(F.col("station_id").isNull()).alias("null_ids"),
+              F.count_if(F.coalesce((b < 0) | (d < 0), F.lit(False))).alias("negative"),
+              F.max("snapshot_ts").alias("newest"))
+         .write.mode("overwrite").parquet(f"{self._path('raw_checks')}/batch={batch}"))
+
+    def quality_report(self, as_of: dt.datetime | None = None, max_age_s: int = 900
+                       ) -> DataFrame:
+        """The five checks from the kept counts: no scan of the snapshot tables."""
+        as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+        raw = (self.spark.read.parquet(self._path("raw_checks")).groupBy("network_id")
+               .agg(F.sum("null_ids").alias("n"), F.sum("negative").alias("g"),
+                    F.max("newest").alias("newest")))
+        facts = (self.read("fact_checks").groupBy("network_id")
+                 .agg(F.sum("capacity").alias("c"), F.sum("no_weather").alias("w")))
+        per = (self.networks.select("network_id").join(raw, "network_id", "left")
+               .join(facts, "network_id", "left"))
+        age = F.unix_micros(as_of_col) - F.unix_micros(F.col("newest"))
+        stale = F.when(F.col("newest").isNull() | (age > max_age_s * 1_000_000), 1).otherwise(0)
+        z = F.lit(0)
+        checks = F.array(*[
+            F.struct(F.lit(n).alias("check_name"), F.coalesce(v, z).cast("long").alias("value"))
+            for n, v in ((quality.NULL_STATION, F.col("n")), (quality.NEGATIVE_COUNTS, F.col("g")),
+                         (quality.CAPACITY, F.col("c")), (quality.WEATHER_PRESENT, F.col("w")),
+                         (quality.FRESHNESS, stale))])
+        return (per.select("network_id", F.inline(checks))
+                .withColumn("expected", F.lit(0).cast("long"))
+                .withColumn("ok", F.col("value") == F.col("expected"))
+                .select(*quality.REPORT_COLUMNS))
+
     def read(self, name: str) -> DataFrame:
         if not path_exists(self.spark, self._path(name)):
             return None
@@ -115,7 +155,13 @@ class KpiMarts:
 def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
                        trigger: dict | None = None, as_of: dt.datetime | None = None
                        ) -> StreamingQuery:
-    """Load each batch as the ingest jobs do, refresh the affected mart partitions, run the gate."""
+    """Load each batch as the ingest jobs do, refresh the affected mart partitions, run the gate.
+
+    The gate reads kept counts: per (network, local date) fact checks
+    refreshed with the marts, and per-batch counts of the raw rows added.
+    ``kpis`` must have been built with ``rebuild()`` and ``record_raw_checks``
+    of the starting table.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         added = loads.load_station_docs(batch, kpis.stores, batch_id=batch_id)
@@ -125,8 +171,8 @@ def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
         if keys.take(1):
             kpis.rebuild(keys)
         keys.unpersist()
-        report = quality.quality_report(quality.GateInputs(
-            kpis.stores.status.read(), kpis._fact(None), kpis.networks), as_of)
+        kpis.record_raw_checks(added, str(batch_id))
+        report = kpis.quality_report(as_of)
         report.write.mode("overwrite").parquet(f"{kpis.folder}/quality/batch={batch_id}")
         batch.unpersist()
 

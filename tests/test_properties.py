@@ -219,6 +219,7 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
 
     live = deployment("live")
     live.rebuild()
+    live.record_raw_checks(live.stores.status.read(), "start")
     stream = sfeeds.read_docs_stream(spark, landing + "/*/*.parquet", max_files_per_trigger=1)
     skpis.stream_kpi_refresh(stream, live, os.path.join(scratch, "ckpt")).awaitTermination()
 
@@ -234,3 +235,14 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
             print(name, [r.asDict() for r in diff.take(3)])
             print(name, [r.asDict() for r in b.exceptAll(a).take(3)])
         assert diff.count() == 0, name
+    # The gate from kept counts equals the gate over the final tables.
+    from dockwise.operators import conform, dimension, fact as fact_ops, quality
+    status = live.stores.status.read()
+    dim = dimension.dim_station(conform.conform_info(live.stores.info.read()))
+    final_fact = fact_ops.fact_station_snapshot(conform.conform_status(status), dim,
+                                                loads.current_forecast(live.log.read()),
+                                                networks, fact_ops.polls(status))
+    as_of = dt.datetime(2026, 10, 25, 4, 0, tzinfo=UTC)
+    full = quality.quality_report(quality.GateInputs(status, final_fact, networks), as_of)
+    kept = live.quality_report(as_of)
+    assert full.exceptAll(kept).count() == 0 and kept.exceptAll(full).count() == 0
