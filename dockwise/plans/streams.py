@@ -50,7 +50,7 @@ def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
     log = loads.ForecastLog(spark, run, table_path(root, FORECAST))
     marts_ = skpis.KpiMarts(spark, f"{run}/marts", stores, log, m.networks)
     marts_.rebuild()
-    marts_.record_raw_checks(stores.status.read(), "start")
+    marts_.refresh_raw_checks()
     skpis.stream_kpi_refresh(_docs(spark, root), marts_, f"{run}/checkpoint",
                              as_of=as_of).awaitTermination()
     city = marts_.read("city_hourly")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise.functions.calendar import local_wall_clock
 from dockwise.operators import conform, dimension, fact, marts, quality
-from dockwise.sources import loads
+from dockwise.sources import feeds, loads
 from dockwise.session import cut_lineage
 from dockwise.sources.store import path_exists
 
@@ -84,17 +84,36 @@ class KpiMarts:
             F.count_if(F.col("temperature_c").isNull()).alias("no_weather"))
         for name, df in (("station_hourly", hourly), ("city_hourly", city),
                          ("daily_volatility", vol), ("fact_checks", checks)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (df.repartition(*KEY).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEY).parquet(self._path(name)))
 
-    def record_raw_checks(self, rows: DataFrame, batch: str) -> None:
-        """Raw-table check counts of ``rows`` (the rows a batch added, or the starting table)."""
+    def refresh_raw_checks(self, days: DataFrame | None = None) -> None:
+        """Raw-table check counts per (network, UTC date), recomputed for ``days`` or all dates.
+
+        ``days`` holds (network_id, snapshot_date) pairs a batch touched; the
+        counts are rebuilt from every stored row of those dates, so replaying
+        a batch rewrites the same numbers.
+        """
+        rows = self.stores.status.read()
+        if days is not None:
+            lo, hi = days.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+            if lo is None:
+                return
+            since = dt.datetime.combine(lo, dt.time())
+            until = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=1)
+            rows = rows.filter(F.col("snapshot_ts").between(F.lit(since), F.lit(until)))
         b, d = F.col("num_bikes_available"), F.col("num_docks_available")
-        (rows.groupBy("network_id")
-         .agg(F.count_if(F.col("station_id").isNull()).alias("null_ids"),
-              F.count_if(F.coalesce((b < 0) | (d < 0), F.lit(False))).alias("negative"),
-              F.max("snapshot_ts").alias("newest"))
-         .write.mode("overwrite").parquet(f"{self._path('raw_checks')}/batch={batch}"))
+        counts = (rows.withColumn("snapshot_date", F.to_date("snapshot_ts"))
+                  .groupBy("network_id", "snapshot_date")
+                  .agg(F.count_if(F.col("station_id").isNull()).alias("null_ids"),
+                       F.count_if(F.coalesce((b < 0) | (d < 0), F.lit(False))).alias("negative"),
+                       F.max("snapshot_ts").alias("newest")))
+        if days is not None:
+            counts = counts.join(days, ["network_id", "snapshot_date"], "left_semi")
+        (counts.repartition("network_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("network_id")
+         .parquet(self._path("raw_checks")))
 
     def quality_report(self, as_of: dt.datetime | None = None, max_age_s: int = 900
                        ) -> DataFrame:
@@ -125,27 +144,32 @@ class KpiMarts:
             return None
         return self.spark.read.parquet(self._path(name))
 
-    def affected(self, added_status: DataFrame, changed_points: DataFrame) -> DataFrame:
-        """(network_id, snapshot_local_date) keys a batch can have changed."""
+    def affected(self, polls: DataFrame, changed_points: DataFrame) -> DataFrame:
+        """(network_id, snapshot_local_date) keys a batch can have changed.
+
+        ``polls`` are the (network_id, snapshot_ts) of the batch's status
+        documents and ``changed_points`` the (network_id, hour_ts) of its
+        forecast points, whether or not they were new, so a replayed batch
+        refreshes the same partitions.
+        """
         tz = F.broadcast(self.networks.select("network_id", "timezone"))
 
-        def dates(polls: DataFrame) -> DataFrame:
-            return (polls.join(tz, "network_id", "left")
+        def dates(p: DataFrame) -> DataFrame:
+            return (p.join(tz, "network_id", "left")
                     .select("network_id", F.to_date(local_wall_clock(
                         F.col("snapshot_ts"), F.col("timezone"))).alias("snapshot_local_date")))
 
-        from_status = dates(added_status.select("network_id", "snapshot_ts"))
-        current = loads.current_forecast(
-            self.log.read().join(changed_points.select("network_id").distinct(), "network_id",
-                                 "left_semi")).select("network_id", F.col("hour_ts").alias("h"))
+        from_status = dates(polls.select("network_id", "snapshot_ts"))
+        nets = changed_points.select("network_id").distinct()
+        current = (loads.current_forecast(self.log.read().join(nets, "network_id", "left_semi"))
+                   .select("network_id", F.col("hour_ts").alias("h")))
         changed = changed_points.select("network_id", "hour_ts").distinct()
         bounds = (changed.join(current, "network_id", "left")
                   .groupBy("network_id", "hour_ts")
                   .agg(F.max(F.when(F.col("h") < F.col("hour_ts"), F.col("h"))).alias("lo"),
                        F.min(F.when(F.col("h") > F.col("hour_ts"), F.col("h"))).alias("hi")))
-        polls = fact.polls(self.stores.status.read().join(
-            bounds.select("network_id").distinct(), "network_id", "left_semi"))
-        inside = (polls.join(bounds, "network_id")
+        all_polls = fact.polls(self.stores.status.read().join(nets, "network_id", "left_semi"))
+        inside = (all_polls.join(bounds, "network_id")
                   .filter((F.col("lo").isNull() | (F.col("snapshot_ts") > F.col("lo")))
                           & (F.col("hi").isNull() | (F.col("snapshot_ts") < F.col("hi"))))
                   .select("network_id", "snapshot_ts"))
@@ -159,22 +183,24 @@ def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
 
     The gate reads kept counts: per (network, local date) fact checks
     refreshed with the marts, and per-batch counts of the raw rows added.
-    ``kpis`` must have been built with ``rebuild()`` and ``record_raw_checks``
-    of the starting table.
+    ``kpis`` must have been built with ``rebuild()`` and ``refresh_raw_checks()``.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        added = loads.load_station_docs(batch, kpis.stores, batch_id=batch_id)
-        points = kpis.log.append_versions(batch, batch_id=batch_id)
-        keys = kpis.affected(added, points)
-        keys = keys.persist()
+        loads.load_station_docs(batch, kpis.stores, batch_id=batch_id)
+        kpis.log.append_versions(batch, batch_id=batch_id)
+        polls = (feeds.parse_station_status(batch)
+                 .select("network_id", "snapshot_ts").distinct().persist())
+        points = feeds.parse_forecast(batch).select("network_id", "hour_ts")
+        keys = kpis.affected(polls, points).persist()
         if keys.take(1):
             kpis.rebuild(keys)
-        keys.unpersist()
-        kpis.record_raw_checks(added, str(batch_id))
+        kpis.refresh_raw_checks(polls.select(
+            "network_id", F.to_date("snapshot_ts").alias("snapshot_date")).distinct())
         report = kpis.quality_report(as_of)
         report.write.mode("overwrite").parquet(f"{kpis.folder}/quality/batch={batch_id}")
-        batch.unpersist()
+        for df in (keys, polls, batch):
+            df.unpersist()
 
     writer = docs.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -219,7 +219,7 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
 
     live = deployment("live")
     live.rebuild()
-    live.record_raw_checks(live.stores.status.read(), "start")
+    live.refresh_raw_checks()
     stream = sfeeds.read_docs_stream(spark, landing + "/*/*.parquet", max_files_per_trigger=1)
     skpis.stream_kpi_refresh(stream, live, os.path.join(scratch, "ckpt")).awaitTermination()
 
