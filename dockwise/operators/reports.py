@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.calendar import elapsed_seconds, local_wall_clock
-from dockwise.operators.sqlparts import FACT_CTES, STATUS_CTES, with_ctes, CONFORMED_STATUS_CTE
+from dockwise.operators.sqlparts import FACT_CTES
 
 RISK_COLUMNS = ["network_id", "rank", "station_id", "name", "station_state",
                 "num_bikes_available", "num_docks_available", "capacity", "lat", "lon"]
@@ -37,23 +37,25 @@ def full_risk_order() -> list[Column]:
             F.col("num_bikes_available").desc_nulls_last(), F.col("station_id").asc()]
 
 
-def empty_candidates(latest: DataFrame, threshold: int) -> Column:
+def empty_candidates(threshold: int) -> Column:
+    """Empty, or at most ``threshold`` bikes (a NULL count does not qualify)."""
     return (F.col("station_state") == "empty") | (F.col("num_bikes_available") <= threshold)
 
 
-def full_candidates(latest: DataFrame, threshold: int) -> Column:
+def full_candidates(threshold: int) -> Column:
+    """Full, or at most ``threshold`` free docks (a NULL count does not qualify)."""
     return (F.col("station_state") == "full") | (F.col("num_docks_available") <= threshold)
 
 
 def empty_risk(latest: DataFrame, threshold: int = 2, n: int = 15) -> DataFrame:
     """Per network, up to n empty or nearly empty stations, fewest bikes first."""
-    cand = latest.filter(empty_candidates(latest, threshold))
+    cand = latest.filter(empty_candidates(threshold))
     return ranked(cand, empty_risk_order(), n).select(*RISK_COLUMNS)
 
 
 def full_risk(latest: DataFrame, threshold: int = 2, n: int = 15) -> DataFrame:
     """Per network, up to n full or nearly full stations, fewest free docks first."""
-    cand = latest.filter(full_candidates(latest, threshold))
+    cand = latest.filter(full_candidates(threshold))
     return ranked(cand, full_risk_order(), n).select(*RISK_COLUMNS)
 
 
@@ -235,14 +237,13 @@ from networks n"""
 
 
 def _fill_templates() -> None:
-    from dockwise.operators import conform, dimension, fact, marts
+    from dockwise.operators import dimension, fact, marts
 
     g = globals()
     parts = {"hourly": marts.STATION_HOURLY_SQL, "city": marts.CITY_HOURLY_SQL,
              "fact": fact.FACT_STATION_SNAPSHOT_SQL, "dim": dimension.DIM_STATION_SQL}
     for name in ("RECENT_STATION_HOURS_SQL", "CITY_HEALTH_SERIES_SQL", "LAYER_COUNTS_SQL"):
         g[name] = g[name].format(**parts)
-    del conform
 
 
 _fill_templates()
