@@ -44,11 +44,38 @@ def first_write_wins(df: DataFrame, columns: list[str]) -> DataFrame:
             .select(*columns))
 
 
+def first_write_wins_light(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``first_write_wins`` without ``payload`` in the output, and without shuffling it.
+
+    ``payload`` only breaks ties between a key's earliest writes.  The light
+    pass ranks rows by ``ingested_at`` on every column but ``payload``; a key
+    whose earliest ``ingested_at`` is held by one row is decided there.  Only
+    the rare keys with tied earliest writes are looked up again with their
+    payloads (a semi-join on those keys) and decided by the full rule.
+    """
+    light = [c for c in columns if c != "payload"]
+    rows = df.filter(F.col("station_id").isNotNull())
+    by_key = Window.partitionBy(*SNAPSHOT_KEY)
+    ranked = (rows.select(*light)
+              .withColumn("_first", F.min("ingested_at").over(by_key))
+              .filter(F.col("ingested_at") == F.col("_first"))
+              .withColumn("_ties", F.count(F.lit(1)).over(by_key)))
+    decided = ranked.filter(F.col("_ties") == 1).select(*light)
+    tied = ranked.filter(F.col("_ties") > 1).select(*SNAPSHOT_KEY).distinct()
+    resolved = first_write_wins(rows.join(tied, SNAPSHOT_KEY, "left_semi"), columns)
+    return decided.unionByName(resolved.select(*light))
+
+
 def conform_status(status: DataFrame) -> DataFrame:
     """Conformed status: no NULL ids, one row per station and poll, first write wins."""
     return first_write_wins(status, STATUS_COLUMNS)
 
 
+def conform_status_light(status: DataFrame) -> DataFrame:
+    """Conformed status without ``payload``: for every consumer that does not read it."""
+    return first_write_wins_light(status, STATUS_COLUMNS)
+
+
 def conform_info(info: DataFrame) -> DataFrame:
     """Conformed station information, same key rule as status."""
     return first_write_wins(info, INFO_COLUMNS)

@@ -253,3 +253,13 @@ def test_capacity_check_counts_terms_independently(spark):
     nets = networks(spark)
     row = quality.check_capacity(f, nets).collect()[0]
     assert row.value == 2 and row.ok is False
+
+
+def test_light_conform_equals_full_rule(spark):
+    from tests.compare import data_dir
+    from dockwise.sources.tables import Tables
+
+    status = Tables(spark, data_dir("odd")).status
+    full = conform.conform_status(status).drop("payload")
+    light = conform.conform_status_light(status)
+    assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0
