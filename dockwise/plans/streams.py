@@ -61,6 +61,7 @@ def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 
 def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stream status documents into the newest known state of every station."""
     run = new_run_dir(spark, "stream_latest_state")
     table = f"{run}/latest_state"
     sfeeds.stream_latest_state(_docs(spark, root), table, f"{run}/checkpoint").awaitTermination()
@@ -68,6 +69,7 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream status documents into per-poll rows; every change of station state."""
     run = new_run_dir(spark, "stream_state_changes")
     table = SnapshotTable(spark, f"{run}/poll_rows", sfeeds.POLL_ROW_SCHEMA)
     sfeeds.stream_poll_rows(_docs(spark, root), table, f"{run}/checkpoint").awaitTermination()
@@ -75,6 +77,7 @@ def stream_state_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_freshness_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream status documents; polls that first landed over 15 minutes late."""
     run = new_run_dir(spark, "stream_freshness_alerts")
     table = f"{run}/first_landings"
     sfeeds.stream_freshness_alerts(_docs(spark, root), table,

@@ -68,6 +68,7 @@ def _owned_status_store(spark: SparkSession, root: str, job: str) -> SnapshotTab
 
 
 def purge_negative_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delete stored status rows with a negative count; the table after the delete."""
     store = _owned_status_store(spark, root, "purge_negative_rows")
     store.rewrite(~((F.col("num_bikes_available") < 0) | (F.col("num_docks_available") < 0)))
     return store.read().select(*STATUS_COLUMNS)
