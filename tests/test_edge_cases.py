@@ -263,3 +263,46 @@ def test_light_conform_equals_full_rule(spark):
     full = conform.conform_status(status).drop("payload")
     light = conform.conform_status_light(status)
     assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0
+
+
+def test_unusable_discovery_is_reported(spark):
+    good = json.dumps({"data": {"en": {"feeds": [
+        {"name": "station_information", "url": "i"}, {"name": "station_status", "url": "s"}]}}})
+    no_status = json.dumps({"data": {"en": {"feeds": [{"name": "station_information", "url": "i"}]}}})
+    docs = spark.createDataFrame([
+        doc(spark, 1, "gbfs", good, network="a"),
+        doc(spark, 2, "gbfs", json.dumps({"data": {}}), network="b"),
+        doc(spark, 3, "gbfs", no_status, network="c"),
+        doc(spark, 4, "gbfs", "{not json", network="d"),
+        # An older good document does not rescue a network whose newest one is unusable.
+        doc(spark, 5, "gbfs", good, fetched="2024-10-25 10:00", network="c"),
+    ], DOCS_SCHEMA)
+    assert {r.network_id for r in feeds.feed_discovery(docs).collect()} == {"a"}
+    errors = {r.network_id: r.reason for r in feeds.discovery_errors(docs).collect()}
+    assert set(errors) == {"b", "c", "d"}
+
+
+def test_bad_station_documents_are_quarantined_and_add_nothing(spark, tmp_path):
+    from dockwise.sources import loads
+    from dockwise.sources.tables import INFO_SCHEMA
+
+    entry = {"station_id": "1", "num_bikes_available": 3, "num_docks_available": 2,
+             "is_installed": 1, "is_renting": 1, "is_returning": 1, "last_reported": 1}
+    ok = json.dumps({"last_updated": 1, "data": {"stations": [entry]}})
+    no_id = json.dumps({"last_updated": 1, "data": {"stations": [entry, {"num_bikes_available": 1}]}})
+    docs = spark.createDataFrame([
+        doc(spark, 1, "station_status", ok),
+        doc(spark, 2, "station_status", no_id, fetched="2024-10-26 10:05"),
+        doc(spark, 3, "station_status", "", fetched="2024-10-26 10:10"),
+    ], DOCS_SCHEMA)
+    base = str(tmp_path / "base")
+    spark.createDataFrame([], STATUS_SCHEMA).write.parquet(base + "/status")
+    spark.createDataFrame([], INFO_SCHEMA).write.parquet(base + "/info")
+    stores = loads.StationStores.at(spark, str(tmp_path / "store"), base + "/info",
+                                    base + "/status")
+    added = loads.load_station_docs(docs, stores)
+    assert [(r.station_id, str(r.snapshot_ts)) for r in added.collect()] == [
+        ("1", "2024-10-26 10:00:00")]
+    reasons = {r.doc_id: r.reason for r in spark.read.parquet(stores.quarantine).collect()}
+    assert reasons == {2: "entry without station_id", 3: "body is empty"}
+    assert loads.load_station_docs(docs, stores).count() == 0
