@@ -231,10 +231,8 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
         a, b = live.read(name), check.read(name)
         assert a.count() == b.count() > 0, name
         diff = a.exceptAll(b)
-        if diff.count():
-            print(name, [r.asDict() for r in diff.take(3)])
-            print(name, [r.asDict() for r in b.exceptAll(a).take(3)])
-        assert diff.count() == 0, name
+        assert diff.count() == 0, (name, [r.asDict() for r in diff.take(3)],
+                                   [r.asDict() for r in b.exceptAll(a).take(3)])
     # The gate from kept counts equals the gate over the final tables.
     from dockwise.operators import conform, dimension, fact as fact_ops, quality
     status = live.stores.status.read()
