@@ -36,13 +36,14 @@ def mix_sources(docs: DataFrame, block: int = 32, buckets: int = 1024, seed: int
     words are never taken.  Per-source totals go through the driver.
     """
     words = F.filter(F.split(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    sized = docs.select("doc_id", "source", F.size(words).cast("long").alias("size"), F.xxhash64("text").alias("_tie"))
+    columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    sized = docs.select(*columns, F.size(words).cast("long").alias("size"), F.xxhash64("text").alias("_tie"))
     sized = sized.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "_tie"), F.lit(buckets)))
     parts = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
     totals = sorted(((r.source, r.n) for r in parts.groupBy("source").agg(F.sum("_words").alias("n")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))
     if not totals:
-        return sized.select("doc_id", "size", F.col("size").alias("source_size"), F.lit(0.0).alias("target"), F.col("size").alias("taken"))
+        return sized.select(*columns, "size", F.col("size").alias("source_size"), F.lit(0.0).alias("target"), F.col("size").alias("taken"))
     sizes = [n for _, n in totals]
     targets = source_targets(sizes, [1 + i % 3 for i in range(len(sizes))]) if sum(sizes) else [0.0] * len(sizes)
     slots, reach, cuts = round(sum(sizes) / block), 0.0, []
@@ -68,9 +69,10 @@ def mix_sources(docs: DataFrame, block: int = 32, buckets: int = 1024, seed: int
     overlap = lambda b: F.least("_end", (b + 1) * block) - F.greatest("_start", b * block)
     blocks = F.sequence(F.floor(F.col("_start") / block), F.floor((F.col("_end") - 1) / block))
     taken = F.when(F.col("size") > 0, F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + times(b) * overlap(b))).otherwise(F.lit(0).cast("long"))
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select(*columns, "size", "source_size", "target", taken.alias("taken"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from each row of ``documents``."""
-    return mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
+    return mix_sources(docs).drop("text", "source")

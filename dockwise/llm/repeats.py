@@ -53,9 +53,9 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return word_hashes(data, offsets)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the join key of a document: ``id`` and ``tag``."""
-    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
+def keyed(docs: DataFrame, *carry: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``carry`` with the join key of a document: ``id`` and ``tag``."""
+    return docs.select("doc_id", "text", *carry, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
                        F.hash("text").alias("tag"))
 
 
@@ -271,9 +271,9 @@ def covered_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int,
     return ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
 
 
-def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+def with_ranges(docs: DataFrame, ranges: DataFrame, *carry: str) -> DataFrame:
     """Each document with its ranges; null where nothing is covered."""
-    return keyed(docs).join(ranges, ["id", "tag"], "left").select("doc_id", "text", "ranges")
+    return keyed(docs, *carry).join(ranges, ["id", "tag"], "left").select("doc_id", "text", "ranges", *carry)
 
 
 def union_of(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

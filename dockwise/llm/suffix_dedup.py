@@ -35,21 +35,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
         columns = list(zip(*rows)) or [()] * 5
         yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(
-            columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))), *batch.columns[3:]],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", *batch.schema.names[3:]])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start earlier.
 
     Earlier means a smaller ``doc_id`` or an earlier place in the same document.
     Null and empty texts stay empty; a repeated row gets the same result as its
     twin.  ``kept_text`` drops characters that a removal cut in half.
+    ``carry`` names columns of ``docs`` to return as they are.
     """
     found = repeats.repeated_anchors(repeats.anchors(docs, repeats.read_bytes, length, GRAM))
     ranges = repeats.covered_ranges(docs, found, repeats.read_bytes, length, within=True)
-    return repeats.with_ranges(docs, ranges).mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return repeats.with_ranges(docs, ranges, *carry).mapInArrow(_cut, ", ".join([
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
+        *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))
 
 
 def suffix_dedup(spark: SparkSession, root: str) -> DataFrame:
