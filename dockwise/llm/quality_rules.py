@@ -18,26 +18,31 @@ GRID = 50
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with word, symbol and repetition counts; null texts count as empty."""
+    """``docs`` with word, symbol and repetition counts; null texts count as empty.
+
+    Results that later expressions read many times come out of a one-row
+    ``explode``, so that no filter above makes Spark compute them again.
+    """
+    once = lambda x: F.explode(F.array(x))
     text = F.coalesce("text", F.lit(""))
     full = lambda part: F.filter(part, lambda x: x != "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.ltrim(F.translate(x, "\t\x0b\f\r", "    ")) != "")
-    first = docs.withColumn("_w", full(F.split(text, "[\\x20\\x09-\\x0D]+"))).withColumn("_l", lines)
+    first = docs.withColumn("_w", once(full(F.split(text, "[\\x20\\x09-\\x0D]+")))).withColumn("_l", once(lines))
     counted = first.select(
         *docs.columns, F.size("_w").cast("long").alias("n_words"), F.length(F.array_join("_w", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
-        F.transform("_w", lambda w: F.xxhash64(w)).alias("_h"))
+        once(F.transform("_w", lambda w: F.xxhash64(w))).alias("_h"))
     windows = F.when(F.size("_h") >= 3, F.array_sort(F.transform(
         F.slice("_h", 1, F.greatest(F.size("_h") - 2, F.lit(1))),
         lambda h, i: F.struct(F.xxhash64(h, F.get("_h", i + 1), F.get("_h", i + 2)).alias("h"), i.alias("i")))))
-    sorted_ = counted.withColumn("_z", windows)
+    sorted_ = counted.withColumn("_z", once(windows))
     same = lambda x, at: F.coalesce(F.get("_z", at)["h"] == x["h"], F.lit(False))
     starts = sorted_.withColumn("_s", F.array_sort(F.transform(
         F.filter("_z", lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"])))
     covered = F.aggregate("_s", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")), lambda a, i: F.struct(
         (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
-    return starts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_h", "_z", "_s")
+    return starts.withColumn("n_repeat_words", once(F.coalesce(covered, F.lit(0).cast("long")))).drop("_h", "_z", "_s")
 
 
 def proves_low_risk(rejected: int, good: int, risk: float, level: float) -> bool:
