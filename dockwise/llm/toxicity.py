@@ -25,8 +25,8 @@ def features(words: np.ndarray, bits: int) -> np.ndarray:
     return np.unique(np.concatenate([np.zeros(1, np.uint64), *(x >> shift for x in (words, *pairs))])).astype(np.int64)
 
 
-def fit(examples: list[tuple[np.ndarray, int]], bits: int, alpha: float = 0.1, beta: float = 1.0,
-        l1: float = 1.0, l2: float = 1.0, passes: int = 3) -> np.ndarray:
+def fit(examples: list[tuple[np.ndarray, int]], bits: int, alpha: float = 0.5, beta: float = 1.0,
+        l1: float = 8.0, l2: float = 1.0, passes: int = 5) -> np.ndarray:
     """FTRL-proximal weights."""
     z, n = np.zeros(1 << bits), np.zeros(1 << bits)
 
