@@ -35,21 +35,20 @@ def station_neighbours(dim: DataFrame, max_km: float = 2.0) -> DataFrame:
             .select("network_id", "station_id", "neighbour_id", "distance_km"))
 
 
-def station_components(dim: DataFrame, neighbours: DataFrame, max_rounds: int = 64
-                       ) -> DataFrame:
+def station_components(dim: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Connected components of the neighbour graph, labelled by their smallest station id.
 
     Label propagation with pointer jumping: each round a station takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Rounds grow with the logarithm of the component diameter; each
-    is two joins and an aggregate, and the labels are checkpointed so the
-    lineage stays short and a lost executor recomputes one round only.
+    label, until no label changes.  A chain of stations can need as many
+    rounds as it has links; each is two joins and an aggregate, and the labels
+    are checkpointed, so a lost executor recomputes one round only.
     """
     nodes = (dim.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
              .select("network_id", "station_id"))
     edges = neighbours.select("network_id", "station_id", "neighbour_id")
     labels = nodes.withColumn("label", F.col("station_id"))
-    for _ in range(max_rounds):
+    while True:
         via_edges = (edges.join(labels.select("network_id", F.col("station_id").alias("neighbour_id"),
                                               F.col("label").alias("n_label")),
                                 ["network_id", "neighbour_id"])

@@ -146,13 +146,13 @@ class ForecastLog:
         return out.select(*FORECAST_LOG_COLUMNS)
 
     def append_versions(self, docs: DataFrame, batch_id: int | str | None = None) -> DataFrame:
-        """Append parsed versions not already logged with the same values; quarantine bad docs.
+        """Append parsed versions of documents not already logged; quarantine bad docs.
 
         Returns the versions appended.
         """
         quarantine(feeds.rejected_forecast_docs(docs), self.quarantine, batch_id)
         parsed = feeds.parse_forecast(docs).select(*FORECAST_LOG_COLUMNS)
-        same = ["network_id", "fetched_at", "hour_ts", *MEASURES]
+        same = ["doc_id", "entry_pos"]
         logged = self.read().select(*same)
         cond = [parsed[c].eqNullSafe(logged[c]) for c in same]
         fresh = parsed.join(logged, cond, "left_anti")

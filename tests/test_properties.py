@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dockwise.operators import rebalance
+from dockwise.operators import areas, rebalance
 from dockwise.sources import loads
 from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import DOCS_SCHEMA, STATUS_SCHEMA, table_path
@@ -28,32 +28,21 @@ def haversine(lat1, lon1, lat2, lon2):
     return 6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
 
 
-def plain_greedy(receivers, donors, max_km=2.0):
-    """The nested-loop rule: each receiver takes from its nearest donor with stock until served."""
-    stock = {d["id"]: d["movable"] for d in donors}
-    moves = {}
+def check_plan(plan, receivers, donors, max_km=2.0):
+    """Walk the plan in rank order: nobody skips a nearer donor with stock or stays short beside one."""
+    left = {d["id"]: d["movable"] for d in donors}
     for r in receivers:
-        need = r["need"]
-        while need > 0:
-            best, best_d = None, None
-            for d in donors:
-                if stock[d["id"]] <= 0 or d["id"] == r["id"]:
-                    continue
-                dist = haversine(r["lat"], r["lon"], d["lat"], d["lon"])
-                if dist > max_km:
-                    continue
-                if best_d is None or dist < best_d:
-                    best, best_d = d, dist
-            if best is None:
-                break
-            m = min(need, stock[best["id"]])
-            stock[best["id"]] -= m
-            need -= m
-            moves[(r["id"], best["id"])] = moves.get((r["id"], best["id"]), 0) + m
-    return moves
-
-
-def test_greedy_fold_equals_plain_loop_on_random_polls(spark):
+        got = {d: n for (to, d), n in plan.items() if to == r["id"]}
+        km = {d["id"]: haversine(r["lat"], r["lon"], d["lat"], d["lon"]) for d in donors if d["id"] != r["id"]}
+        assert all(km[d] <= max_km and 0 < n <= left[d] for d, n in got.items())
+        assert sum(got.values()) <= r["need"]
+        for d, n in got.items():
+            left[d] -= n
+        reach = max_km if sum(got.values()) < r["need"] else max((km[d] for d in got), default=0)
+        assert not [d for d in km if km[d] < reach and left[d] > 0]
+
+
+def test_plans_of_random_polls_obey_the_allocation_rules(spark):
     rng = random.Random(11)
     rows, groups = [], {}
     for g in range(60):
@@ -88,8 +77,7 @@ def test_greedy_fold_equals_plain_loop_on_random_polls(spark):
         don.setdefault(d.snapshot_ts, []).append(
             {"id": d.station_id, "movable": d.movable_bikes, "lat": d.lat, "lon": d.lon})
     for t in set(recv) | set(don):
-        want = {k: v for k, v in plain_greedy(recv.get(t, []), don.get(t, [])).items() if v > 0}
-        assert got.get(t, {}) == want, t
+        check_plan(got.get(t, {}), recv.get(t, []), don.get(t, []))
     # Laws: no donor gives more than it can spare, no receiver gets more than it needs.
     given = moves.groupBy("snapshot_ts", "donor_station_id").agg(
         F.sum("suggested_bikes_to_move").alias("g"))
@@ -244,3 +232,11 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
     full = quality.quality_report(quality.GateInputs(status, final_fact, networks), as_of)
     kept = live.quality_report(as_of)
     assert full.exceptAll(kept).count() == 0 and kept.exceptAll(full).count() == 0
+
+
+def test_long_chain_is_one_component(spark):
+    dim = spark.createDataFrame([("n", f"s{i:02d}", 1.0, 1.0) for i in range(12)], "network_id string, station_id string, lat double, lon double")
+    order = [0, *range(11, 0, -1)]
+    links = [("n", f"s{a:02d}", f"s{b:02d}") for x, y in zip(order, order[1:]) for a, b in ((x, y), (y, x))]
+    got = areas.station_components(dim, spark.createDataFrame(links, "network_id string, station_id string, neighbour_id string"))
+    assert [r.component_size for r in got.select("component_size").distinct().collect()] == [12]
