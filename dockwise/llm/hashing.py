@@ -89,6 +89,12 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:n]) * powers(INVERSE, n))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run [start, end) of symbols."""
+    sums = prefix_sums(values)
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word (run of non-space bytes), and the word offsets of the rows."""
     inside = np.zeros(len(data) + 2, bool)
@@ -106,5 +112,4 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word and the word offsets of the rows; ``fold`` reads A-Z as a-z."""
     starts, ends, rows = word_spans(data, offsets)
-    sums = prefix_sums((FOLDED_VALUES if fold else BYTE_VALUES)[data])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts]), rows
+    return run_hashes((FOLDED_VALUES if fold else BYTE_VALUES)[data], starts, ends), rows

@@ -7,13 +7,15 @@ inside a window.  Equal windows have equal anchors, and neighbouring windows
 mostly share theirs, which leaves a few anchors per hundred symbols.
 
 1. ``anchors``: one row per anchor with the window starts that it stands for.
-2. ``repeated_anchors``: keeps anchors whose gram occurs at least twice.
-3. ``covered_ranges``: compares the windows of those anchors and returns the
-   ranges covered by windows that start earlier.
+   Anchors with the same text around them form a class.  Only the first of a
+   class can hold windows that are new; the others are covered as a whole.
+2. ``open_anchors``: finds the first of each class over all documents, and keeps
+   those whose gram also occurs in another class.
+3. ``covered_ranges``: compares the windows of what is left.
 
-Steps 2 and 3 read their partition as a stream against a logarithmic family of
-sorted suffix arrays (``SuffixLevels``): memory follows the distinct suffixes
-of a partition, never the size of a group of copies.
+All steps look up their stream in a logarithmic family of sorted suffix arrays
+(``SuffixLevels``): memory follows the distinct suffixes of a partition, never
+the size of a group of copies, and copies in one batch shrink before a shuffle.
 
 Rows are known by ``doc_id`` and a hash of their text, so a repeated row is the
 same document and gets the same result.  A null ``doc_id`` sorts last.
@@ -31,14 +33,15 @@ from pyspark.sql import functions as F
 from dockwise.llm.hashing import (
     BYTE_VALUES,
     chunks,
-    mix,
+    run_hashes,
     text_bytes,
     window_hashes,
     word_hashes,
 )
 
 LAST_ID = (1 << 63) - 1
-ANCHOR = "key long, id long, tag int, span long"
+#: [lo, hi) are window starts, or covered symbols where ``whole`` is 0.
+ANCHOR = "key long, whole long, id long, tag int, lo long, hi long"
 POSITION_BITS = np.uint64((1 << 31) - 1)
 
 #: Reads a text column as symbol values and row offsets.
@@ -80,28 +83,52 @@ def find_anchors(values: np.ndarray, offsets: np.ndarray, length: int, gram: int
     return grams[at[first]], row[first], start[first], np.diff(np.r_[first, len(at)])
 
 
-def anchors(docs: DataFrame, read: Reader, length: int, gram: int,
+def anchor_columns(batch: pa.RecordBatch, read: Reader, length: int, gram: int) -> Iterator[list[np.ndarray]]:
+    """``ANCHOR`` columns of a batch of keyed documents, in text order."""
+    data, offsets = text_bytes(batch.column("text"))
+    ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
+    for lo, hi in chunks(offsets):
+        values, rows = read(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+        key, row, start, count = find_anchors(values, rows, length, gram)
+        at = rows[row] + start
+        whole = run_hashes(values, at, at + count + length - 1) | np.uint64(1)
+        yield [key.view(np.int64), whole.view(np.int64), ids[lo:hi][row], tags[lo:hi][row], start, start + count]
+
+
+def anchors(docs: DataFrame, read: Reader, length: int, gram: int, within: bool,
             keep: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """One row per anchor: its gram's hash, its document, and ``span`` = first start * 256 + windows.
+    """Anchors and ranges already known as covered, see ``ANCHOR``.
 
     ``keep`` drops anchors by gram hash before they leave the task.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
-            for lo, hi in chunks(offsets):
-                values, rows = read(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-                key, row, start, count = find_anchors(values, rows, length, gram)
-                if keep is not None:
-                    known = keep(key)
-                    key, row, start, count = key[known], row[known], start[known], count[known]
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids[lo:hi][row]), pa.array(tags[lo:hi][row]),
-                                       pa.array(start * 256 + count)], ["key", "id", "tag", "span"])
+            parts = list(anchor_columns(batch, read, length, gram))
+            if not parts:
+                continue
+            columns = [np.concatenate(c) for c in zip(*parts)]
+            if keep is not None:
+                known = keep(columns[0].view(np.uint64))
+                columns = [c[known] for c in columns]
+            _, whole, ids, tags, lo, hi = columns
+            earlier, twin = compare(SuffixLevels(), whole, ids, tags, lo, within)
+            left = ~(earlier | twin)
+            done = np.flatnonzero(earlier)
+            lo, hi, ids, tags = lo[done], hi[done], ids[done], tags[done]
+            new = np.ones(len(done), bool)  # neighbouring anchors of one text give one range
+            new[1:] = (np.diff(done) > 1) | (lo[1:] != hi[:-1]) | (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(done))[:len(first)] - 1
+            ranges = [lo[first] + 7919 * ids[first], np.zeros(len(first), np.int64), ids[first], tags[first], lo[first], hi[last] + length - 1]
+            yield batch_of([np.concatenate([c[left], r]) for c, r in zip(columns, ranges)], ANCHOR)
 
     return keyed(docs).select("id", "tag", "text").mapInArrow(task, ANCHOR)
 
 
+def batch_of(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
+
+
 class SuffixLevels:
     """Sorted arrays of distinct suffix fingerprints whose sizes double from level to level.
 
@@ -132,74 +159,99 @@ class SuffixLevels:
             self.levels.append(new)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = SuffixLevels()
-    names = ["key", "id", "tag", "span"]
-    for batch in batches:
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in names]
-        order = np.argsort(columns[0], kind="stable")
-        columns = [c[order] for c in columns]
-        key = columns[0]
-        if not len(key):
-            continue
-        head = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        copies = np.diff(np.r_[head, len(key)])
-        told, fresh = copies > 1, np.ones(len(head), bool)
-        out = []
-        for level, hit, at in index.matches(key[head]):
-            told[hit], fresh[hit] = True, False
-            new = at[~level[4][at]]
-            level[4][new] = True
-            out.append([c[new] for c in level[:4]])
-        out.append([c[np.repeat(told, copies)] for c in columns])
-        index.add(*(c[head[fresh]] for c in columns), told[fresh])
-        yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names)
+def compare(index: SuffixLevels, keys: np.ndarray, ids: np.ndarray, tags: np.ndarray, starts: np.ndarray,
+            within: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries have an equal key that starts earlier, and which repeat an entry of the same place.
+
+    Looks at these entries and those in ``index``, and adds new keys to it.
+    """
+    order = np.lexsort((starts, ids, keys))
+    key, own = keys[order], (ids[order], tags[order], starts[order])
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    head, group = np.flatnonzero(new), np.cumsum(new) - 1
+    first, fresh = [c[head] for c in own], np.ones(len(head), bool)
+    for level, hit, at in index.matches(key[head]):
+        fresh[hit] = False
+        for column, known in zip(first, level[1:]):
+            column[hit] = known[at]
+    index.add(key[head][fresh], *(c[fresh] for c in first))
+    first_id, first_tag, first_start = (c[group] for c in first)
+    earlier, twin = np.empty(len(key), bool), np.empty(len(key), bool)
+    same = first_id == own[0]
+    earlier[order] = (first_id < own[0]) | (same & (first_start < own[2]) if within else False)
+    twin[order] = same & (first_start == own[2]) & (first_tag == own[1]) & ~(new & fresh[group])
+    return earlier, twin
+
+
+OPEN = "key long, id long, tag int, lo long, hi long"
+
+
+def _open(length: int, within: bool):
+    """Task: the stream of anchors, earliest first; covered ranges leave with key 0."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, grams = SuffixLevels(), SuffixLevels()
+        for batch in batches:
+            key, whole, ids, tags, lo, hi = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            done = whole == 0
+            out = [[np.zeros(done.sum(), np.int64), ids[done], tags[done], lo[done], hi[done]]]
+            key, whole, ids, tags, lo, hi = (c[~done] for c in (key, whole, ids, tags, lo, hi))
+            earlier, twin = compare(classes, whole, ids, tags, lo, within)
+            out.append([np.zeros(earlier.sum(), np.int64), ids[earlier], tags[earlier], lo[earlier], hi[earlier] + length - 1])
+            left = np.flatnonzero(~(earlier | twin))
+            left = left[np.argsort(key[left], kind="stable")]
+            columns = [c[left] for c in (key, ids, tags, lo, hi)]
+            new = np.ones(len(left), bool)
+            new[1:] = columns[0][1:] != columns[0][:-1]
+            head = np.flatnonzero(new)
+            copies = np.diff(np.append(head, len(left)))
+            told, fresh = copies > 1, np.ones(len(head), bool)
+            for level, hit, at in grams.matches(columns[0][head]):
+                told[hit], fresh[hit] = True, False
+                late = at[~level[5][at]]
+                level[5][late] = True
+                out.append([c[late] for c in level[:5]])
+            out.append([c[np.repeat(told, copies)] for c in columns])
+            grams.add(*(c[head[fresh]] for c in columns), told[fresh])
+            yield batch_of([np.concatenate(c) for c in zip(*out)], OPEN)
+    return task
 
 
-def repeated_anchors(found: DataFrame) -> DataFrame:
-    """The anchors whose gram occurs more than once."""
-    return found.repartition("key").mapInArrow(_repeated, ANCHOR)
+def open_anchors(found: DataFrame, length: int, within: bool) -> DataFrame:
+    """Anchors whose windows must be compared, and covered ranges under key 0."""
+    return found.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_open(length, within), OPEN)
 
 
-OWNER = np.dtype([("id", np.int64), ("tag", np.int32), ("start", np.int64)])
+WINDOWS = "key long, id long, tag int, lo long, hi long, hashes binary"
 
 
 def _windows(read: Reader, length: int):
-    """Task: the windows of each repeated anchor, equal ones of a batch in one row with all their places."""
+    """Task: window hashes of each open anchor; covered ranges of a document are merged and have none."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
             hits = batch.column("hits")
             ends = hits.offsets.to_numpy().astype(np.int64)
-            keys = hits.values.field("key").to_numpy().view(np.uint64)
-            spans = hits.values.field("span").to_numpy()
-            for lo, hi in chunks(offsets):
-                values, rows = read(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-                own = slice(ends[lo], ends[hi])
-                row = np.repeat(np.arange(hi - lo), np.diff(ends[lo:hi + 1]))
-                key, start, count = keys[own], spans[own] // 256, spans[own] % 256
-                if not len(key):
-                    continue
-                hashes = window_hashes(values, length)
-                first = np.cumsum(count) - count
-                each = np.repeat(rows[row] + start - first, count) + np.arange(count.sum())
-                hashes = hashes[each] ^ np.repeat(key, count)
-                place = np.arange(len(each)) - np.repeat(first, count)
-                whole = np.add.reduceat(mix(hashes + place.astype(np.uint64)), first)
-                owner = np.empty(len(key), OWNER)
-                owner["id"], owner["tag"], owner["start"] = ids[lo:hi][row], tags[lo:hi][row], start
-                order = np.lexsort((start, owner["id"], whole))
-                owner, whole = owner[order], whole[order]
-                head = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
-                last = np.r_[head[1:], len(whole)]
-                size, raw, places = OWNER.itemsize, hashes.tobytes(), owner.tobytes()
-                at, n = first[order[head]], count[order[head]]
+            fields = [hits.values.field(c).to_numpy() for c in ("key", "lo", "hi")]
+            for a, b in chunks(offsets):
+                values, rows = read(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                key, lo, hi = (f[ends[a]:ends[b]] for f in fields)
+                row = np.repeat(np.arange(b - a), np.diff(ends[a:b + 1]))
+                done = np.flatnonzero(key == 0)
+                done = done[np.lexsort((lo[done], row[done]))]
+                base = rows[row[done]] + row[done]  # keeps the ranges of neighbouring texts apart
+                over_lo, over_hi = union_of(lo[done] + base, hi[done] + base)
+                over = np.searchsorted(rows + np.arange(len(rows)), over_lo, "right") - 1
+                shift = rows[over] + over
+                key, lo, hi, row = (c[key != 0] for c in (key, lo, hi, row))
+                hashes = window_hashes(values, length).tobytes()
+                at = rows[row]
+                texts = [hashes[8 * x:8 * y] for x, y in zip((at + lo).tolist(), (at + hi).tolist())]
                 yield pa.record_batch([
-                    pa.array(key[order[head]].view(np.int64)), pa.array(owner["id"][head]), pa.array(owner["tag"][head]), pa.array(owner["start"][head]),
-                    pa.array([raw[8 * a:8 * b] for a, b in zip(at.tolist(), (at + n).tolist())], pa.binary()),
-                    pa.array([places[size * (a + 1):size * b] for a, b in zip(head.tolist(), last.tolist())], pa.binary()),
-                ], ["key", "id", "tag", "start", "hashes", "others"])
+                    *(pa.array(np.concatenate(c)) for c in (
+                        (key, over_lo), (ids[a:b][row], ids[a:b][over]), (tags[a:b][row], tags[a:b][over]), (lo, over_lo - shift), (hi, over_hi - shift))),
+                    pa.array(texts + [b""] * len(over), pa.binary())], [c.split()[0] for c in WINDOWS.split(", ")])
     return task
 
 
@@ -208,51 +260,26 @@ def _ranges(length: int, within: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = SuffixLevels()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, tags, starts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag", "start"))
-            count = np.diff(_binary_offsets(batch.column("hashes"))) // 8
-            hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint64)
+            ids, tags, los, his = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag", "lo", "hi"))
+            hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+            count = np.diff(_binary_offsets(batch.column("hashes"))) // 8 if len(ids) else np.zeros(0, np.int64)
             row = np.repeat(np.arange(len(ids)), count)
-            first = np.cumsum(count) - count
-            step = np.arange(len(row)) - first[row]
-            order = np.argsort(hashes, kind="stable")
-            key = hashes[order]
-            head = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            group = np.repeat(np.arange(len(head)), np.diff(np.r_[head, len(key)]))
-            own_id, own_start = ids[row], starts[row] + step
-            first_id, first_start = own_id[order[head]], own_start[order[head]]
-            fresh = np.ones(len(head), bool)
-            for level, hit, at in index.matches(key[head]):
-                first_id[hit], first_start[hit], fresh[hit] = level[1][at], level[2][at], False
-            index.add(key[head][fresh], first_id[fresh], first_start[fresh])
-            earlier = np.empty(len(row), bool)
-            earlier[order] = first_id[group] < own_id[order]
-            if within:
-                earlier[order] |= (first_id[group] == own_id[order]) & (first_start[group] < own_start[order])
-            edge = np.r_[True, (earlier[1:] != earlier[:-1]) | (row[1:] != row[:-1])]
+            start = los[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            earlier, _ = compare(index, hashes, ids[row], tags[row], start, within)
+            edge = np.ones(len(row), bool)
+            edge[1:] = (earlier[1:] != earlier[:-1]) | (row[1:] != row[:-1])
             lo = np.flatnonzero(edge)
-            hi = np.r_[lo[1:], len(row)]
+            hi = np.append(lo[1:], len(row))[:len(lo)] - 1
             lo, hi = lo[earlier[lo]], hi[earlier[lo]]
-            r = row[lo]
-            out = [[ids[r], tags[r], starts[r] + step[lo], starts[r] + step[hi - 1] + length]]
-            others = np.frombuffer(b"".join(batch.column("others").to_pylist()), OWNER)
-            if len(others):
-                of = np.repeat(np.arange(len(ids)), np.diff(_binary_offsets(batch.column("others"))) // OWNER.itemsize)
-                later = others["id"] > ids[of]
-                if within:
-                    later |= (others["id"] == ids[of]) & (others["start"] > starts[of])
-                full = others[later]
-                out.append([full["id"], full["tag"], full["start"], full["start"] + count[of[later]] + length - 1])
-                same, of = others[~later], of[~later]  # places in the same document: as the row's own
-                pieces = np.searchsorted(r, of, "right") - np.searchsorted(r, of)
-                each = np.repeat(np.searchsorted(r, of) - np.cumsum(pieces) + pieces, pieces) + np.arange(pieces.sum())
-                same = np.repeat(same, pieces)
-                out.append([same["id"], same["tag"], same["start"] + step[lo[each]], same["start"] + step[hi[each] - 1] + length])
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "tag", "lo", "hi"])
+            done = count == 0
+            yield batch_of([np.concatenate(c) for c in (
+                (ids[row[lo]], ids[done]), (tags[row[lo]], tags[done]), (start[lo], los[done]), (start[hi] + length, his[done]))], RANGES)
     return task
 
 
+RANGES = "id long, tag int, lo long, hi long"
+
+
 def _binary_offsets(column: pa.Array) -> np.ndarray:
     wide = pa.types.is_large_binary(column.type)
     return np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
@@ -263,11 +290,10 @@ def covered_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int,
 
     ``within``: an earlier start in the same document counts as well.
     """
-    hits = found.groupBy("id", "tag").agg(F.collect_list(F.struct("key", "span")).alias("hits"))
-    windows = (keyed(docs).join(hits, ["id", "tag"]).select("id", "tag", "text", "hits")
-               .mapInArrow(_windows(read, length), "key long, id long, tag int, start long, hashes binary, others binary"))
-    ranges = (windows.repartition("key").sortWithinPartitions("id", "start")
-              .mapInArrow(_ranges(length, within), "id long, tag int, lo long, hi long"))
+    hits = (open_anchors(found, length, within).groupBy("id", "tag")
+            .agg(F.collect_list(F.struct("key", "lo", "hi")).alias("hits")))
+    windows = keyed(docs).join(hits, ["id", "tag"]).select("id", "tag", "text", "hits").mapInArrow(_windows(read, length), WINDOWS)
+    ranges = windows.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_ranges(length, within), RANGES)
     return ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
 
 
@@ -278,6 +304,8 @@ def with_ranges(docs: DataFrame, ranges: DataFrame, *carry: str) -> DataFrame:
 
 def union_of(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Disjoint, separated ranges that cover the same symbols; ``lo`` is sorted."""
+    if not len(lo):
+        return lo, hi
     reach = np.maximum.accumulate(hi)
     new = np.flatnonzero(np.r_[True, lo[1:] > reach[:-1]])
     return lo[new], reach[np.r_[new[1:] - 1, len(lo) - 1]]

@@ -30,19 +30,19 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["block", "cells"])
 
 
-def count_sketch(found: DataFrame, bits: int) -> np.ndarray:
-    """Two rows of 2**bits counters that stop at 2, merged over all tasks."""
+def count_sketch(docs: DataFrame, length: int, bits: int) -> np.ndarray:
+    """Two rows of 2**bits counters that stop at 2, merged over the anchors of all tasks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(2 << bits, np.uint8)
         for batch in batches:
-            key = batch.column("key").to_numpy().view(np.uint64)
-            for at in places(key, bits):
-                at, n = np.unique(at, return_counts=True)
-                cells[at] = np.minimum(cells[at] + np.minimum(n, 2), 2)
+            for key, *_ in repeats.anchor_columns(batch, repeats.read_words, length, GRAM):
+                for at in places(key.view(np.uint64), bits):
+                    at, n = np.unique(at, return_counts=True)
+                    cells[at] = np.minimum(cells[at] + np.minimum(n, 2), 2)
         parts = cells.reshape(BLOCKS, -1)
         yield pa.record_batch([pa.array(range(BLOCKS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "cells"])
 
-    merged = (found.select("key").mapInArrow(count, "block int, cells binary").repartition("block")
+    merged = (repeats.keyed(docs).select("id", "tag", "text").mapInArrow(count, "block int, cells binary").repartition("block")
               .mapInArrow(_merge, "block int, cells binary"))
     out = np.zeros((BLOCKS, (2 << bits) // BLOCKS), np.uint8)
     for row in merged.toLocalIterator():
@@ -78,16 +78,13 @@ def remove_shared_windows(docs: DataFrame, length: int = 50, bits: int = 23) ->
 
     Null and empty texts have no words; a repeated row gets its twin's result.
     """
-    def find(keep=None):
-        return repeats.anchors(docs, repeats.read_words, length, GRAM, keep)
-
-    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch(find(), bits))
+    sketch = docs.sparkSession.sparkContext.broadcast(count_sketch(docs, length, bits))
 
     def repeated(key: np.ndarray) -> np.ndarray:
         a, b = places(key, bits)
         return (sketch.value[a] > 1) & (sketch.value[b] > 1)
 
-    found = repeats.repeated_anchors(find(repeated))
+    found = repeats.anchors(docs, repeats.read_words, length, GRAM, within=False, keep=repeated)
     ranges = repeats.covered_ranges(docs, found, repeats.read_words, length, within=False)
     return repeats.with_ranges(docs, ranges).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
