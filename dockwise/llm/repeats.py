@@ -11,7 +11,7 @@ mostly share theirs, which leaves a few anchors per hundred symbols.
    class can hold windows that are new; the others are covered as a whole.
 2. ``open_anchors``: finds the first of each class over all documents, and keeps
    those whose gram also occurs in another class.
-3. ``covered_ranges``: compares the windows of what is left.
+3. ``with_ranges``: compares the windows of what is left.
 
 All steps look up their stream in a logarithmic family of sorted suffix arrays
 (``SuffixLevels``): memory follows the distinct suffixes of a partition, never
@@ -285,20 +285,18 @@ def _binary_offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def covered_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int, within: bool) -> DataFrame:
-    """Ranges [lo, hi) of symbols under windows that start earlier, as an array per document (``id``, ``tag``).
+def with_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int, within: bool, *carry: str) -> DataFrame:
+    """Each document with the ranges [lo, hi) of symbols under windows that start earlier; null where there are none.
 
-    ``within``: an earlier start in the same document counts as well.
+    ``within``: an earlier start in the same document counts as well.  Both
+    joins read the same columns of ``docs``, so Spark shuffles the texts once.
     """
+    texts = keyed(docs, *carry)
     hits = (open_anchors(found, length, within).groupBy("id", "tag")
             .agg(F.collect_list(F.struct("key", "lo", "hi")).alias("hits")))
-    windows = keyed(docs).join(hits, ["id", "tag"]).select("id", "tag", "text", "hits").mapInArrow(_windows(read, length), WINDOWS)
+    windows = texts.join(hits, ["id", "tag"]).mapInArrow(_windows(read, length), WINDOWS)
     ranges = windows.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_ranges(length, within), RANGES)
-    return ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
-
-
-def with_ranges(docs: DataFrame, ranges: DataFrame, *carry: str) -> DataFrame:
-    """Each document with its ranges; null where nothing is covered."""
+    ranges = ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
     return keyed(docs, *carry).join(ranges, ["id", "tag"], "left").select("doc_id", "text", "ranges", *carry)
 
 

@@ -85,8 +85,7 @@ def remove_shared_windows(docs: DataFrame, length: int = 50, bits: int = 23) ->
         return (sketch.value[a] > 1) & (sketch.value[b] > 1)
 
     found = repeats.anchors(docs, repeats.read_words, length, GRAM, within=False, keep=repeated)
-    ranges = repeats.covered_ranges(docs, found, repeats.read_words, length, within=False)
-    return repeats.with_ranges(docs, ranges).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return repeats.with_ranges(docs, found, repeats.read_words, length, False).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def sketch_dedup(spark: SparkSession, root: str) -> DataFrame:

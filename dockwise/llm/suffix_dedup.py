@@ -48,8 +48,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: tuple[st
     ``carry`` names columns of ``docs`` to return as they are.
     """
     found = repeats.anchors(docs, repeats.read_bytes, length, GRAM, within=True)
-    ranges = repeats.covered_ranges(docs, found, repeats.read_bytes, length, within=True)
-    return repeats.with_ranges(docs, ranges, *carry).mapInArrow(_cut, ", ".join([
+    return repeats.with_ranges(docs, found, repeats.read_bytes, length, True, *carry).mapInArrow(_cut, ", ".join([
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
         *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))
 
