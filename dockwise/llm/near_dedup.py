@@ -7,7 +7,9 @@ sets confirm the rest.  A pair at similarity 0.75 misses all bands with a
 chance of 2 in 10 million.
 
 Members of a band are first compared with its smallest one; only members that
-are still in other groups are then compared across groups.
+are still in other groups are then compared across groups.  Jaccard distance is
+a metric: two members whose distances to the smallest one differ by more than
+the limit cannot be near each other, so such pairs are never formed.
 """
 
 from __future__ import annotations
@@ -56,11 +58,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
+        rows = []
         for a, b in zip(shingles(batch.column("text_a")), shingles(batch.column("text_b"))):
             both = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * both >= 75 * (len(a) + len(b) - both))
-        yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            either = len(a) + len(b) - both
+            rows.append((100 * both >= 75 * either, 1 - both / either))
+        linked, apart = list(zip(*rows)) or [(), ()]
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(apart, pa.float64())], ["a", "b", "linked", "apart"])
 
 
 def equal_bits(a: str, b: str) -> Column:
@@ -96,20 +100,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = sets.select("id", "bits", F.explode("bands").alias("band"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         near = pairs.where(equal_bits("bits_a", "bits_b") >= LEAST_EQUAL).select("a", "b").distinct()
         return cut_lineage(near.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                           .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_confirm, "a long, b long"))
+                           .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_confirm, "a long, b long, linked boolean, apart double"))
 
     first = bands.groupBy("band").agg(F.min_by(F.struct("id", "bits"), "id").alias("x"), F.count("*").alias("n")).where("n > 1")
-    links = confirmed(bands.join(first, "band").where("id <> x.id").select(F.col("x.id").alias("a"), F.col("id").alias("b"), F.col("x.bits").alias("bits_a"), F.col("bits").alias("bits_b")))
+    centred = compared(bands.join(first, "band").where("id <> x.id").select(F.col("x.id").alias("a"), F.col("id").alias("b"), F.col("x.bits").alias("bits_a"), F.col("bits").alias("bits_b")))
+    links = centred.where("linked").select("a", "b")
     groups = group_of(sets, links)
     split = bands.join(groups, "id")
-    open_ = split.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
-    left = cut_lineage(split.join(open_, "band"))
-    side = lambda s: left.select("band", *(F.col(c).alias(f"{n}{s}") for c, n in (("id", ""), ("bits", "bits_"), ("group", "group_"))))
-    across = confirmed(side("a").join(side("b"), "band").where("group_a < group_b"))
-    groups = group_of(sets, links.union(across))
+    open_ = (split.groupBy("band").agg(F.min("id").alias("centre"), F.min("group").alias("lo"), F.max("group").alias("hi"))
+             .where("lo < hi").select("band", "centre"))
+    left = cut_lineage(split.join(open_, "band").join(centred.select(F.col("a").alias("centre"), F.col("b").alias("id"), "apart"), ["centre", "id"], "left")
+                       .withColumn("apart", F.when(F.col("id") == F.col("centre"), 0.0).otherwise(F.col("apart"))))
+    side = lambda s: left.select("band", *(F.col(c).alias(f"{n}{s}") for c, n in (("id", ""), ("bits", "bits_"), ("group", "group_"), ("apart", "apart_"))))
+    possible = F.coalesce(F.abs(F.col("apart_a") - F.col("apart_b")) < 0.25 + 1e-9, F.lit(True))
+    across = compared(side("a").join(side("b"), "band").where("group_a < group_b").where(possible))
+    groups = group_of(sets, links.union(across.where("linked").select("a", "b")))
     return (signed.join(sets.select("same", "id"), "same", "left").join(groups, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
