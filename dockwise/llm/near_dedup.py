@@ -6,8 +6,10 @@ a collision-corrected estimate by bit counts that drops clear misses, and full
 sets confirm the rest.  A pair at similarity 0.75 misses all bands with a
 chance of 2 in 10 million.
 
-Members of a band are first compared with its smallest one; only members that
-are still in other groups are then compared across groups.  Jaccard distance is
+Members of a band are first compared with its smallest one.  Where that leaves
+several groups, two more turns compare them with a member drawn per band, which
+joins most stragglers at linear cost; only members that are still in other
+groups are then compared across groups.  Jaccard distance is
 a metric: two members whose distances to the smallest one differ by more than
 the limit cannot be near each other, so such pairs are never formed.
 """
@@ -25,6 +27,7 @@ from dockwise.llm.hashing import BASE, chunks, mix, text_bytes, window_hashes, w
 from dockwise.session import cut_lineage
 
 BANDS, ROWS = 28, 3
+TURNS = 2
 SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 #: Equal low-bit pairs out of 84: 68 are expected at similarity 0.75; 50 lie five deviations below.
 LEAST_EQUAL = 50
@@ -109,6 +112,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     centred = compared(bands.join(first, "band").where("id <> x.id").select(F.col("x.id").alias("a"), F.col("id").alias("b"), F.col("x.bits").alias("bits_a"), F.col("bits").alias("bits_b")))
     links = centred.where("linked").select("a", "b")
     groups = group_of(sets, links)
+    for turn in range(TURNS):
+        members = bands.join(groups, "id")
+        drawn = (members.groupBy("band").agg(F.min_by(F.struct("id", "bits", "group"), F.xxhash64("id", "band", F.lit(turn))).alias("x"),
+                                             F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band", "x"))
+        more = compared(members.join(drawn, "band").where("group <> x.group").select(
+            F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b"), F.col("x.bits").alias("bits_a"), F.col("bits").alias("bits_b")))
+        links = links.union(more.where("linked").select("a", "b"))
+        groups = group_of(sets, links)
     split = bands.join(groups, "id")
     open_ = (split.groupBy("band").agg(F.min("id").alias("centre"), F.min("group").alias("lo"), F.max("group").alias("hi"))
              .where("lo < hi").select("band", "centre"))
