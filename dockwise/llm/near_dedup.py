@@ -6,10 +6,11 @@ a collision-corrected estimate by bit counts that drops clear misses, and full
 sets confirm the rest.  A pair at similarity 0.75 misses all bands with a
 chance of 2 in 10 million.
 
-Members of a band are first compared with its smallest one; only members that
-are still in other groups are then compared across groups.  Jaccard distance is
-a metric: two members whose distances to the smallest one differ by more than
-the limit cannot be near each other, so such pairs are never formed.
+Members of a band are first compared with its smallest one.  Where a band still
+spans several groups, each two groups are joined by their closest members, and
+what is left apart after that is compared in full.  Parity sketches keep these
+steps small: two sketches never differ in more places than the sets do, so a
+pair whose sketches differ too much is ruled out without a look at the texts.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dockwise.llm.hashing import BASE, chunks, mix, text_bytes, window_hashes, word_hashes
 from dockwise.session import cut_lineage
@@ -28,6 +30,10 @@ BANDS, ROWS = 28, 3
 SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 #: Equal low-bit pairs out of 84: 68 are expected at similarity 0.75; 50 lie five deviations below.
 LEAST_EQUAL = 50
+#: Longs of a parity sketch: bit h tells whether an odd number of shingles hash to h.
+PARITY = 16
+#: Members of a band that one task compares with the others.
+SLICE = 1000
 
 
 def shingles(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
@@ -45,15 +51,19 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for found in shingles(batch.column("text")):
             if not len(found):
-                rows.append((0, None, None, None))
+                rows.append((0, None, None, None, None))
                 continue
             least = np.array([(found * s).min() for s in SEEDS])
             bands = mix(least.reshape(BANDS, ROWS) * SEEDS[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
             low = (mix(least) & np.uint64(3)).reshape(ROWS, BANDS) << np.arange(0, 2 * BANDS, 2, dtype=np.uint64)
-            rows.append((len(found), int(mix(found).sum(dtype=np.uint64).view(np.int64)), mix(bands).view(np.int64).tolist(), low.sum(1).astype(np.int64).tolist()))
+            spread = mix(found)
+            odd = np.packbits(np.bincount((spread >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY) & 1).view(np.int64)
+            rows.append((len(found), int(spread.sum(dtype=np.uint64).view(np.int64)), mix(bands).view(np.int64).tolist(),
+                         low.sum(1).astype(np.int64).tolist(), odd.tolist()))
         longs = pa.list_(pa.int64())
-        yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), longs, longs)))],
-                              ["doc_id", "n_shingles", "same", "bands", "bits"])
+        kinds = (pa.int64(), pa.int64(), longs, longs, longs)
+        yield pa.record_batch([batch.column("doc_id"), *map(pa.array, list(zip(*rows)) or [()] * 5, kinds)],
+                              ["doc_id", "n_shingles", "same", "bands", "bits", "odd"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,9 +72,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(shingles(batch.column("text_a")), shingles(batch.column("text_b"))):
             both = len(np.intersect1d(a, b, assume_unique=True))
             either = len(a) + len(b) - both
-            rows.append((100 * both >= 75 * either, 1 - both / either))
-        linked, apart = list(zip(*rows)) or [(), ()]
-        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(apart, pa.float64())], ["a", "b", "linked", "apart"])
+            rows.append(100 * both >= 75 * either)
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(rows, pa.bool_())], ["a", "b", "linked"])
 
 
 def equal_bits(a: str, b: str) -> Column:
@@ -73,6 +82,11 @@ def equal_bits(a: str, b: str) -> Column:
     return F.lit(BANDS * ROWS) - sum((F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in differ), F.lit(0))
 
 
+def odd_bits(a: str, b: str) -> Column:
+    """In how many places two parity sketches differ."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY)), F.lit(0))
+
+
 def group_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``id`` and ``group``, the smallest id that links reach; runs until nothing changes."""
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -91,33 +105,58 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row.
 
     Texts without words link to nothing.  Rows with a null ``doc_id`` form no
-    group and are kept.
+    group and are kept.  Rows that share a ``doc_id`` are one document, linked
+    by any of its texts.
     """
-    signed = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                         .mapInArrow(_sign, "doc_id long, n_shingles long, same long, bands array<long>, bits array<long>"))
-    sets = cut_lineage(signed.where("same is not null and doc_id is not null").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("x"))
-                       .select("same", F.col("x.doc_id").alias("id"), "x.bands", "x.bits"))
-    bands = sets.select("id", "bits", F.explode("bands").alias("band"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        near = pairs.where(equal_bits("bits_a", "bits_b") >= LEAST_EQUAL).select("a", "b").distinct()
-        return cut_lineage(near.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                           .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_confirm, "a long, b long, linked boolean, apart double"))
-
-    first = bands.groupBy("band").agg(F.min_by(F.struct("id", "bits"), "id").alias("x"), F.count("*").alias("n")).where("n > 1")
-    centred = compared(bands.join(first, "band").where("id <> x.id").select(F.col("x.id").alias("a"), F.col("id").alias("b"), F.col("x.bits").alias("bits_a"), F.col("bits").alias("bits_b")))
-    links = centred.where("linked").select("a", "b")
-    groups = group_of(sets, links)
-    split = bands.join(groups, "id")
-    open_ = (split.groupBy("band").agg(F.min("id").alias("centre"), F.min("group").alias("lo"), F.max("group").alias("hi"))
-             .where("lo < hi").select("band", "centre"))
-    left = cut_lineage(split.join(open_, "band").join(centred.select(F.col("a").alias("centre"), F.col("b").alias("id"), "apart"), ["centre", "id"], "left")
-                       .withColumn("apart", F.when(F.col("id") == F.col("centre"), 0.0).otherwise(F.col("apart"))))
-    side = lambda s: left.select("band", *(F.col(c).alias(f"{n}{s}") for c, n in (("id", ""), ("bits", "bits_"), ("group", "group_"), ("apart", "apart_"))))
-    possible = F.coalesce(F.abs(F.col("apart_a") - F.col("apart_b")) < 0.25 + 1e-9, F.lit(True))
-    across = compared(side("a").join(side("b"), "band").where("group_a < group_b").where(possible))
-    groups = group_of(sets, links.union(across.where("linked").select("a", "b")))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = cut_lineage(docs.mapInArrow(_sign, "doc_id long, n_shingles long, same long, bands array<long>, bits array<long>, odd array<long>"))
+    sets = cut_lineage(signed.where("same is not null and doc_id is not null").groupBy("same")
+                       .agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "bits", "odd"), "doc_id").alias("x"))
+                       .select("same", F.col("x.doc_id").alias("id"), "x.bands", F.struct("x.n_shingles", "x.bits", "x.odd").alias("sketch")))
+    nodes = sets.select("id").distinct()
+    sketches = sets.select("id", "sketch")
+    bands = sets.select("id", F.explode("bands").alias("band"))
+    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    bands = cut_lineage(bands.join(first, "band"))
+    # Partitioned by id once, so that no comparison shuffles the texts again.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.where("doc_id is not null").repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Pairs of a and b that their sketches do not rule out."""
+        return (pairs.withColumn("differ", odd_bits("a.sketch.odd", "b.sketch.odd"))
+                .where(F.col("differ") * 7 <= F.col("a.sketch.n_shingles") + F.col("b.sketch.n_shingles"))
+                .where(equal_bits("a.sketch.bits", "b.sketch.bits") >= LEAST_EQUAL))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Pairs of ids whose full sets are near each other."""
+        first = pairs.join(texts, F.col("a") == texts.doc_id).select("a", "b", F.col("text").alias("text_a"))
+        both = first.join(texts, F.col("b") == texts.doc_id).select("a", "b", "text_a", F.col("text").alias("text_b"))
+        return cut_lineage(both.mapInArrow(_confirm, "a long, b long, linked boolean").where("linked").select("a", "b"))
+
+    def across(groups: DataFrame) -> DataFrame:
+        """Possible pairs of a band whose members are in different groups; large bands are compared in slices."""
+        split = bands.select("band", "id").join(groups, "id")
+        open_ = (split.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count("*").alias("n"))
+                 .where("lo < hi").select("band", F.ceil(F.col("n") / SLICE).alias("slices")))
+        member = F.struct("id", "group", "sketch")
+        left = split.join(open_, "band").join(sketches, "id")
+        a = left.select("band", F.pmod(F.xxhash64("id"), "slices").alias("slice"), member.alias("a"))
+        b = left.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), member.alias("b"))
+        return possible(a.join(b, ["band", "slice"]).where("a.group < b.group"))
+
+    centred = bands.where("id <> first").select("first", "id").distinct()
+    centred = (centred.join(sketches.select("id", F.struct("id", "sketch").alias("b")), "id")
+               .join(sketches.select(F.col("id").alias("first"), F.struct("id", "sketch").alias("a")), "first"))
+    links = linked(possible(centred).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    groups = group_of(nodes, links)
+    closest = (across(groups).groupBy("a.group", F.col("b.group").alias("other"))
+               .agg(F.min_by(F.struct(F.col("a.id").alias("a"), F.col("b.id").alias("b")), "differ").alias("x")).select("x.a", "x.b"))
+    links = links.union(linked(closest))
+    groups = group_of(nodes, links)
+    rest = across(groups).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    groups = group_of(nodes, links.union(linked(rest)))
+    texts.unpersist()
     return (signed.join(sets.select("same", "id"), "same", "left").join(groups, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
