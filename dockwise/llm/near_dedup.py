@@ -76,24 +76,38 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(rows, pa.bool_())], ["a", "b", "linked"])
 
 
-def equal_bits(a: str, b: str) -> Column:
-    """How many packed two-bit values agree."""
-    differ = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(ROWS)]
-    return F.lit(BANDS * ROWS) - sum((F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in differ), F.lit(0))
+def marked(rows: DataFrame, end: str, *keys: str) -> DataFrame:
+    """``rows`` with all columns but ``keys`` named for one end of a pair."""
+    return rows.select(*keys, *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c not in keys))
 
 
-def odd_bits(a: str, b: str) -> Column:
-    """In how many places two parity sketches differ."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY)), F.lit(0))
+def differing(name: str, i: int) -> Column:
+    return F.col(f"{name}{i}_a").bitwiseXOR(F.col(f"{name}{i}_b"))
 
 
-def group_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``group``, the smallest id that links reach; runs until nothing changes."""
+def equal_minima() -> Column:
+    """How many packed two-bit values of a pair agree."""
+    pairs = (differing("bits", i) for i in range(ROWS))
+    return F.lit(BANDS * ROWS) - sum((F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x5555555555555555))) for x in pairs), F.lit(0))
+
+
+def odd_places() -> Column:
+    """In how many places the parity sketches of a pair differ."""
+    return sum((F.bit_count(differing("odd", i)) for i in range(PARITY)), F.lit(0))
+
+
+def possible(pairs: DataFrame) -> DataFrame:
+    """Pairs that their sketches do not rule out."""
+    return pairs.where(equal_minima() >= LEAST_EQUAL).where(odd_places() * 7 <= F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``id`` of every end of a link and ``group``, the smallest id that links reach; runs until nothing changes."""
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = cut_lineage(nodes.select("id", F.col("id").alias("group")))
+    groups = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("group")))
     while True:
         near = both.join(groups, both.b == groups.id).groupBy("a").agg(F.min("group").alias("near"))
-        step = groups.join(near, groups.id == near.a, "left").select("id", F.least("group", "near").alias("next"), "group")
+        step = groups.join(near, groups.id == near.a).select("id", F.least("group", "near").alias("next"), "group")
         root = step.select(F.col("id").alias("next"), F.col("next").alias("root"))
         new = cut_lineage(step.join(root, "next").select("id", F.least("next", "root").alias("group"), F.col("group").alias("old")))
         groups = new.select("id", "group")
@@ -101,6 +115,16 @@ def group_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return groups
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id``, ``group``) after links between ids have joined some of them."""
+    if links.isEmpty():
+        return groups
+    name = lambda end: groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}"))
+    between = links.join(name("a"), "a").join(name("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    new = components(between).select(F.col("id").alias("group"), F.col("group").alias("now"))
+    return cut_lineage(groups.join(new, "group", "left").select("id", F.coalesce("now", "group").alias("group")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row.
 
@@ -112,9 +136,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = cut_lineage(docs.mapInArrow(_sign, "doc_id long, n_shingles long, same long, bands array<long>, bits array<long>, odd array<long>"))
     sets = cut_lineage(signed.where("same is not null and doc_id is not null").groupBy("same")
                        .agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "bits", "odd"), "doc_id").alias("x"))
-                       .select("same", F.col("x.doc_id").alias("id"), "x.bands", F.struct("x.n_shingles", "x.bits", "x.odd").alias("sketch")))
-    nodes = sets.select("id").distinct()
-    sketches = sets.select("id", "sketch")
+                       .select("same", F.col("x.doc_id").alias("id"), "x.bands", "x.n_shingles", "x.bits", "x.odd"))
+    groups = sets.select("id", F.col("id").alias("group")).distinct()
+    sketches = sets.select("id", "n_shingles", *(F.col("bits")[i].alias(f"bits{i}") for i in range(ROWS)), *(F.col("odd")[i].alias(f"odd{i}") for i in range(PARITY)))
     bands = sets.select("id", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     bands = cut_lineage(bands.join(first, "band"))
@@ -122,12 +146,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id is not null").repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Pairs of a and b that their sketches do not rule out."""
-        return (pairs.withColumn("differ", odd_bits("a.sketch.odd", "b.sketch.odd"))
-                .where(F.col("differ") * 7 <= F.col("a.sketch.n_shingles") + F.col("b.sketch.n_shingles"))
-                .where(equal_bits("a.sketch.bits", "b.sketch.bits") >= LEAST_EQUAL))
-
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs of ids whose full sets are near each other."""
         first = pairs.join(texts, F.col("a") == texts.doc_id).select("a", "b", F.col("text").alias("text_a"))
@@ -139,23 +157,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         split = bands.select("band", "id").join(groups, "id")
         open_ = (split.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count("*").alias("n"))
                  .where("lo < hi").select("band", F.ceil(F.col("n") / SLICE).alias("slices")))
-        member = F.struct("id", "group", "sketch")
         left = split.join(open_, "band").join(sketches, "id")
-        a = left.select("band", F.pmod(F.xxhash64("id"), "slices").alias("slice"), member.alias("a"))
-        b = left.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), member.alias("b"))
-        return possible(a.join(b, ["band", "slice"]).where("a.group < b.group"))
+        a = left.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+        b = left.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+        return possible(marked(a, "a", "band", "slice").join(marked(b, "b", "band", "slice"), ["band", "slice"]).where("group_a < group_b"))
 
     centred = bands.where("id <> first").select("first", "id").distinct()
-    centred = (centred.join(sketches.select("id", F.struct("id", "sketch").alias("b")), "id")
-               .join(sketches.select(F.col("id").alias("first"), F.struct("id", "sketch").alias("a")), "first"))
-    links = linked(possible(centred).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-    groups = group_of(nodes, links)
-    closest = (across(groups).groupBy("a.group", F.col("b.group").alias("other"))
-               .agg(F.min_by(F.struct(F.col("a.id").alias("a"), F.col("b.id").alias("b")), "differ").alias("x")).select("x.a", "x.b"))
-    links = links.union(linked(closest))
-    groups = group_of(nodes, links)
-    rest = across(groups).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    groups = group_of(nodes, links.union(linked(rest)))
+    centred = centred.join(marked(sketches, "b"), F.col("id") == F.col("id_b")).join(marked(sketches, "a"), F.col("first") == F.col("id_a"))
+    ends = F.col("id_a").alias("a"), F.col("id_b").alias("b")
+    groups = joined(groups, linked(possible(centred).select(*ends)))
+    closest = across(groups).groupBy("group_a", "group_b").agg(F.min_by(F.struct(*ends), odd_places()).alias("x"))
+    groups = joined(groups, linked(closest.select("x.a", "x.b")))
+    groups = joined(groups, linked(across(groups).select(*ends).distinct()))
     texts.unpersist()
     return (signed.join(sets.select("same", "id"), "same", "left").join(groups, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
