@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def local_wall_clock(ts: Column, tz: Column) -> Column:
     """Wall-clock time (``TIMESTAMP_NTZ``) of instant ``ts`` in zone ``tz``.
 
-    The session zone must be UTC (see ``dockwise.session.use_utc``): the
+    The session zone must be UTC (see ``dockwise.session.prepare_session``): the
     instant is first read as its UTC wall clock, then moved to ``tz``.
     """
     return F.convert_timezone(F.lit("UTC"), tz, ts.cast("timestamp_ntz"))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.operators import conform, dimension, fact, marts, weather
-from dockwise.session import use_utc
+from dockwise.session import prepare_session
 from dockwise.sources.tables import Tables
 
 
@@ -18,7 +18,7 @@ class Model:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.tables = Tables(spark, root)
 

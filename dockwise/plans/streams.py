@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.plans.model import Model
-from dockwise.session import new_run_dir, use_utc
+from dockwise.session import new_run_dir, prepare_session
 from dockwise.sources import loads
 from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import DOCS, FORECAST, INFO, STATUS, table_path
@@ -22,7 +22,7 @@ from dockwise.streaming import kpis as skpis
 
 
 def _docs(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return sfeeds.read_docs_stream(spark, table_path(root, DOCS), max_files)
 
 

@@ -21,10 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_DIR_CONF = "dockwise.work.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (casts between instant and wall clock rely on it)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+SETTINGS = {
+    # Casts between instant and wall clock follow the session zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Feed documents that repeat a key are valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Set what all jobs rely on before they build a plan."""
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

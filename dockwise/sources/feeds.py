@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.coerce import json_flag
+from dockwise.session import prepare_session
 
 STATUS_FEED = "station_status"
 INFO_FEED = "station_information"
@@ -113,6 +114,7 @@ def judge_status_docs(docs: DataFrame) -> DataFrame:
     ``missing_id`` tells whether some entry lacks ``station_id`` (loading
     rejects those documents too, parsing keeps their rows).
     """
+    prepare_session(docs.sparkSession)
     judged = (_envelope(docs.filter(F.col("feed") == STATUS_FEED))
               .withColumn("_entries", _status_entries()))
     reason = F.coalesce(_envelope_problem(),
@@ -132,6 +134,7 @@ def _info_entries() -> Column:
 
 
 def judge_info_docs(docs: DataFrame) -> DataFrame:
+    prepare_session(docs.sparkSession)
     judged = (_envelope(docs.filter(F.col("feed") == INFO_FEED))
               .withColumn("_entries", _info_entries()))
     missing = F.coalesce(F.exists("_entries", lambda x: x["station_id"].isNull()), F.lit(False))
@@ -189,6 +192,7 @@ def rejected_station_docs(*judged: DataFrame) -> DataFrame:
 
 
 def judge_forecast_docs(docs: DataFrame) -> DataFrame:
+    prepare_session(docs.sparkSession)
     body = F.col("body")
     parsed = F.from_json(body, FORECAST_BODY)
     judged = docs.filter(F.col("feed") == FORECAST_FEED).withColumn("_b", parsed)
@@ -246,6 +250,7 @@ def _discovery_language(preferred: str | None) -> Column:
 
 def judge_discovery(docs: DataFrame, preferred_language: str | None = None) -> DataFrame:
     """Each network's newest discovery document with its language, feeds and problem."""
+    prepare_session(docs.sparkSession)
     newest = _newest_discovery(docs).withColumn("_d", F.from_json("body", DISCOVERY_BODY))
     lang = _discovery_language(preferred_language)
     # The first entry for a language key wins if a key repeats (maps keep document order).

@@ -148,6 +148,21 @@ def test_flag_coercion_and_unreadable_flag(spark):
     assert json.loads(rows[2].payload) == entries[2]
 
 
+def test_documents_with_repeated_keys_are_valid(spark):
+    # Bodies made up for the test: each repeats a key; the last one is cut off.
+    status = '{"last_updated": 1, "ttl": 5, "ttl": 6, "data": {"stations": [{"station_id": "s", "x": 1, "x": 2, "is_renting": 1}]}}'
+    forecast = '{"cod": 1, "cod": 2, "list": [{"dt": 1729936800, "main": {"temp": 7.5}}]}'
+    discovery = '{"ttl": 5, "ttl": 6, "data": {"en": {"feeds": [{"name": "station_information", "url": "i"}, {"name": "station_status", "url": "s"}]}}}'
+    docs = spark.createDataFrame([
+        doc(spark, 1, "station_status", status), doc(spark, 2, "station_information", status),
+        doc(spark, 3, "forecast", forecast), doc(spark, 4, "gbfs", discovery),
+        doc(spark, 5, "station_status", status[:-9])], DOCS_SCHEMA)
+    assert [(r.station_id, r.is_renting) for r in feeds.parse_station_status(docs).collect()] == [("s", 1)]
+    assert [r.station_id for r in feeds.parse_station_info(docs).collect()] == ["s"]
+    assert [r.temperature_c for r in feeds.parse_forecast(docs).collect()] == [7.5]
+    assert feeds.feed_discovery(docs).count() == 2
+
+
 def test_discovery_language_falls_back_to_document_order(spark):
     body = json.dumps({"data": {
         "nl": {"feeds": [{"name": "station_information", "url": "i"},
