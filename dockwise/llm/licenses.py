@@ -49,8 +49,10 @@ def scan_licenses(docs: DataFrame, edits: int = 2) -> DataFrame:
                 line = b" " + b" ".join(words) + b" "
                 places, base, spans = [], set(), set()
                 for phrase, label in PHRASES.items():
+                    word, last = 0, 0
                     for at in find_phrase(line, phrase):
-                        places.append(line.count(b" ", 0, at))
+                        word, last = word + line.count(b" ", last, at), at
+                        places.append(word)
                         base.add(label)
                 for label, size, pieces, pattern in notices:
                     for shift, piece in pieces:
