@@ -2,8 +2,10 @@
 
 Fixed rules reject very short and very repetitive texts.  Beyond them each
 language gets cutoffs on shares of symbols, repeated lines and repeated words:
-the lowest cutoff for which an exact binomial test, corrected for the number of
-tests, shows on labelled texts that at most ``risk`` of good texts are rejected.
+the lowest cutoff for which an exact binomial test shows on labelled texts that
+it rejects at most ``risk`` of good texts.  Cutoffs are tested from the highest
+down to the first that fails, so only the number of such sequences needs a
+correction.  Languages with too few labelled texts for a proof share their cutoffs.
 """
 
 from __future__ import annotations
@@ -63,21 +65,49 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def calibrate(good: DataFrame, risk: float = 0.005, error: float = 0.05) -> dict[tuple[str | None, str], int]:
-    """The lowest proven cutoff of each language and share; languages with too few good texts get none."""
+def own_languages(good: dict[str | None, int], risk: float, error: float) -> list[str | None]:
+    """Languages that get cutoffs of their own, given the number of good texts of each.
+
+    As many of the largest as leave each of them, and all others together, enough texts for a proof.
+    """
+    order = sorted(good, key=lambda lang: (-good[lang], lang is None, lang or ""))
+    for n in range(len(order) - 1, 0, -1):
+        fewest = min(good[order[n - 1]], sum(good[lang] for lang in order[n:]))
+        if proves_low_risk(0, fewest, risk, error / (len(SHARES) * (n + 1))):
+            return order[:n]
+    return []
+
+
+def group(own: list[str | None]) -> Column:
+    """The place of a row's language in ``own``; all other languages come after them."""
+    place = F.lit(len(own))
+    for i, lang in enumerate(own):
+        place = F.when(F.col("lang").eqNullSafe(F.lit(lang)), i).otherwise(place)
+    return place
+
+
+def calibrate(good: DataFrame, risk: float = 0.005, error: float = 0.05) -> tuple[list[str | None], dict[tuple[int, str], int]]:
+    """Languages with cutoffs of their own, and the lowest proven cutoff of each ``group`` and share, if there is one."""
     rows = good.select("lang", F.explode(F.array(*(F.struct(F.lit(n).alias("name"), share(n).alias("step")) for n in SHARES))).alias("x"))
-    bins: dict[tuple[str | None, str], dict[int, int]] = {}
-    for r in rows.groupBy("lang", "x.name", "x.step").count().collect():
-        bins.setdefault((r.lang, r.name), {})[r.step] = r["count"]
-    level, cutoffs = error / max(1, len(bins) * GRID), {}
-    for key, counts in bins.items():
-        total, above = sum(counts.values()), 0
+    counted = rows.groupBy("lang", "x.name", "x.step").count().collect()
+    sizes: dict[str | None, int] = {}
+    for r in counted:
+        if r.name == "words":
+            sizes[r.lang] = sizes.get(r.lang, 0) + r["count"]
+    own = own_languages(sizes, risk, error)
+    bins: dict[tuple[int, str], dict[int, int]] = {}
+    for r in counted:
+        steps = bins.setdefault((own.index(r.lang) if r.lang in own else len(own), r.name), {})
+        steps[r.step] = steps.get(r.step, 0) + r["count"]
+    level, cutoffs = error / (len(SHARES) * (len(own) + 1)), {}
+    for key, steps in bins.items():
+        total, above = sum(steps.values()), 0
         for step in range(GRID, 0, -1):
-            above += counts.get(step, 0)
+            above += steps.get(step, 0)
             if not proves_low_risk(above, total, risk, level):
                 break
             cutoffs[key] = step
-    return cutoffs
+    return own, cutoffs
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,10 +116,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` holds ``doc_id`` and ``quality`` (1: good).
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = calibrate(text_statistics(docs.select("doc_id", "text", "lang").join(good, "doc_id")).where(~base_failed()))
+    own, cutoffs = calibrate(text_statistics(docs.select("doc_id", "text", "lang").join(good, "doc_id")).where(~base_failed()))
     bad = F.lit(False)
-    for (lang, name), step in cutoffs.items():
-        bad |= F.col("lang").eqNullSafe(F.lit(lang)) & (share(name) >= step)
+    for (place, name), step in cutoffs.items():
+        bad |= (group(own) == place) & (share(name) >= step)
     return (text_statistics(docs).withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~bad))
 
 

@@ -22,6 +22,18 @@ def test_statistics_match_brute_force(spark):
     assert proves_low_risk(0, 2000, 0.005, 0.001) and not proves_low_risk(10, 2000, 0.005, 0.001)
 
 
+def test_cutoffs_reject_symbol_junk_in_small_languages_too(spark):
+    # Made-up texts: distinct words are good, words full of symbols are junk.
+    sizes = {"en": 1300, "de": 500, "fr": 400, None: 100}
+    good = [(f"{lang} {i}", " ".join(f"w{i}x{k}" for k in range(60)), lang) for lang, n in sizes.items() for i in range(n)]
+    junk = [(f"junk {lang}", " ".join(f"#*{k}$%" for k in range(60)), lang) for lang in (*sizes, "it")]
+    docs = spark.createDataFrame(good + junk, "doc_id string, text string, lang string")
+    labels = spark.createDataFrame([(d, 1) for d, _, _ in good], "doc_id string, quality int")
+    got = apply_rules(docs, labels).where("not base_failed").collect()
+    assert len(got) == len(good + junk)
+    assert {r.doc_id for r in got if not r.kept} == {d for d, _, _ in junk}
+
+
 def test_groups_match_brute_force(spark):
     rng, rows = random.Random(4), [(900, None), (901, ""), (902, "A b"), (903, "a B"), (None, "lone words")]
     for g in range(6):
