@@ -24,6 +24,23 @@ def test_mix_comes_near_its_targets(spark):
         assert group.taken.sum() == pytest.approx(target, rel=0.1)
 
 
+def test_every_slot_reads_one_block_of_its_source(spark):
+    rows = [(i, "w " * (i % 90), "ab"[i % 5 > 0]) for i in range(600)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    slots, passes = defaultdict(list), defaultdict(int)
+    for r in got:
+        assert r.taken == sum(x.end - x.first for x in r.places)
+        for x in r.places:
+            slots[x.slot].append((rows[r.doc_id][2], x.end - x.first))
+            for word in range(x.first, x.end):
+                passes[r.doc_id, word, x["pass"]] += 1
+    assert set(passes.values()) == {1}
+    assert set(slots) == set(range(round(sum(r["size"] for r in got) / 32)))
+    for parts in slots.values():
+        assert len({source for source, _ in parts}) == 1 and sum(n for _, n in parts) <= 32
+    assert sum(sum(n for _, n in parts) < 32 for parts in slots.values()) <= 2 * 3
+
+
 def test_packing_matches_the_tokenizer_and_leaves_no_gap(spark):
     folder = os.environ["TOKENIZER_DIR"]
     bpe = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
