@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.mixing import mix_sources
+from dockwise.llm.mixing import mixed_texts
 from dockwise.llm.near_dedup import near_duplicates
 from dockwise.llm.packing import pack_documents
 from dockwise.llm.quality_rules import apply_rules
@@ -39,11 +39,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources come near their target weights."""
-    mixed = mix_sources(docs)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(F.col("taken") / F.greatest(F.col("size"), F.lit(1)) + chance).cast("int")
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(COLUMNS)
+    """The passages that a mix of the sources near their target weights takes, repeated ones as often."""
+    return mixed_texts(docs).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

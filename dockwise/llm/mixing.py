@@ -91,6 +91,26 @@ def mix_sources(docs: DataFrame, block: int = 32, buckets: int = 1024, seed: int
         *columns, "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).alias("taken"), F.coalesce("places", F.array().cast(PLACES)).alias("places"))
 
 
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the texts that the mix takes, each block as often as slots read it.
+
+    Neighbouring blocks that one pass takes from a row stay one text, with the
+    white space between their words; a row gives one row for each such text.
+    """
+    once = lambda x: F.explode(F.array(x))
+    space = "[\\x20\\x09-\\x0D]"
+    word = f"{space}*[^\\x20\\x09-\\x0D]+(?:{space}++\\z)?"
+    places = F.array_sort(F.transform("places", lambda x: F.struct(x["pass"].alias("pass"), x["first"].alias("first"), x["end"].alias("end"))))
+    taken = (mix_sources(docs).where("taken > 0").select(*docs.columns, once(places).alias("_p"))
+             .select("*", once(F.regexp_extract_all("text", F.lit(word), F.lit(0))).alias("_w")))
+    follows = lambda x, y: F.coalesce((x["pass"] == y["pass"]) & (x["end"] == y["first"]), F.lit(False))
+    runs = taken.select("*", once(F.filter("_p", lambda x, i: ~follows(F.get("_p", i - 1), x))).alias("_from"),
+                        once(F.filter("_p", lambda x, i: ~follows(x, F.get("_p", i + 1)))).alias("_to"))
+    text = lambda x, i: F.array_join(F.slice("_w", (x["first"] + 1).cast("int"), (F.get("_to", i)["end"] - x["first"]).cast("int")), "")
+    texts = runs.select(*(c for c in docs.columns if c != "text"), F.explode(F.transform("_from", text)).alias("text"))
+    return texts.select(docs.columns)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from each row of ``documents``."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mixed_sources
 from dockwise.llm.mixing import mix_sources, source_targets
 from dockwise.llm.packing import pack_documents
 
@@ -41,6 +42,18 @@ def test_every_slot_reads_one_block_of_its_source(spark):
     assert sum(sum(n for _, n in parts) < 32 for parts in slots.values()) <= 2 * 3
 
 
+def test_mixed_documents_hold_the_words_taken_of_each_text(spark):
+    texts = {i: f" {i}" + "".join(f"{' ' if k % 7 else '\n\t'}{i}x{k}" for k in range(n)) + "\n" for i, n in enumerate([9000, 40, 3, 700, 2500, 31])}
+    rows = [(i, t, "en", "abb"[i % 3], len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    taken, words = {r.doc_id: r.taken for r in mix_sources(docs).collect()}, defaultdict(int)
+    for r in mixed_sources(spark, docs, "").collect():
+        assert r.text in texts[r.doc_id] and r.n_chars == len(r.text)
+        words[r.doc_id] += len(r.text.split())
+    assert words == {d: n for d, n in taken.items() if n}
+    assert 0 < taken[0] < 9001
+
+
 def test_packing_matches_the_tokenizer_and_leaves_no_gap(spark):
     folder = os.environ["TOKENIZER_DIR"]
     bpe = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
