@@ -27,9 +27,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates, once even if its row is repeated."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    left = docs.join(dropped, "doc_id", "left_anti")
+    rest = [c for c in COLUMNS if c not in ("doc_id", "text")]
+    return left.groupBy("doc_id", "text").agg(F.min(F.struct(rest)).alias("rest")).select("doc_id", "text", "rest.*").select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

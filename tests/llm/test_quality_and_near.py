@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import one_of_each_group
 from dockwise.llm.near_dedup import near_duplicates
 from dockwise.llm.quality_rules import apply_rules, proves_low_risk
 
@@ -55,3 +56,9 @@ def test_groups_match_brute_force(spark):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == group
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(i, " ".join(f"{i}x{k}" for k in range(60)), "en", "a", 300) for i in range(4)]
+    docs = spark.createDataFrame(rows + rows[:2] + rows[:1], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(map(tuple, one_of_each_group(spark, docs, "").collect())) == rows
