@@ -99,12 +99,23 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
         for b in batches:
             yield b.assign(leaf=tree.leaf(np.stack(b.v)) if len(b) else [])
 
+    placed = vectors.mapInPandas(place, "vec_id long, v array<double>, leaf long")
+    sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}
+
+    def leaves_for(query: np.ndarray) -> list[int]:
+        """At least ``visits`` leaves, and more until they hold ``k`` vectors besides the query's own."""
+        leaves, held = [], 0
+        for leaf in tree.visit(query):
+            if len(leaves) >= visits and held > k:
+                break
+            leaves.append(leaf)
+            held += sizes.get(leaf, 0)
+        return leaves
+
     def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            leaves = [[x for x, _ in zip(tree.visit(q), range(visits))] for q in b.v]
-            yield b.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
+            yield b.assign(leaf=[leaves_for(q) for q in b.v]).explode("leaf").astype({"leaf": "int64"})
 
-    placed = vectors.mapInPandas(place, "vec_id long, v array<double>, leaf long")
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     stored = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     asked = (queries.mapInPandas(plan, "vec_id long, v array<double>, leaf long").join(blocks, "leaf")

@@ -32,3 +32,13 @@ def test_search_reaches_recall(spark):
         hits += len(set(np.argsort(-scores)[:20]) & set(own.vec_id))
         assert len(own) == 20
     assert got.query_id.nunique() == 150 and hits >= 0.9 * 3000
+
+
+def test_search_fills_the_list_of_outliers(spark):
+    rng = np.random.default_rng(5)
+    far = np.zeros((3, 16))
+    far[:, 0] = 50
+    points = np.vstack([far, rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]]) + 0.01 * rng.normal(size=(3003, 16))
+    data = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(data, data.where("vec_id < 6"), recall=0.01).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == dict.fromkeys(range(6), 20)
