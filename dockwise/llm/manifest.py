@@ -102,11 +102,12 @@ def number(nodes: DataFrame, *order: str) -> DataFrame:
             .drop("_part", "_row", "_shift"))
 
 
-def grow(nodes: DataFrame, size: int) -> DataFrame:
-    """``nodes`` with the ``witness`` of each up to the ``_root`` of its group, grown in blocks of ``size``.
+def grow(nodes: DataFrame, size: int, last: bool = False) -> DataFrame:
+    """``nodes`` with the ``_subroot`` of their group, the ``_root`` of all groups, and the ``witness`` up to it.
 
-    They hold ``_group``, ``_place``, ``_size`` and ``_digest``.  Each round takes
-    the roots of all blocks as the nodes of the next.
+    They hold ``_group``, ``_place``, ``_size`` and ``_digest``.  The roots of all
+    blocks of ``size`` are the nodes of the next round, then those of all groups;
+    ``last`` marks that final round.  Only rows of one block ever share a join key.
     """
     def block(rows: pa.Table) -> pa.Table:
         rows, tree = rows.sort_by("_place"), GrowingTree()
@@ -114,18 +115,24 @@ def grow(nodes: DataFrame, size: int) -> DataFrame:
             tree.append(bytes.fromhex(digest))
         top = tree.close(size.bit_length() - 1 if rows["_size"][0].as_py() > size else 0).hex()
         return (rows.append_column("witness", pa.array(map(bytes, tree.witnesses), pa.binary()))
-                .append_column("_root", pa.array([top] * len(rows), pa.string())))
+                .append_column("_top", pa.array([top] * len(rows), pa.string())))
 
     blocks = nodes.withColumn("_block", F.floor(F.col("_place") / size))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema) + ", witness binary, _root string"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema) + ", witness binary, _top string"
     grown = cut_lineage(blocks.groupBy("_group", "_block").applyInArrow(block, schema))
-    if (grown.agg(F.max("_size")).first()[0] or 0) <= size:
-        return grown.drop("_block")
-    tops = grown.where(F.col("_place") % size == 0).select(
-        "_group", F.col("_block").alias("_place"), F.ceil(F.col("_size") / size).alias("_size"), F.col("_root").alias("_digest"))
-    above = grow(tops, size).select("_group", F.col("_place").alias("_block"), F.col("witness").alias("_above"), "_root")
-    return (grown.drop("_root").join(above, ["_group", "_block"])
-            .withColumn("witness", F.concat("witness", "_above")).drop("_above", "_block"))
+    tops = grown.where(F.col("_place") % size == 0).select("_group", "_block", "_size", F.col("_top").alias("_digest"))
+    if (grown.agg(F.max("_size")).first()[0] or 0) > size:
+        above = grow(tops.withColumnRenamed("_block", "_place").withColumn("_size", F.ceil(F.col("_size") / size)), size, last)
+        above = above.withColumnRenamed("_place", "_block")
+    elif last:
+        return grown.withColumn("_subroot", F.col("_top")).withColumnRenamed("_top", "_root").drop("_block")
+    else:
+        names = number(tops.select(F.lit("").alias("_group"), F.col("_group").alias("_name"), "_digest"), "_name")
+        above = grow(names, size, last=True).withColumns(
+            {"_group": F.col("_name"), "_block": F.lit(0), "_subroot": F.col("_digest")})
+    above = above.select("_group", "_block", F.col("witness").alias("_above"), "_subroot", "_root")
+    return (grown.join(above, ["_group", "_block"]).withColumn("witness", F.concat("witness", "_above"))
+            .drop("_above", "_block", "_top"))
 
 
 def build_manifest(docs: DataFrame, keep: tuple[str, ...] = (), block: int = 1024) -> DataFrame:
@@ -140,11 +147,8 @@ def build_manifest(docs: DataFrame, keep: tuple[str, ...] = (), block: int = 102
     # A prefix keeps the order and sets a missing group apart from an empty name.
     group = F.coalesce(F.concat(F.lit("+"), "lang"), F.lit("")).alias("_group")
     leaves = cut_lineage(docs.select("doc_id", *keep, group, record_digest(*FIELDS).alias("_digest")))
-    rows = grow(number(leaves, "doc_id", "_digest"), block).withColumnRenamed("_root", "subroot")
-    tops = rows.where("_place = 0").select(F.lit("").alias("_group"), F.col("_group").alias("_name"), F.col("subroot").alias("_digest"))
-    above = grow(number(tops, "_name"), block).select(F.col("_name").alias("_group"), F.col("witness").alias("_above"), F.col("_root").alias("root"))
-    return rows.join(above, "_group").select("doc_id", *keep, F.col("_digest").alias("leaf"), "subroot", "root",
-                                             F.concat("witness", "_above").alias("witness"))
+    return grow(number(leaves, "doc_id", "_digest"), block).select(
+        "doc_id", *keep, F.col("_digest").alias("leaf"), F.col("_subroot").alias("subroot"), F.col("_root").alias("root"), "witness")
 
 
 def check_witnesses(rows: DataFrame, digest: str) -> DataFrame:
