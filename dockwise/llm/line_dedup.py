@@ -13,6 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.session import cut_lineage
+
 SPACE = " \t\n\x0b\f\r"
 ADDED = ("n_lines", "n_dropped", "kept_text")
 
@@ -38,8 +40,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     document and are treated alike.
     """
     keys = line_keys(docs.where("doc_id is not null"), min_chars)
-    shared = (keys.groupBy("_a", "_b").agg(F.count_distinct("doc_id").alias("_docs"), F.max("doc_id").alias("_keeper"))
-              .where(F.col("_docs") >= min_docs).drop("_docs"))
+    # Stored first, so that Spark can split the join where one line fills a partition.
+    shared = cut_lineage(keys.groupBy("_a", "_b").agg(F.count_distinct("doc_id").alias("_docs"), F.max("doc_id").alias("_keeper"))
+                         .where(F.col("_docs") >= min_docs).drop("_docs"))
     dropped = (keys.join(shared, ["_a", "_b"]).where("doc_id <> _keeper")
                .groupBy("doc_id", "_row").agg(F.collect_set("_at").alias("_dropped")))
     columns = [c for c in docs.columns if c not in ADDED]
