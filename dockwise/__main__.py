@@ -1,10 +1,11 @@
 """Run one job from the command line and write its result.
 
-    python -m dockwise JOB ROOT OUTPUT [--format parquet|csv|json]
+    python -m dockwise JOB ROOT OUTPUT [--format parquet|csv|json] [--folder FOLDER]
 
 JOB is a job name (``city_hourly``, ``refresh_kpi_marts``, ``stream_station_feeds``,
 ...), ROOT the folder holding the raw tables, OUTPUT a new folder for the result.
-An existing OUTPUT is never overwritten.
+An existing OUTPUT is never overwritten.  FOLDER keeps the tables and the progress
+of ``scheduled_run`` and of the streaming jobs; the next call with it goes on from there.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from dockwise.plans import jobs, streams, writes
+from dockwise.plans import jobs, runs, streams, writes
 
 
 def find_job(name: str):
-    """The job function called ``name`` in the jobs, writes or streams modules."""
-    for module in (jobs, writes, streams):
+    """The job function called ``name`` in the modules of ``dockwise.plans``."""
+    for module in (jobs, writes, streams, runs):
         fn = getattr(module, name, None)
         if (inspect.isfunction(fn) and fn.__module__ == module.__name__
                 and not name.startswith("_")):
@@ -33,10 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--folder", help="shared folder that lasts between calls")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"dockwise-{args.job}").getOrCreate()
-    result = job(spark, args.root)
+    lasting = {"folder": args.folder} if args.folder else {}
+    result = job(spark, args.root, **lasting)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -139,8 +139,8 @@ def enforce(report_rows: list) -> None:
     """Raise ``QualityGateFailed`` listing the failed checks of a collected report."""
     failed = [r for r in report_rows if not r["ok"]]
     if failed:
-        listing = "; ".join(f"{r['network_id']}: {r['check_name']} = {r['value']}"
-                            for r in failed[:50])
+        listing = "; ".join(f"{r['network_id']}: {r['check_name']} = {r['value']}, "
+                            f"expected {r['expected']}" for r in failed)
         raise QualityGateFailed(f"{len(failed)} failed checks: {listing}")
 
 

@@ -3,7 +3,12 @@
 The documents of ``feed_docs`` are read with the file source and processed
 with an ``availableNow`` trigger (all landed files, then stop); in
 production the same functions run with a processing-time trigger on the
-landing folder.  Stores, logs and checkpoints go under a fresh run folder.
+landing folder.
+
+A job's ``folder`` holds its tables next to the checkpoint that says which
+documents they contain.  Started again with the same folder, the job goes on
+where it stopped, after a failure too; without one it begins a new folder.
+``max_files`` bounds the files of one batch.
 """
 
 from __future__ import annotations
@@ -26,33 +31,37 @@ def _docs(spark: SparkSession, root: str, max_files: int | None = None) -> DataF
     return sfeeds.read_docs_stream(spark, table_path(root, DOCS), max_files)
 
 
-def stream_station_feeds(spark: SparkSession, root: str) -> DataFrame:
+def stream_station_feeds(spark: SparkSession, root: str, folder: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Stream station documents into the snapshot tables; the status rows the stream added."""
-    run = new_run_dir(spark, "stream_station_feeds")
+    run = folder or new_run_dir(spark, "stream_station_feeds")
     stores = loads.StationStores.at(spark, run, table_path(root, INFO), table_path(root, STATUS))
-    sfeeds.stream_station_feeds(_docs(spark, root), stores, f"{run}/checkpoint").awaitTermination()
+    sfeeds.stream_station_feeds(_docs(spark, root, max_files), stores,
+                                f"{run}/checkpoint").awaitTermination()
     return stores.status.stored().drop("ingested_at")
 
 
-def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
+def stream_forecast(spark: SparkSession, root: str, folder: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
     """Stream forecast documents into the version log; the current value per instant."""
-    run = new_run_dir(spark, "stream_forecast")
+    run = folder or new_run_dir(spark, "stream_forecast")
     log = loads.ForecastLog(spark, run, table_path(root, FORECAST))
-    sfeeds.stream_forecast(_docs(spark, root), log, f"{run}/checkpoint").awaitTermination()
+    sfeeds.stream_forecast(_docs(spark, root, max_files), log,
+                           f"{run}/checkpoint").awaitTermination()
     return loads.current_forecast(log.read())
 
 
-def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None = None
+def stream_kpi_refresh(spark: SparkSession, root: str, folder: str | None = None,
+                       max_files: int | None = None, as_of: dt.datetime | None = None
                        ) -> DataFrame:
     """Build the marts from the stored tables, then keep them current while documents stream in."""
-    run = new_run_dir(spark, "stream_kpi_refresh")
+    run = folder or new_run_dir(spark, "stream_kpi_refresh")
     m = Model(spark, root)
     stores = loads.StationStores.at(spark, run, table_path(root, INFO), table_path(root, STATUS))
     log = loads.ForecastLog(spark, run, table_path(root, FORECAST))
     marts_ = skpis.KpiMarts(spark, f"{run}/marts", stores, log, m.networks)
-    marts_.rebuild()
-    marts_.refresh_raw_checks()
-    skpis.stream_kpi_refresh(_docs(spark, root), marts_, f"{run}/checkpoint",
+    marts_.start()
+    skpis.stream_kpi_refresh(_docs(spark, root, max_files), marts_, f"{run}/checkpoint",
                              as_of=as_of).awaitTermination()
     city = marts_.read("city_hourly")
     return city.select("network_id", "snapshot_hour_local", "station_count", "snapshot_count",
@@ -60,26 +69,33 @@ def stream_kpi_refresh(spark: SparkSession, root: str, as_of: dt.datetime | None
                        "total_precipitation_mm", "avg_wind_speed")
 
 
-def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_state(spark: SparkSession, root: str, folder: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Stream status documents into the newest known state of every station."""
-    run = new_run_dir(spark, "stream_latest_state")
+    run = folder or new_run_dir(spark, "stream_latest_state")
     table = f"{run}/latest_state"
-    sfeeds.stream_latest_state(_docs(spark, root), table, f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(table).select(*sfeeds.LATEST_STATE_COLUMNS)
+    sfeeds.stream_latest_state(_docs(spark, root, max_files), table,
+                               f"{run}/checkpoint").awaitTermination()
+    return (sfeeds.newest_by_key(spark, table, ["network_id", "station_id"])
+            .select(*sfeeds.LATEST_STATE_COLUMNS))
 
 
-def stream_state_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_state_changes(spark: SparkSession, root: str, folder: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Stream status documents into per-poll rows; every change of station state."""
-    run = new_run_dir(spark, "stream_state_changes")
+    run = folder or new_run_dir(spark, "stream_state_changes")
     table = SnapshotTable(spark, f"{run}/poll_rows", sfeeds.POLL_ROW_SCHEMA)
-    sfeeds.stream_poll_rows(_docs(spark, root), table, f"{run}/checkpoint").awaitTermination()
+    sfeeds.stream_poll_rows(_docs(spark, root, max_files), table,
+                            f"{run}/checkpoint").awaitTermination()
     return sfeeds.state_changes(table.read())
 
 
-def stream_freshness_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_freshness_alerts(spark: SparkSession, root: str, folder: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Stream status documents; polls that first landed over 15 minutes late."""
-    run = new_run_dir(spark, "stream_freshness_alerts")
+    run = folder or new_run_dir(spark, "stream_freshness_alerts")
     table = f"{run}/first_landings"
-    sfeeds.stream_freshness_alerts(_docs(spark, root), table,
+    sfeeds.stream_freshness_alerts(_docs(spark, root, max_files), table,
                                    f"{run}/checkpoint").awaitTermination()
-    return sfeeds.freshness_alerts(spark.read.parquet(table))
+    return sfeeds.freshness_alerts(
+        sfeeds.newest_by_key(spark, table, ["network_id", "fetched_at"]))

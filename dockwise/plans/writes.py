@@ -124,16 +124,22 @@ def rebalance_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                 fail: bool = False) -> DataFrame:
-    """Run every check for every network, write the report, then fail if asked and any check fails."""
+                 fail: bool = True) -> DataFrame:
+    """Run every check for every network, write the report, then fail if any check fails."""
     m = Model(spark, root)
     report = quality.quality_report(quality.GateInputs(m.status, m.fact, m.networks), as_of)
-    return _write_report(spark, report, new_run_dir(spark, "quality_gate"), fail)
+    return write_report(report, f"{new_run_dir(spark, 'quality_gate')}/quality_report", fail)
 
 
-def _write_report(spark: SparkSession, report: DataFrame, run: str, fail: bool) -> DataFrame:
-    report.write.parquet(f"{run}/quality_report")
-    written = spark.read.parquet(f"{run}/quality_report")
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report of the quality gate alone: failed checks do not fail the run."""
+    return quality_gate(spark, root, fail=False)
+
+
+def write_report(report: DataFrame, path: str, fail: bool) -> DataFrame:
+    """Write a quality report and read it back; failed checks are logged, or end the run."""
+    report.write.parquet(path)
+    written = report.sparkSession.read.parquet(path)
     failed = written.filter(~F.col("ok")).collect()
     if failed:
         log.warning("quality gate: %d failed checks", len(failed))
@@ -142,29 +148,36 @@ def _write_report(spark: SparkSession, report: DataFrame, run: str, fail: bool)
     return written
 
 
-def refresh_kpi_marts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                      fail_on_quality: bool = False) -> DataFrame:
-    """Rebuild the analytics layer: dimension, fact, marts, latest poll; then the quality gate.
+def write_marts(m: Model, folder: str) -> DataFrame:
+    """Write dimension, fact and every mart of a model to a new folder; returns the stored fact.
 
     The fact is written once and every mart reads it back, so the joins
     behind it (dimension, nearest weather) run a single time and the marts'
     lineage starts at a stored table.
     """
+    m.dim.write.parquet(f"{folder}/dim_station")
+    dim = m.spark.read.parquet(f"{folder}/dim_station")
+    m.fact.write.partitionBy("network_id").parquet(f"{folder}/fact_station_snapshot")
+    fact = m.spark.read.parquet(f"{folder}/fact_station_snapshot")
+    hourly = marts.station_hourly(fact)
+    hourly.write.partitionBy("network_id").parquet(f"{folder}/station_hourly")
+    hourly = m.spark.read.parquet(f"{folder}/station_hourly")
+    marts.station_hourly_named(hourly, dim).write.parquet(f"{folder}/station_hourly_named")
+    marts.daily_volatility(fact).write.partitionBy("network_id").parquet(
+        f"{folder}/daily_volatility")
+    m.station_latest.write.parquet(f"{folder}/station_latest")
+    marts.city_hourly(fact).write.partitionBy("network_id").parquet(f"{folder}/city_hourly")
+    return fact
+
+
+def refresh_kpi_marts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                      fail_on_quality: bool = False) -> DataFrame:
+    """Rebuild the analytics layer: dimension, fact, marts, latest poll; then the quality gate."""
     run = new_run_dir(spark, "refresh_kpi_marts")
     m = Model(spark, root)
-    m.dim.write.parquet(f"{run}/dim_station")
-    dim = spark.read.parquet(f"{run}/dim_station")
-    m.fact.write.partitionBy("network_id").parquet(f"{run}/fact_station_snapshot")
-    fact = spark.read.parquet(f"{run}/fact_station_snapshot")
-    hourly = marts.station_hourly(fact)
-    hourly.write.partitionBy("network_id").parquet(f"{run}/station_hourly")
-    hourly = spark.read.parquet(f"{run}/station_hourly")
-    marts.station_hourly_named(hourly, dim).write.parquet(f"{run}/station_hourly_named")
-    marts.daily_volatility(fact).write.partitionBy("network_id").parquet(f"{run}/daily_volatility")
-    m.station_latest.write.parquet(f"{run}/station_latest")
-    marts.city_hourly(fact).write.partitionBy("network_id").parquet(f"{run}/city_hourly")
+    fact = write_marts(m, run)
     report = quality.quality_report(quality.GateInputs(m.status, fact, m.networks), as_of)
-    _write_report(spark, report, run, fail_on_quality)
+    write_report(report, f"{run}/quality_report", fail_on_quality)
     city = spark.read.parquet(f"{run}/city_hourly")
     return city.select("network_id", *[c for c in city.columns if c != "network_id"])
 

@@ -72,7 +72,7 @@ class StationStores:
            base_status: str | None = None) -> "StationStores":
         return cls(SnapshotTable(spark, f"{folder}/info_snapshots", INFO_SCHEMA, base_info),
                    SnapshotTable(spark, f"{folder}/status_snapshots", STATUS_SCHEMA, base_status),
-                   f"{folder}/quarantine")
+                   f"{folder}/quarantine/stations")
 
 
 def quarantine(rejected: DataFrame, path: str, batch_id: int | str | None = None) -> None:
@@ -84,9 +84,17 @@ def quarantine(rejected: DataFrame, path: str, batch_id: int | str | None = None
         rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def load_station_docs(docs: DataFrame, stores: StationStores,
-                      batch_id: int | str | None = None) -> DataFrame:
-    """Load station documents: information first, then status; returns the status rows added."""
+@dataclass(frozen=True)
+class Loaded:
+    """The rows that one load of station documents added."""
+
+    info: DataFrame
+    status: DataFrame
+
+
+def load_station_feeds(docs: DataFrame, stores: StationStores,
+                       batch_id: int | str | None = None) -> Loaded:
+    """Load station documents, information first, then status; set bad ones aside."""
     write_time = F.current_timestamp()
     docs = feeds.spread(docs.filter(F.col("feed").isin(feeds.STATUS_FEED, feeds.INFO_FEED)))
     status_docs = cut_lineage(feeds.judge_status_docs(docs))
@@ -94,13 +102,19 @@ def load_station_docs(docs: DataFrame, stores: StationStores,
     quarantine(feeds.rejected_station_docs(status_docs, info_docs), stores.quarantine, batch_id)
     info = first_landed(feeds.loadable_info_entries(info_docs), ["network_id", "station_id",
                                                                  "snapshot_ts"])
-    stores.info.append_new(info.withColumn("ingested_at", write_time).select(*INFO_COLUMNS),
-                           write_time)
+    info = stores.info.append_new(
+        info.withColumn("ingested_at", write_time).select(*INFO_COLUMNS), write_time)
     status = first_landed(feeds.loadable_status_entries(status_docs),
                           ["network_id", "station_id", "snapshot_ts"])
-    added = stores.status.append_new(
+    status = stores.status.append_new(
         status.withColumn("ingested_at", write_time).select(*STATUS_COLUMNS), write_time)
-    return added.drop("ingested_at")
+    return Loaded(info, status)
+
+
+def load_station_docs(docs: DataFrame, stores: StationStores,
+                      batch_id: int | str | None = None) -> DataFrame:
+    """Load station documents; returns the status rows added."""
+    return load_station_feeds(docs, stores, batch_id).status.drop("ingested_at")
 
 
 def append_snapshots(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ class ForecastLog:
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
         self.spark = spark
         self.path = f"{folder}/forecast_versions"
-        self.quarantine = f"{folder}/quarantine"
+        self.quarantine = f"{folder}/quarantine/forecast"
         self.base = base
 
     def read(self) -> DataFrame:

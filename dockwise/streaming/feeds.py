@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise.functions.health import station_state
 from dockwise.sources import feeds, loads
-from dockwise.sources.store import SnapshotTable, path_exists
+from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import DOCS_SCHEMA
 
 
@@ -111,29 +111,21 @@ def latest_state_updates(docs: DataFrame) -> DataFrame:
             .select(*LATEST_STATE_COLUMNS))
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: list[str], batch_id: int) -> None:
-    """Replace rows of a keyed Parquet table (partitioned by network_id) with ``batch``'s rows.
+def log_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write the changed rows of a keyed table as a version of their own.
 
-    Only the networks present in the batch are rewritten (dynamic partition
-    overwrite); the batch's rows are staged in a per-batch folder first, so a
-    replayed batch rewrites the same result.
+    Nothing stored is touched, so readers never see a half-written table, and a
+    batch processed again after a failure writes the same version again.
     """
-    spark = batch.sparkSession
-    staging = f"{path}.batches/batch={batch_id}"
-    batch.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    if path_exists(spark, path):
-        nets = fresh.select("network_id").distinct()
-        current = spark.read.parquet(path).join(nets, "network_id", "left_semi")
-        kept = current.join(fresh.select(*key), key, "left_anti")
-        merged = kept.unionByName(fresh.select(*current.columns))
-        out = f"{path}.batches/merged={batch_id}"
-        merged.write.mode("overwrite").parquet(out)
-        merged = spark.read.parquet(out)
-    else:
-        merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("network_id").parquet(path))
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def newest_by_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """A table of logged changes: each key's row from the latest batch that changed it."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "batch"]
+    newest = F.max_by(F.struct(*[c for c in columns if c not in key]), F.col("batch"))
+    return rows.groupBy(*key).agg(newest.alias("_v")).select(*key, "_v.*").select(*columns)
 
 
 def stream_latest_state(docs: DataFrame, table: str, checkpoint: str,
@@ -141,10 +133,10 @@ def stream_latest_state(docs: DataFrame, table: str, checkpoint: str,
     """Keep the newest known state of every station; older late documents never win.
 
     The per-station maximum lives in the streaming state store; each batch's
-    changed stations are merged into ``table``.
+    changed stations are logged in ``table`` (read it with ``newest_by_key``).
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, ["network_id", "station_id"], batch_id)
+        log_changes(batch, table, batch_id)
 
     updates = latest_state_updates(docs)
     return _run(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
@@ -194,7 +186,7 @@ def stream_freshness_alerts(docs: DataFrame, table: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Track when each status poll first landed; alerts are read with ``freshness_alerts``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, ["network_id", "fetched_at"], batch_id)
+        log_changes(batch, table, batch_id)
 
     return _run(first_landing_updates(docs).writeStream.outputMode("update").foreachBatch(merge),
                 checkpoint, trigger)

@@ -7,9 +7,11 @@ state lives in the snapshot tables and the forecast log, and each
 micro-batch recomputes only the mart partitions it can have changed:
 
 * the local dates of the status rows the batch added;
-* for every forecast point the batch changed, the local dates of the polls
-  between its current neighbours, the only polls whose nearest point can
-  have moved.
+* for every forecast point the batch changed, the local dates between its
+  current neighbours, the only times whose nearest point can have moved.
+
+A change of capacity touches no mart, but every count of rows above capacity:
+the gate joins kept counts by station with the current capacities instead.
 
 Marts are stored partitioned by ``(network_id, snapshot_local_date)`` and
 rewritten with dynamic partition overwrite, so the work per batch follows
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,10 +70,16 @@ class KpiMarts:
             f = f.join(keys, KEY, "left_semi")
         return f
 
+    def start(self) -> None:
+        """Build everything once; a deployment that has its marts keeps them."""
+        if not path_exists(self.spark, f"{self._path('raw_checks')}/_SUCCESS"):
+            self.rebuild()
+            self.refresh_raw_checks()
+
     def rebuild(self, keys: DataFrame | None = None) -> None:
         """Recompute the marts for ``keys`` (network, local date), or for everything.
 
-        The affected facts are checkpointed once and feed all four marts.
+        The affected facts are checkpointed once and feed all marts and counts.
         """
         f = cut_lineage(self._fact(keys))
         hourly = marts.station_hourly(f).withColumn(
@@ -79,11 +87,12 @@ class KpiMarts:
         city = marts.city_hourly(f).withColumn(
             "snapshot_local_date", F.to_date("snapshot_hour_local"))
         vol = marts.daily_volatility(f)
-        checks = f.groupBy(*KEY).agg(
-            F.count_if(F.coalesce(quality.capacity_exceeded(), F.lit(False))).alias("capacity"),
-            F.count_if(F.col("temperature_c").isNull()).alias("no_weather"))
+        weather = f.groupBy(*KEY).agg(F.count_if(F.col("temperature_c").isNull()).alias("no_weather"))
+        b, d = F.col("num_bikes_available"), F.col("num_docks_available")
+        places = f.groupBy(*KEY, "station_id", F.greatest(b, d, b + d).alias("places")).count()
         for name, df in (("station_hourly", hourly), ("city_hourly", city),
-                         ("daily_volatility", vol), ("fact_checks", checks)):
+                         ("daily_volatility", vol), ("weather_checks", weather),
+                         ("places_used", places)):
             (df.repartition(*KEY).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEY).parquet(self._path(name)))
@@ -108,24 +117,30 @@ class KpiMarts:
                   .groupBy("network_id", "snapshot_date")
                   .agg(F.count_if(F.col("station_id").isNull()).alias("null_ids"),
                        F.count_if(F.coalesce((b < 0) | (d < 0), F.lit(False))).alias("negative"),
+                       F.min("snapshot_ts").alias("oldest"),
                        F.max("snapshot_ts").alias("newest")))
         if days is not None:
             counts = counts.join(days, ["network_id", "snapshot_date"], "left_semi")
         (counts.repartition("network_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("network_id")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("network_id", "snapshot_date")
          .parquet(self._path("raw_checks")))
 
     def quality_report(self, as_of: dt.datetime | None = None, max_age_s: int = 900
                        ) -> DataFrame:
-        """The five checks from the kept counts: no scan of the snapshot tables."""
+        """The five checks from the kept counts: no scan of the status table."""
         as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
         raw = (self.spark.read.parquet(self._path("raw_checks")).groupBy("network_id")
                .agg(F.sum("null_ids").alias("n"), F.sum("negative").alias("g"),
                     F.max("newest").alias("newest")))
-        facts = (self.read("fact_checks").groupBy("network_id")
-                 .agg(F.sum("capacity").alias("c"), F.sum("no_weather").alias("w")))
+        weather = self.read("weather_checks").groupBy("network_id").agg(F.sum("no_weather").alias("w"))
+        station = ["network_id", "station_id"]
+        used = self.read("places_used").groupBy(*station, "places").agg(F.sum("count").alias("rows"))
+        dim = dimension.dim_station(conform.conform_info(self.stores.info.read()))
+        above = (used.join(dim.select(*station, "capacity"), station)
+                 .filter(F.col("places") > F.col("capacity"))
+                 .groupBy("network_id").agg(F.sum("rows").alias("c")))
         per = (self.networks.select("network_id").join(raw, "network_id", "left")
-               .join(facts, "network_id", "left"))
+               .join(weather, "network_id", "left").join(above, "network_id", "left"))
         age = F.unix_micros(as_of_col) - F.unix_micros(F.col("newest"))
         stale = F.when(F.col("newest").isNull() | (age > max_age_s * 1_000_000), 1).otherwise(0)
         z = F.lit(0)
@@ -154,26 +169,26 @@ class KpiMarts:
         """
         tz = F.broadcast(self.networks.select("network_id", "timezone"))
 
-        def dates(p: DataFrame) -> DataFrame:
-            return (p.join(tz, "network_id", "left")
-                    .select("network_id", F.to_date(local_wall_clock(
-                        F.col("snapshot_ts"), F.col("timezone"))).alias("snapshot_local_date")))
+        def local_date(ts: str) -> F.Column:
+            return F.to_date(local_wall_clock(F.col(ts), F.col("timezone")))
 
-        from_status = dates(polls.select("network_id", "snapshot_ts"))
+        from_status = (polls.join(tz, "network_id")
+                       .select("network_id", local_date("snapshot_ts").alias("snapshot_local_date")))
+        # One row per network; a time line holds one network's forecast instants.
+        span = (self.read("raw_checks").groupBy("network_id")
+                .agg(F.min("oldest").alias("oldest"), F.max("newest").alias("newest")))
+        line = Window.partitionBy("network_id").orderBy("hour_ts")
         nets = changed_points.select("network_id").distinct()
-        current = (loads.current_forecast(self.log.read().join(nets, "network_id", "left_semi"))
-                   .select("network_id", F.col("hour_ts").alias("h")))
-        changed = changed_points.select("network_id", "hour_ts").distinct()
-        bounds = (changed.join(current, "network_id", "left")
-                  .groupBy("network_id", "hour_ts")
-                  .agg(F.max(F.when(F.col("h") < F.col("hour_ts"), F.col("h"))).alias("lo"),
-                       F.min(F.when(F.col("h") > F.col("hour_ts"), F.col("h"))).alias("hi")))
-        all_polls = fact.polls(self.stores.status.read().join(nets, "network_id", "left_semi"))
-        inside = (all_polls.join(bounds, "network_id")
-                  .filter((F.col("lo").isNull() | (F.col("snapshot_ts") > F.col("lo")))
-                          & (F.col("hi").isNull() | (F.col("snapshot_ts") < F.col("hi"))))
-                  .select("network_id", "snapshot_ts"))
-        return from_status.unionByName(dates(inside)).distinct()
+        points = (loads.current_forecast(self.log.read().join(nets, "network_id", "left_semi"))
+                  .select("network_id", "hour_ts", F.lag("hour_ts").over(line).alias("lo"),
+                          F.lead("hour_ts").over(line).alias("hi")))
+        moved = (points.join(changed_points.distinct(), ["network_id", "hour_ts"], "left_semi")
+                 .join(span, "network_id").join(tz, "network_id")
+                 .withColumn("lo", F.greatest("lo", "oldest"))
+                 .withColumn("hi", F.least("hi", "newest")).filter("lo <= hi"))
+        between = F.explode(F.sequence(local_date("lo"), local_date("hi")))
+        from_points = moved.select("network_id", between.alias("snapshot_local_date"))
+        return from_status.unionByName(from_points).distinct()
 
 
 def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
@@ -181,9 +196,8 @@ def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
                        ) -> StreamingQuery:
     """Load each batch as the ingest jobs do, refresh the affected mart partitions, run the gate.
 
-    The gate reads kept counts: per (network, local date) fact checks
-    refreshed with the marts, and per-batch counts of the raw rows added.
-    ``kpis`` must have been built with ``rebuild()`` and ``refresh_raw_checks()``.
+    The gate reads counts that are refreshed with the marts.  ``kpis`` must have
+    been built with ``start()``.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -192,11 +206,11 @@ def stream_kpi_refresh(docs: DataFrame, kpis: KpiMarts, checkpoint: str,
         polls = (feeds.parse_station_status(batch)
                  .select("network_id", "snapshot_ts").distinct().persist())
         points = feeds.parse_forecast(batch).select("network_id", "hour_ts")
+        kpis.refresh_raw_checks(polls.select(
+            "network_id", F.to_date("snapshot_ts").alias("snapshot_date")).distinct())
         keys = kpis.affected(polls, points).persist()
         if keys.take(1):
             kpis.rebuild(keys)
-        kpis.refresh_raw_checks(polls.select(
-            "network_id", F.to_date("snapshot_ts").alias("snapshot_date")).distinct())
         report = kpis.quality_report(as_of)
         report.write.mode("overwrite").parquet(f"{kpis.folder}/quality/batch={batch_id}")
         for df in (keys, polls, batch):

@@ -206,8 +206,7 @@ def test_incremental_mart_refresh_equals_rebuild(spark):
         return skpis.KpiMarts(spark, os.path.join(folder, "marts"), stores, log, networks)
 
     live = deployment("live")
-    live.rebuild()
-    live.refresh_raw_checks()
+    live.start()
     stream = sfeeds.read_docs_stream(spark, landing + "/*/*.parquet", max_files_per_trigger=1)
     skpis.stream_kpi_refresh(stream, live, os.path.join(scratch, "ckpt")).awaitTermination()
 
