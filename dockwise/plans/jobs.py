@@ -14,12 +14,15 @@ from dockwise.operators import (
     conform,
     dimension,
     fact,
+    history,
     marts,
     models,
     quality,
     rebalance,
     reports,
+    routes,
     timeline,
+    tomorrow,
     weather,
 )
 from dockwise.plans.model import Model
@@ -299,6 +302,12 @@ def move_segments(spark: SparkSession, root: str) -> DataFrame:
     return rebalance.move_segments(p["moves"], p["receivers"], p["donors"])
 
 
+def rebalance_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Van runs: each donor's suggested moves as one tour, nearest stop next."""
+    m = Model(spark, root)
+    return routes.rebalance_routes(_latest_plan(m)["moves"], m.dim)
+
+
 # Rebalancing replayed at every poll.
 
 def _every_poll_plan(m: Model) -> dict[str, DataFrame]:
@@ -383,6 +392,25 @@ def approx_bikes_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return timeline.approx_bikes_quantiles(m.conformed_status, m.networks)
 
 
+# Stock by local hour, over older history and stored polls together.
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's stock at the end of every local hour, and its change."""
+    return Model(spark, root).stock
+
+
+def holiday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Empty and full rates on public holidays against ordinary days of the same weekday."""
+    m = Model(spark, root)
+    return history.holiday_profile(m.stock, m.tables.holidays)
+
+
+def long_term_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Stations by outage hours, with the starting stock or capacity change that would help."""
+    m = Model(spark, root)
+    return history.long_term_fixes(cut_lineage(m.stock), m.dim)
+
+
 # Station graph.
 
 def station_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -430,6 +458,12 @@ def bikes_forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
     return models.bikes_forecast_next_hour(Model(spark, root).fact)
 
 
+def stock_forecast_tomorrow(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out forecast of each station's bikes for every hour of the next day."""
+    m = Model(spark, root)
+    return tomorrow.stock_forecast_tomorrow(cut_lineage(m.stock), m.tables.holidays)
+
+
 # Area planning and anomalies.
 
 def demand_anomalies(spark: SparkSession, root: str) -> DataFrame:

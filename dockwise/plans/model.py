@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import conform, dimension, fact, marts, weather
+from dockwise.operators import conform, dimension, fact, history, marts, weather
 from dockwise.session import prepare_session
 from dockwise.sources.tables import Tables
 
@@ -89,3 +89,9 @@ class Model:
     @cached_property
     def daily_volatility(self) -> DataFrame:
         return marts.daily_volatility(self.fact)
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        """Stock by local hour over the older history and the stored polls."""
+        return history.stock_history(self.tables.history, conform.conform_status_light(self.status),
+                                     self.networks)

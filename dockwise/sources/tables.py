@@ -18,6 +18,8 @@ STATUS = "status_snapshots"
 INFO = "info_snapshots"
 FORECAST = "forecast_points"
 DOCS = "feed_docs"
+HISTORY = "status_history"
+HOLIDAYS = "holidays"
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("network_id", T.StringType()),
@@ -80,12 +82,28 @@ NETWORKS_SCHEMA = T.StructType([
     T.StructField("poll_interval_s", T.IntegerType()),
 ])
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("network_id", T.StringType()),
+    T.StructField("snapshot_ts", T.TimestampType()),
+    T.StructField("station_id", T.StringType()),
+    T.StructField("num_bikes_available", T.IntegerType()),
+    T.StructField("num_docks_available", T.IntegerType()),
+])
+
+HOLIDAYS_SCHEMA = T.StructType([
+    T.StructField("network_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("name", T.StringType()),
+])
+
 SCHEMAS = {
     NETWORKS: NETWORKS_SCHEMA,
     STATUS: STATUS_SCHEMA,
     INFO: INFO_SCHEMA,
     FORECAST: FORECAST_SCHEMA,
     DOCS: DOCS_SCHEMA,
+    HISTORY: HISTORY_SCHEMA,
+    HOLIDAYS: HOLIDAYS_SCHEMA,
 }
 
 STATUS_COLUMNS = [f.name for f in STATUS_SCHEMA.fields]
@@ -103,7 +121,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five raw tables under one root folder."""
+    """The raw tables under one root folder."""
 
     spark: SparkSession
     root: str
@@ -127,3 +145,11 @@ class Tables:
     @property
     def docs(self) -> DataFrame:
         return read_table(self.spark, self.root, DOCS)
+
+    @property
+    def history(self) -> DataFrame:
+        return read_table(self.spark, self.root, HISTORY)
+
+    @property
+    def holidays(self) -> DataFrame:
+        return read_table(self.spark, self.root, HOLIDAYS)

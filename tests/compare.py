@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["networks", "status_snapshots", "info_snapshots", "forecast_points", "feed_docs"]
+TABLES = ["networks", "status_snapshots", "info_snapshots", "forecast_points", "feed_docs",
+          "status_history", "holidays"]
 
 
 def data_dir(name: str) -> str:
