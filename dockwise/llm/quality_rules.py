@@ -15,6 +15,8 @@ from math import exp, lgamma, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.session import cut_lineage
+
 SHARES = {"symbols": ("n_symbols", "word_chars"), "lines": ("n_dup_lines", "n_words"), "words": ("n_repeat_words", "n_words")}
 GRID = 50
 
@@ -110,20 +112,39 @@ def calibrate(good: DataFrame, risk: float = 0.005, error: float = 0.05) -> tupl
     return own, cutoffs
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the statistics, ``base_failed`` and ``kept``.
+def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``apply_rules`` with ``_a`` and ``_b``, which name a row by its id and content.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1: good).
+    The statistics are computed once and stored without the texts, so no text is shuffled.
     """
+    row = [F.xxhash64(F.lit(k), "doc_id", "lang", "text").alias(name) for k, name in enumerate(("_a", "_b"))]
+    counted = text_statistics(docs.select("doc_id", "lang", "text"))
+    judged = cut_lineage(counted.select(*row, *(c for c in counted.columns if c != "text")).withColumn("base_failed", base_failed()))
     good = labels.where("quality = 1").select("doc_id").distinct()
-    own, cutoffs = calibrate(text_statistics(docs.select("doc_id", "text", "lang").join(good, "doc_id")).where(~base_failed()))
+    own, cutoffs = calibrate(judged.where("not base_failed").join(good, "doc_id"))
     bad = F.lit(False)
     for (place, name), step in cutoffs.items():
         bad |= (group(own) == place) & (share(name) >= step)
-    return (text_statistics(docs).withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~bad))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~bad)
+
+
+def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, the statistics, ``base_failed`` and ``kept`` of each row of ``docs``.
+
+    ``labels`` holds ``doc_id`` and ``quality`` (1: good).  Null and empty texts
+    fail the fixed rules.  Repeated rows are judged alike; a null language is a
+    language of its own.  Without labelled good texts only the fixed rules apply.
+    """
+    return judge_texts(docs, labels).drop("_a", "_b")
+
+
+def good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged."""
+    rejected = judge_texts(docs, labels).where("not kept").select("_a", "_b")
+    row = {name: F.xxhash64(F.lit(k), "doc_id", "lang", "text") for k, name in enumerate(("_a", "_b"))}
+    return docs.withColumns(row).join(rejected, ["_a", "_b"], "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict of every row of ``documents``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
-    return apply_rules(docs, spark.read.parquet(f"{root}/labels.parquet")).drop("text", "lang")
+    return apply_rules(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")).drop("lang")

@@ -4,7 +4,7 @@ import random
 
 from corpus_pipeline import one_of_each_group
 from dockwise.llm.near_dedup import near_duplicates
-from dockwise.llm.quality_rules import apply_rules, proves_low_risk
+from dockwise.llm.quality_rules import apply_rules, good_texts, proves_low_risk
 
 
 def test_statistics_match_brute_force(spark):
@@ -35,6 +35,17 @@ def test_cutoffs_reject_symbol_junk_in_small_languages_too(spark):
     assert {r.doc_id for r in got if not r.kept} == {d for d, _, _ in junk}
 
 
+def test_good_texts_stay_as_they_are(spark):
+    # Made-up rows: long texts of distinct words are good.
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, long, "en", 7), (1, long, "en", 7), (2, None, None, 7), (3, "", "en", None), (None, long, None, 1), (2, long, "en", 8),
+            (4, "x " * 100_000, "en", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int")
+    labels = spark.createDataFrame([(1, 1), (None, None)], "doc_id long, quality int")
+    assert sorted(map(tuple, good_texts(docs, labels).collect()), key=str) == sorted((r for r in rows if r[1] == long), key=str)
+    assert good_texts(docs.limit(0), labels).count() == apply_rules(docs.limit(0), labels).count() == 0
+
+
 def test_groups_match_brute_force(spark):
     rng, rows = random.Random(4), [(900, None), (901, ""), (902, "A b"), (903, "a B"), (None, "lone words")]
     for g in range(6):
