@@ -8,11 +8,12 @@ permutation of the source's block numbers, which starts again after its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-STEP = 1_000_000_007  # a prime above any block count, so that multiples of it permute the blocks
+STEP = (1 << 61) - 1  # a prime above any block count, so that multiples of it permute the blocks
+WIDE = "decimal(19,0)"
 HIGHEST = 3
 SHARD = 65536  # slots of an output shard
 PLACES = "array<struct<shard: bigint, slot: bigint, pass: bigint, first: bigint, end: bigint>>"
@@ -31,6 +32,11 @@ def source_targets(sizes: list[int], weights: list[float], highest: int = HIGHES
     return targets
 
 
+def shuffled(place: Column, blocks: Column, seed: int) -> Column:
+    """The block at ``place`` of a pseudorandom permutation of ``blocks`` block numbers; products may exceed a long."""
+    return F.pmod(place.cast(WIDE) * F.lit(STEP).cast(WIDE) + F.lit(seed), blocks.cast(WIDE)).cast("long")
+
+
 def deal_slots(spark: SparkSession, slots: int, cuts: list[float], plan: DataFrame, seed: int) -> DataFrame:
     """The block that each slot reads, and in which pass over the blocks of its source ``_s``.
 
@@ -45,7 +51,7 @@ def deal_slots(spark: SparkSession, slots: int, cuts: list[float], plan: DataFra
     return (drawn.join(before, ["shard", "_s"]).withColumn("_k", k).join(F.broadcast(plan.select("_s", "_blocks")), "_s")
             .where(F.col("_k") < HIGHEST * F.col("_blocks"))
             .select("shard", "slot", "_s", F.floor(F.col("_k") / F.col("_blocks")).alias("pass"),
-                    F.pmod(F.pmod("_k", "_blocks") * F.lit(STEP) + F.lit(seed), F.col("_blocks")).alias("_block")))
+                    shuffled(F.pmod("_k", "_blocks"), F.col("_blocks"), seed).alias("_block")))
 
 
 def mix_sources(docs: DataFrame, block: int = 32, buckets: int = 1024, seed: int = 7) -> DataFrame:
@@ -91,9 +97,12 @@ def mix_sources(docs: DataFrame, block: int = 32, buckets: int = 1024, seed: int
         *columns, "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).alias("taken"), F.coalesce("places", F.array().cast(PLACES)).alias("places"))
 
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
+def mixed_texts(docs: DataFrame, block: int = 512) -> DataFrame:
     """``docs`` with the texts that the mix takes, each block as often as slots read it.
 
+    ``block`` words are about as long as a training sequence, so most documents stay
+    whole; smaller blocks come nearer to the targets but cut more texts.
+
     Neighbouring blocks that one pass takes from a row stay one text, with the
     white space between their words; a row gives one row for each such text.
     """
@@ -101,7 +110,7 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     space = "[\\x20\\x09-\\x0D]"
     word = f"{space}*[^\\x20\\x09-\\x0D]+(?:{space}++\\z)?"
     places = F.array_sort(F.transform("places", lambda x: F.struct(x["pass"].alias("pass"), x["first"].alias("first"), x["end"].alias("end"))))
-    taken = (mix_sources(docs).where("taken > 0").select(*docs.columns, once(places).alias("_p"))
+    taken = (mix_sources(docs, block).where("taken > 0").select(*docs.columns, once(places).alias("_p"))
              .select("*", once(F.regexp_extract_all("text", F.lit(word), F.lit(0))).alias("_w")))
     follows = lambda x, y: F.coalesce((x["pass"] == y["pass"]) & (x["end"] == y["first"]), F.lit(False))
     runs = taken.select("*", once(F.filter("_p", lambda x, i: ~follows(F.get("_p", i - 1), x))).alias("_from"),

@@ -18,11 +18,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dockwise.session import cut_lineage
 
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts that hold this mark get its id, as the tokenizer reads it.
+SPECIAL = {"<|endoftext|>": 50256}
 END = np.uint32(2).tobytes()
 CACHE = 200_000
 
@@ -31,13 +34,15 @@ def encoder(ranks_path: str):
     """text -> little-endian ids; a space before a visible character always starts a new token."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    bpe = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bpe = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
     known: dict[str, bytes] = {}
 
     def ids(part: str) -> bytes:
         return np.array(bpe.encode_ordinary(part), np.uint32).tobytes()
 
     def encode(text: str) -> bytes:
+        if any(mark in text for mark in SPECIAL):
+            return np.array(bpe.encode(text, allowed_special="all"), np.uint32).tobytes()
         words = text.split(" ")
         if any(not w or w[0].isspace() for w in words):
             return ids(text)
@@ -96,7 +101,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, room: int = 1024) -> DataFr
     """One row per piece of a document with its sequence and offset.
 
     Null and empty texts are the end token alone.  Only documents longer than
-    ``room`` are cut; their first piece may be shorter.
+    ``room`` are cut; their first piece may be shorter.  Repeated rows are packed
+    as often as they occur.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, ranks = encoder(ranks_path), TaskContext.get().partitionId(), [0] * (room + 1)
@@ -117,23 +123,23 @@ def pack_documents(docs: DataFrame, ranks_path: str, room: int = 1024) -> DataFr
     pieces = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part long, rank long"))
     counts = pieces.groupBy("part", "length").count()
-    before, stock = {}, {}
-    for r in counts.orderBy("part").toLocalIterator():
-        before[r.part, r.length] = stock.get(r.length, 0)
-        stock[r.length] = stock.get(r.length, 0) + r["count"]
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = pieces.join(counts.select("part", "length", F.coalesce(earlier, F.lit(0)).alias("before")), ["part", "length"])
+    stock = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = pack(stock, room)
-    shared = docs.sparkSession.sparkContext.broadcast((before, plan, plan[:, 0] << 44 | plan[:, 1]))
+    shared = docs.sparkSession.sparkContext.broadcast((plan, plan[:, 0] << 44 | plan[:, 1]))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, plan, keys = shared.value
+        plan, keys = shared.value
         for batch in batches:
-            part, length, rank = (batch.column(c).to_numpy() for c in ("part", "length", "rank"))
-            rank = rank + np.array([before[k] for k in zip(part.tolist(), length.tolist())], np.int64)
+            length, rank, before = (batch.column(c).to_numpy() for c in ("length", "rank", "before"))
+            rank = rank + before
             row = plan[np.searchsorted(keys, length << 44 | rank, "right") - 1]
             yield pa.record_batch([*batch.columns[:5], pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])],
                                   [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    return pieces.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "rank", "before"]
+    return ranked.select(columns).mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
