@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockwise.llm.mixing import mixed_texts
 from dockwise.llm.near_dedup import near_duplicates
 from dockwise.llm.packing import pack_documents
-from dockwise.llm.quality_rules import apply_rules
+from dockwise.llm.quality_rules import good_texts
 from dockwise.llm.suffix_dedup import remove_repeated_passages
 from dockwise.session import new_run_dir
 
@@ -23,7 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_rules(docs.select(COLUMNS), spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept").select(COLUMNS)
+    return good_texts(docs.select(COLUMNS), spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
