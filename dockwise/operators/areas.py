@@ -10,11 +10,16 @@ cells, and the exact haversine test decides membership.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.geo import grid_cell, haversine_km, neighbour_cells
-from dockwise.operators.sqlparts import CONFORMED_INFO_CTE, DIM_STATION_CTE, with_ctes
+from dockwise.operators.sqlparts import (
+    CONFORMED_INFO_CTE,
+    CONFORMED_STATUS_CTE,
+    DIM_STATION_CTE,
+    with_ctes,
+)
 from dockwise.session import cut_lineage
 
 
@@ -202,11 +207,11 @@ def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
         "empty_rate", "full_rate")
 
 
-def worst_periods_by_area(fact: DataFrame, components: DataFrame, n: int = 10) -> DataFrame:
+def worst_periods_by_area(fact: DataFrame, stations: DataFrame, n: int = 10) -> DataFrame:
     """Per network, the n worst (area, day type, local hour) periods by unavailability.
 
-    Areas are the connected components of stations within 2 km; a period's
-    rates are fractions of all its snapshot rows.  Worst means the highest
+    ``stations`` names the area of each station (``area_id``); a period's rates
+    are fractions of all its snapshot rows.  Worst means the highest
     share of rows that are empty or full (1 - service level), ties by more
     rows, then area and hour.
     """
@@ -214,8 +219,7 @@ def worst_periods_by_area(fact: DataFrame, components: DataFrame, n: int = 10) -
     from pyspark.sql import Window
 
     day_type = F.when(F.col("iso_dow").isin(6, 7), "weekend").otherwise("weekday")
-    rows = (fact.join(components.select("network_id", "station_id",
-                                        F.col("component_id").alias("area_id")),
+    rows = (fact.join(stations.select("network_id", "station_id", "area_id"),
                       ["network_id", "station_id"])
             .withColumn("day_type", day_type))
     periods = (rows.groupBy("network_id", "area_id", "day_type", "hour_of_day")
@@ -230,3 +234,46 @@ def worst_periods_by_area(fact: DataFrame, components: DataFrame, n: int = 10) -
             .filter(F.col("rank") <= n)
             .select("network_id", "rank", "area_id", "day_type", "hour_of_day", "stations",
                     "snapshot_count", "empty_rate", "full_rate", "service_level"))
+
+
+
+def outage_alternatives(conformed: DataFrame, dim: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """How often a station's outage leaves no other station nearby to use, and how far the nearest is.
+
+    An outage is a poll at which a placed station has no bikes (``empty``) or no
+    free docks (``full``); an alternative is a neighbour that has some at that poll.
+    """
+    key = ["network_id", "station_id", "snapshot_ts", "kind"]
+
+    def polls(bikes: Column, docks: Column) -> DataFrame:
+        kinds = F.array_compact(F.array(F.when(bikes, "empty"), F.when(docks, "full")))
+        return conformed.select(*key[:3], F.explode(kinds).alias("kind"))
+
+    b, d = F.col("num_bikes_available"), F.col("num_docks_available")
+    placed = dim.filter("lat is not null and lon is not null").select("network_id", "station_id")
+    outages = polls(b == 0, d == 0).join(placed, ["network_id", "station_id"], "left_semi")
+    offers = polls(b > 0, d > 0).withColumnRenamed("station_id", "neighbour_id")
+    nearest = (outages.join(neighbours.select("network_id", "station_id", "neighbour_id", "distance_km"),
+                            ["network_id", "station_id"])
+               .join(offers, ["network_id", "neighbour_id", "snapshot_ts", "kind"])
+               .groupBy(*key).agg(F.min("distance_km").alias("_km")))
+    return (outages.join(nearest, key, "left").groupBy("network_id", "station_id", "kind")
+            .agg(F.count(F.lit(1)).alias("outage_polls"), F.count_if(F.col("_km").isNull()).alias("stranded_polls"),
+                 F.avg("_km").alias("mean_detour_km")))
+
+
+OUTAGE_ALTERNATIVES_SQL = _PLACED_SQL.rstrip() + ",\n" + CONFORMED_STATUS_CTE + """,
+outage as (
+  select network_id, station_id, snapshot_ts, 'empty' as kind from conformed_status where num_bikes_available = 0
+  union all
+  select network_id, station_id, snapshot_ts, 'full' from conformed_status where num_docks_available = 0),
+nearest as (
+  select o.network_id, o.station_id, o.kind, o.snapshot_ts,
+         (select min(p.distance_km) from pairs p join conformed_status s
+            on s.network_id = p.network_id and s.station_id = p.neighbour_id
+          where p.network_id = o.network_id and p.station_id = o.station_id and s.snapshot_ts = o.snapshot_ts
+            and case o.kind when 'empty' then s.num_bikes_available else s.num_docks_available end > 0) as km
+  from outage o join placed d on d.network_id = o.network_id and d.station_id = o.station_id)
+select network_id, station_id, kind, count(*) as outage_polls, count(*) - count(km) as stranded_polls,
+       avg(km) as mean_detour_km
+from nearest group by network_id, station_id, kind"""

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwise.functions.health import is_empty, is_full, rounded_ratio
+from dockwise.functions.health import (
+    health_rate_aggs,
+    is_empty,
+    is_full,
+    is_healthy,
+    rounded_ratio,
+)
 from dockwise.operators.fact import with_calendar
 
 STATION = ["network_id", "station_id"]
@@ -72,6 +78,23 @@ def holiday_profile(stock: DataFrame, holidays: DataFrame) -> DataFrame:
             .filter("holiday_days > 0"))
 
 
+def reliability_trends(stock: DataFrame) -> DataFrame:
+    """Rates of each station and local week, and how its service changed within a week.
+
+    The change compares only hours that the station also has 7 days earlier, so a
+    partly covered week is held against the same hours of the week before.
+    """
+    rows = stock.select(*STATION, HOUR, *COUNTS, is_healthy().alias("_now"))
+    week_ago = rows.select(*STATION, (F.col(HOUR) + F.expr("interval 7 days")).alias(HOUR),
+                           F.col("_now").alias("_then"))
+    paired = rows.join(week_ago, [*STATION, HOUR], "left")
+    gained = F.sum(F.when(F.col("_then").isNotNull(), F.col("_now") - F.col("_then")))
+    return (paired.groupBy(*STATION, F.date_trunc("week", HOUR).cast("date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("station_hours"), *health_rate_aggs(),
+                 F.count("_then").alias("compared_hours"),
+                 rounded_ratio(gained, F.count("_then"), 4).alias("service_change")))
+
+
 def outage_starts(changes: Column, capacity: Column) -> Column:
     """For each hour of a day, which starting stocks leave the station empty, and which full.
 
@@ -186,3 +209,18 @@ select network_id, station_id, cast(isodow(day_) as int) as iso_dow,
          / nullif(count(*) filter (where not holiday_), 0), 4) as decimal(10, 4)) as ordinary_full_rate
 from d group by network_id, station_id, isodow(day_)
 having count(*) filter (where holiday_) > 0"""
+
+
+RELIABILITY_TRENDS_SQL = STOCK_HISTORY_SQL[:STOCK_HISTORY_SQL.rindex("\nselect")] + """,
+w as (select *, case when num_bikes_available > 0 and num_docks_available > 0 then 1 else 0 end as ok_
+      from stock),
+c as (select w.*, b.ok_ as then_ from w left join w b on b.network_id = w.network_id
+       and b.station_id = w.station_id and b.snapshot_hour_local = w.snapshot_hour_local - interval 7 day)
+select network_id, station_id, cast(date_trunc('week', snapshot_hour_local) as date) as week_start,
+       count(*) as station_hours,
+       cast(round(count(*) filter (where num_bikes_available = 0) / count(*), 4) as decimal(10, 4)) as empty_rate,
+       cast(round(count(*) filter (where num_docks_available = 0) / count(*), 4) as decimal(10, 4)) as full_rate,
+       cast(round(sum(ok_) / count(*), 4) as decimal(10, 4)) as service_level,
+       count(then_) as compared_hours,
+       cast(round(sum(ok_ - then_) / nullif(count(then_), 0), 4) as decimal(10, 4)) as service_change
+from c group by network_id, station_id, date_trunc('week', snapshot_hour_local)"""

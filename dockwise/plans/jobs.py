@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise.operators import (
     areas,
     conform,
-    dimension,
     fact,
     history,
     marts,
@@ -30,26 +29,11 @@ from dockwise.session import cut_lineage
 from dockwise.sources import feeds
 
 
-def conform_status(spark: SparkSession, root: str) -> DataFrame:
-    """Raw status with NULL ids set aside and one row per station and poll (first write wins)."""
-    return Model(spark, root).conformed_status
-
-
-def conform_info(spark: SparkSession, root: str) -> DataFrame:
-    """Raw station information with NULL ids set aside and one row per station and poll."""
-    return Model(spark, root).conformed_info
-
-
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
     """Current station dimension: the newest information row of every station ever seen."""
     return Model(spark, root).dim
 
 
-def station_history_scd(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned station attributes: one row per unbroken run of identical values."""
-    return dimension.station_history_scd(Model(spark, root).conformed_info)
-
-
 def forecast_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current forecast per network and instant: the newest fetch, NULLs included."""
     return Model(spark, root).forecast_latest
@@ -99,21 +83,11 @@ def fact_station_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).fact
 
 
-def station_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Per station and local hour: rows, mean counts, rates and weather."""
-    return Model(spark, root).station_hourly
-
-
 def city_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per network and local hour: stations, rows, rates and weather (flagship query)."""
     return Model(spark, root).city_hourly
 
 
-def daily_volatility(spark: SparkSession, root: str) -> DataFrame:
-    """Per station and local date: state changes between consecutive rows."""
-    return Model(spark, root).daily_volatility
-
-
 def station_latest(spark: SparkSession, root: str) -> DataFrame:
     """Stations of each network's newest poll with state, weather and flags."""
     return Model(spark, root).station_latest
@@ -153,11 +127,6 @@ def worst_stations_by_rate(spark: SparkSession, root: str) -> DataFrame:
     return marts.worst_stations_by_rate(m.fact, m.dim)
 
 
-def quarantined_status(spark: SparkSession, root: str) -> DataFrame:
-    """Raw status rows set aside by conforming, with the reason."""
-    return conform.quarantine(Model(spark, root).status)
-
-
 # Reports over the newest poll and the marts.
 
 def network_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +374,11 @@ def holiday_profile(spark: SparkSession, root: str) -> DataFrame:
     return history.holiday_profile(m.stock, m.tables.holidays)
 
 
+def reliability_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, whether each station is becoming more or less reliable."""
+    return history.reliability_trends(cut_lineage(Model(spark, root).stock))
+
+
 def long_term_fixes(spark: SparkSession, root: str) -> DataFrame:
     """Stations by outage hours, with the starting stock or capacity change that would help."""
     m = Model(spark, root)
@@ -441,11 +415,6 @@ def parse_forecast(spark: SparkSession, root: str) -> DataFrame:
     return feeds.parse_forecast(Model(spark, root).docs).drop("landed_at")
 
 
-def feed_discovery(spark: SparkSession, root: str) -> DataFrame:
-    """Feed URLs each network publishes in the chosen language."""
-    return feeds.feed_discovery(Model(spark, root).docs)
-
-
 # Next-hour models.
 
 def risk_label_next_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -482,5 +451,11 @@ def station_area_clusters(spark: SparkSession, root: str) -> DataFrame:
 def worst_periods_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Per network, the ten worst (area, day type, hour) periods."""
     m = Model(spark, root)
-    components = areas.station_components(m.dim, areas.station_neighbours(m.dim))
-    return areas.worst_periods_by_area(m.fact, components)
+    return areas.worst_periods_by_area(m.fact, areas.station_area_clusters(m.dim, m.fact, m.networks))
+
+
+def outage_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, outages without a usable station nearby and the distance to the nearest one."""
+    m = Model(spark, root)
+    dim = cut_lineage(m.dim)
+    return areas.outage_alternatives(conform.conform_status_light(m.status), dim, areas.station_neighbours(dim))

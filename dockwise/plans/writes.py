@@ -15,10 +15,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import conform, marts, quality, rebalance
+from dockwise.operators import conform, dimension, marts, quality, rebalance
 from dockwise.plans.model import Model
 from dockwise.session import new_run_dir
-from dockwise.sources import loads
+from dockwise.sources import feeds, loads
 from dockwise.sources.exports import export_top_moves
 from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import (
@@ -34,6 +34,56 @@ from dockwise.sources.tables import (
 log = logging.getLogger(__name__)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Write a table to a new folder and read it back."""
+    path = f"{new_run_dir(spark, job)}/{job}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def conform_status(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed status; rows without a station id are written to quarantine with the reason."""
+    m = Model(spark, root)
+    _stored(spark, conform.quarantine(m.status), "quarantined_status")
+    return m.conformed_status
+
+
+def conform_info(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed station information; rows without a station id are written to quarantine."""
+    m = Model(spark, root)
+    _stored(spark, conform.quarantine(m.info), "quarantined_info")
+    return m.conformed_info
+
+
+def feed_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Feed URLs of each network; unusable discovery documents are written down and logged."""
+    docs = Model(spark, root).docs
+    for r in _stored(spark, feeds.discovery_errors(docs), "discovery_errors").toLocalIterator():
+        log.warning("network %s: unusable discovery document %d: %s", r.network_id, r.doc_id, r.reason)
+    return feeds.feed_discovery(docs)
+
+
+def station_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Write the station-hour mart; what was written."""
+    return _stored(spark, Model(spark, root).station_hourly, "station_hourly")
+
+
+def city_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Write the network-hour mart; what was written."""
+    return _stored(spark, Model(spark, root).city_hourly, "city_hourly")
+
+
+def daily_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Write the station-day mart of state changes; what was written."""
+    return _stored(spark, Model(spark, root).daily_volatility, "daily_volatility")
+
+
+def station_history_scd(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of station attributes; what was written."""
+    rows = dimension.station_history_scd(Model(spark, root).conformed_info)
+    return _stored(spark, rows, "station_history")
+
+
 def ingest_station_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Load landed station documents over the stored snapshot tables; rows added to status."""
     m = Model(spark, root)

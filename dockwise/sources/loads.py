@@ -50,6 +50,7 @@ FORECAST_LOG_SCHEMA = T.StructType(
     + [T.StructField("landed_at", T.TimestampType()), T.StructField("doc_id", T.LongType()),
        T.StructField("entry_pos", T.IntegerType())])
 FORECAST_LOG_COLUMNS = [f.name for f in FORECAST_LOG_SCHEMA.fields]
+FETCH_DATE = "fetch_date"
 
 
 def first_landed(entries: DataFrame, key: list[str]) -> DataFrame:
@@ -133,7 +134,11 @@ def append_snapshots(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class ForecastLog:
-    """The forecast version log: stored history plus appended landed versions."""
+    """The forecast version log: stored history plus appended landed versions.
+
+    Versions lie in one partition a fetch date, so a batch is compared with the
+    versions fetched on its own dates only, however long the log is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
         self.spark = spark
@@ -151,7 +156,7 @@ class ForecastLog:
                 F.lit(None).cast("long").alias("doc_id"),
                 F.lit(None).cast("int").alias("entry_pos")))
         if path_exists(self.spark, self.path):
-            parts.append(self.spark.read.schema(FORECAST_LOG_SCHEMA).parquet(self.path))
+            parts.append(self.logged().select(*FORECAST_LOG_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], FORECAST_LOG_SCHEMA)
         out = parts[0]
@@ -159,19 +164,29 @@ class ForecastLog:
             out = out.unionByName(p)
         return out.select(*FORECAST_LOG_COLUMNS)
 
+    def logged(self, first=None, last=None) -> DataFrame:
+        """Appended versions, optionally of a range of fetch dates."""
+        schema = T.StructType([*FORECAST_LOG_SCHEMA.fields, T.StructField(FETCH_DATE, T.DateType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if first is None else rows.filter(F.col(FETCH_DATE).between(F.lit(first), F.lit(last)))
+
     def append_versions(self, docs: DataFrame, batch_id: int | str | None = None) -> DataFrame:
         """Append parsed versions of documents not already logged; quarantine bad docs.
 
         Returns the versions appended.
         """
         quarantine(feeds.rejected_forecast_docs(docs), self.quarantine, batch_id)
-        parsed = feeds.parse_forecast(docs).select(*FORECAST_LOG_COLUMNS)
-        same = ["doc_id", "entry_pos"]
-        logged = self.read().select(*same)
-        cond = [parsed[c].eqNullSafe(logged[c]) for c in same]
-        fresh = parsed.join(logged, cond, "left_anti")
-        fresh = cut_lineage(fresh)
-        fresh.write.mode("append").parquet(self.path)
+        parsed = cut_lineage(feeds.parse_forecast(docs).select(*FORECAST_LOG_COLUMNS))
+        day = F.to_date("fetched_at")
+        first, last = parsed.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return parsed
+        known = self.logged(first, last).select("doc_id", "entry_pos")
+        fresh = cut_lineage(parsed.join(known, ["doc_id", "entry_pos"], "left_anti"))
+        (fresh.withColumn(FETCH_DATE, day).write.mode("append").partitionBy(FETCH_DATE)
+         .parquet(self.path))
         return fresh
 
 

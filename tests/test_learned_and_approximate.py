@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from dockwise.plans import jobs
+from dockwise.plans.model import Model
 from tests.compare import data_dir
 
 
@@ -28,7 +29,7 @@ def test_risk_label_quality_and_rules(spark):
 def test_bikes_forecast_beats_no_change(spark):
     root = data_dir("sf0.001")
     out = jobs.bikes_forecast_next_hour(spark, root)
-    now = jobs.conform_status(spark, root).select("network_id", "station_id", "snapshot_ts",
+    now = Model(spark, root).conformed_status.select("network_id", "station_id", "snapshot_ts",
                                                   "num_bikes_available")
     j = out.join(now, ["network_id", "station_id", "snapshot_ts"]).cache()
     assert j.count() == out.count() > 0
@@ -43,7 +44,7 @@ def test_approx_quantiles_within_rank_bound(spark):
     root = data_dir("sf0.001")
     got = jobs.approx_bikes_quantiles(spark, root)
     values = (jobs.calendar_features(spark, root)
-              .join(jobs.conform_status(spark, root), ["network_id", "station_id", "snapshot_ts"])
+              .join(Model(spark, root).conformed_status, ["network_id", "station_id", "snapshot_ts"])
               .filter(F.col("num_bikes_available").isNotNull())
               .groupBy("network_id", "station_id", "snapshot_local_date")
               .agg(F.sort_array(F.collect_list("num_bikes_available")).alias("v")))
@@ -72,12 +73,28 @@ def test_approx_station_count_bounds(spark):
             assert abs(r.approx_station_count - r.exact) <= 0.05 * r.exact
 
 
-def test_open_queries_run(spark):
+def test_worst_periods_come_from_the_rows_of_their_area(spark):
     root = data_dir("sf0.001")
-    clusters = jobs.station_area_clusters(spark, root)
-    dims = jobs.dim_station(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    assert clusters.count() == dims.count()
-    worst = jobs.worst_periods_by_area(spark, root)
-    assert worst.filter(F.col("rank") > 10).count() == 0
-    anomalies = jobs.demand_anomalies(spark, root)
-    assert anomalies.filter(F.abs("score") < 3.5).count() == 0
+    m = Model(spark, root)
+    clusters = jobs.station_area_clusters(spark, root).cache()
+    assert clusters.count() == m.dim.filter("lat is not null and lon is not null").count()
+    good = F.when((F.col("num_bikes_available") > 0) & (F.col("num_docks_available") > 0), 1.0).otherwise(0.0)
+    kind = F.when(F.col("iso_dow") > 5, "weekend").otherwise("weekday").alias("day_type")
+    key = ["network_id", "area_id", "day_type", "hour_of_day"]
+    plain = {tuple(r[k] for k in key): (r.n, r.bad) for r in m.fact.join(clusters, ["network_id", "station_id"]).withColumn("day_type", kind)
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("n"), (1 - F.avg(good)).alias("bad")).collect()}
+    worst = jobs.worst_periods_by_area(spark, root).orderBy("network_id", "rank").collect()
+    for net in {k[0] for k in plain}:
+        listed = [tuple(r[k] for k in key) for r in worst if r.network_id == net]
+        all_bad = sorted((bad for k, (_, bad) in plain.items() if k[0] == net), reverse=True)
+        assert [round(plain[k][1], 9) for k in listed] == [round(b, 9) for b in all_bad[:10]]
+    assert all(r.snapshot_count == plain[tuple(r[k] for k in key)][0] for r in worst)
+
+
+def test_anomalies_are_rare_and_known_station_hours(spark):
+    root = data_dir("sf0.001")
+    flows = jobs.station_net_flow_hourly(spark, root)
+    key = ["network_id", "station_id", "snapshot_hour_local"]
+    found = jobs.demand_anomalies(spark, root).select(*key)
+    assert found.exceptAll(flows.select(*key)).count() == 0
+    assert found.count() < 0.1 * flows.count()
