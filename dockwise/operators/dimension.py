@@ -10,6 +10,7 @@ from dockwise.operators.sqlparts import (
     DIM_STATION_CTE,
     with_ctes,
 )
+from dockwise.operators.timeline import with_previous, with_run_ids
 
 DIM_COLUMNS = ["network_id", "station_id", "effective_ts", "name", "lat", "lon", "capacity"]
 
@@ -34,25 +35,19 @@ def dim_station(conformed_info: DataFrame) -> DataFrame:
 def station_history_scd(conformed_info: DataFrame) -> DataFrame:
     """One row per unbroken run of identical (name, lat, lon, capacity) per station.
 
-    Runs are cut with ``lag`` and a null-safe comparison, numbered with a
-    running sum, and collapsed with one aggregate.  ``valid_to`` is the
-    start of the next run.
+    Runs are cut and numbered on day-split timelines, so no task holds a
+    station's whole history, and collapsed with one aggregate.  ``valid_to`` is
+    the start of the next run; that window holds one row for each run.
     """
-    w = Window.partitionBy("network_id", "station_id").orderBy("snapshot_ts")
     attrs = ["name", "lat", "lon", "capacity"]
-    same = None
+    stepped = with_previous(conformed_info.select("network_id", "station_id", "snapshot_ts", *attrs), attrs)
+    same = F.lit(True)
     for c in attrs:
-        cond = F.lag(c).over(w).eqNullSafe(F.col(c))
-        same = cond if same is None else (same & cond)
-    first = F.row_number().over(w) == 1
-    runs = (conformed_info
-            .withColumn("_new", F.when(first | ~same, 1).otherwise(0))
-            .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    grouped = (runs.groupBy("network_id", "station_id", "_run")
+        same = same & F.col(f"prev_{c}").eqNullSafe(F.col(c))
+    starts = stepped.withColumn("_new", F.col("prev_snapshot_ts").isNull() | ~same)
+    grouped = (with_run_ids(starts, {"_new": "_run"}).groupBy("network_id", "station_id", "_run")
                .agg(F.min("snapshot_ts").alias("valid_from"),
-                    F.max("snapshot_ts").alias("last_seen"),
-                    F.first("name").alias("name"), F.first("lat").alias("lat"),
-                    F.first("lon").alias("lon"), F.first("capacity").alias("capacity")))
+                    F.max("snapshot_ts").alias("last_seen"), *[F.first(c).alias(c) for c in attrs]))
     w2 = Window.partitionBy("network_id", "station_id").orderBy("valid_from")
     nxt = F.lead("valid_from").over(w2)
     return (grouped.withColumn("valid_to", nxt)
