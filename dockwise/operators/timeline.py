@@ -369,9 +369,10 @@ def demand_anomalies(flows: DataFrame, threshold: float = 3.5, accuracy: int = 1
 
     Movement is bikes in plus bikes out in a local hour
     (``station_net_flow_hourly``).  The usual movement of a station in an
-    hour of day is its own mean level times the network's shape for that
-    hour (the network's mean movement at that hour over its overall mean),
-    so a pattern is available even from short histories.  A station-hour is
+    hour of day is its median at that hour over all days, which a single odd
+    day does not move.  With fewer than three days it is the station's mean
+    level times the network's shape for that hour (the
+    network's mean movement at that hour over its overall mean).  A station-hour is
     flagged when the robust z-score of its residual,
     ``residual / (1.4826 * MAD + 1)`` with the station's median absolute
     residual, reaches ``threshold`` either way; the ``+ 1`` keeps quiet
@@ -386,9 +387,13 @@ def demand_anomalies(flows: DataFrame, threshold: float = 3.5, accuracy: int = 1
              .select("network_id", "hour_of_day",
                      F.when(F.col("_all") > 0, F.col("_h") / F.col("_all")).otherwise(1.0)
                      .alias("shape")))
+    own = (moves.groupBy("network_id", "station_id", "hour_of_day")
+           .agg(F.percentile_approx("movement", 0.5, accuracy).alias("_median"), F.count("movement").alias("_days")))
     scored = (moves.join(level, ["network_id", "station_id"])
               .join(shape, ["network_id", "hour_of_day"])
-              .withColumn("usual_movement", F.col("level") * F.col("shape"))
+              .join(own, ["network_id", "station_id", "hour_of_day"])
+              .withColumn("usual_movement", F.when(F.col("_days") >= 3, F.col("_median"))
+                          .otherwise(F.col("level") * F.col("shape")))
               .withColumn("residual", F.col("movement") - F.col("usual_movement")))
     mad = scored.groupBy("network_id", "station_id").agg(
         F.percentile_approx(F.abs(F.col("residual")), 0.5, accuracy).alias("mad"))

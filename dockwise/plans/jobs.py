@@ -14,8 +14,10 @@ from dockwise.operators import (
     conform,
     fact,
     history,
+    impact,
     marts,
     models,
+    overnight,
     quality,
     rebalance,
     reports,
@@ -25,7 +27,7 @@ from dockwise.operators import (
     weather,
 )
 from dockwise.plans.model import Model
-from dockwise.session import cut_lineage
+from dockwise.session import cut_lineage, new_run_dir
 from dockwise.sources import feeds
 
 
@@ -385,6 +387,19 @@ def long_term_fixes(spark: SparkSession, root: str) -> DataFrame:
     return history.long_term_fixes(cut_lineage(m.stock), m.dim)
 
 
+def overnight_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Overnight moves that bring stations to their best starting stock over the shortest ways."""
+    m = Model(spark, root)
+    newest = conform.conform_status(marts.only_latest_polls(m.status))
+    return overnight.overnight_plan(history.long_term_fixes(cut_lineage(m.stock), m.dim), m.dim, newest)
+
+
+def rebalance_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Outage hours of every past day, replayed with and without the suggested moves."""
+    m = Model(spark, root)
+    return impact.rebalance_impact(m.stock, m.dim, new_run_dir(spark, "impact"))
+
+
 # Station graph.
 
 def station_neighbours(spark: SparkSession, root: str) -> DataFrame:
