@@ -52,6 +52,10 @@ def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return BYTE_VALUES[data], offsets
 
 
+def read_plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return data, offsets
+
+
 def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(data, offsets)
 
@@ -130,7 +134,7 @@ def batch_of(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
 
 
 class SuffixLevels:
-    """Sorted arrays of distinct suffix fingerprints whose sizes double from level to level.
+    """Sorted arrays of distinct suffixes, or their fingerprints, whose sizes double from level to level.
 
     A new batch becomes a level of its own; levels of like size are merged, so
     each entry is copied a logarithmic number of times and a search visits a
@@ -222,11 +226,37 @@ def open_anchors(found: DataFrame, length: int, within: bool) -> DataFrame:
     return found.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_open(length, within), OPEN)
 
 
-WINDOWS = "key long, id long, tag int, lo long, hi long, hashes binary"
+WINDOWS = "key long, id long, tag int, lo long, hi long, windows binary"
+
+
+def window_fingerprints(values: np.ndarray, length: int) -> tuple[bytes, int, int]:
+    """Windows as 64-bit hashes: what to store, bytes a window start, bytes after the last start."""
+    return window_hashes(values, length).tobytes(), 8, 0
+
+
+def window_text(values: np.ndarray, length: int) -> tuple[bytes, int, int]:
+    """Windows as the text under them, see ``window_fingerprints``."""
+    return values.tobytes(), 1, length - 1
 
 
-def _windows(read: Reader, length: int):
-    """Task: window hashes of each open anchor; covered ranges of a document are merged and have none."""
+def read_fingerprints(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all windows in a stored column, and the number of windows a row."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64), np.diff(_binary_offsets(column)) // 8
+
+
+def read_suffixes(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``length`` bytes of each suffix, which sort alphabetically, and their number a row."""
+    sizes = np.diff(_binary_offsets(column))
+    count = np.maximum(sizes - length + 1, 0)
+    if not count.any():
+        return np.zeros(0, f"S{length}"), count
+    text = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+    at = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.lib.stride_tricks.sliding_window_view(text, length)[at].view(f"S{length}").ravel(), count
+
+
+def _windows(read: Reader, length: int, store: Callable[[np.ndarray, int], tuple[bytes, int, int]]):
+    """Task: the windows of each open anchor; covered ranges of a document are merged and have none."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
@@ -245,9 +275,9 @@ def _windows(read: Reader, length: int):
                 over = np.searchsorted(rows + np.arange(len(rows)), over_lo, "right") - 1
                 shift = rows[over] + over
                 key, lo, hi, row = (c[key != 0] for c in (key, lo, hi, row))
-                hashes = window_hashes(values, length).tobytes()
+                stored, width, tail = store(values, length)
                 at = rows[row]
-                texts = [hashes[8 * x:8 * y] for x, y in zip((at + lo).tolist(), (at + hi).tolist())]
+                texts = [stored[width * x:width * y + tail] for x, y in zip((at + lo).tolist(), (at + hi).tolist())]
                 yield pa.record_batch([
                     *(pa.array(np.concatenate(c)) for c in (
                         (key, over_lo), (ids[a:b][row], ids[a:b][over]), (tags[a:b][row], tags[a:b][over]), (lo, over_lo - shift), (hi, over_hi - shift))),
@@ -255,17 +285,18 @@ def _windows(read: Reader, length: int):
     return task
 
 
-def _ranges(length: int, within: bool):
+def _ranges(length: int, within: bool, load: Callable[[pa.Array, int], tuple[np.ndarray, np.ndarray]]):
     """Task: the stream of window rows, earliest first, against all windows seen so far."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = SuffixLevels()
         for batch in batches:
             ids, tags, los, his = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag", "lo", "hi"))
-            hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
-            count = np.diff(_binary_offsets(batch.column("hashes"))) // 8 if len(ids) else np.zeros(0, np.int64)
+            if not len(ids):
+                continue
+            keys, count = load(batch.column("windows"), length)
             row = np.repeat(np.arange(len(ids)), count)
             start = los[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
-            earlier, _ = compare(index, hashes, ids[row], tags[row], start, within)
+            earlier, _ = compare(index, keys, ids[row], tags[row], start, within)
             edge = np.ones(len(row), bool)
             edge[1:] = (earlier[1:] != earlier[:-1]) | (row[1:] != row[:-1])
             lo = np.flatnonzero(edge)
@@ -285,17 +316,20 @@ def _binary_offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def with_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int, within: bool, *carry: str) -> DataFrame:
+def with_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int, within: bool, *carry: str,
+                bytewise: bool = False) -> DataFrame:
     """Each document with the ranges [lo, hi) of symbols under windows that start earlier; null where there are none.
 
-    ``within``: an earlier start in the same document counts as well.  Both
+    ``within``: an earlier start in the same document counts as well.
+    ``bytewise``: compare the text of windows, not hashes; ``read`` gives bytes.  Both
     joins read the same columns of ``docs``, so Spark shuffles the texts once.
     """
     texts = keyed(docs, *carry)
     hits = (open_anchors(found, length, within).groupBy("id", "tag")
             .agg(F.collect_list(F.struct("key", "lo", "hi")).alias("hits")))
-    windows = texts.join(hits, ["id", "tag"]).mapInArrow(_windows(read, length), WINDOWS)
-    ranges = windows.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_ranges(length, within), RANGES)
+    store, load = (window_text, read_suffixes) if bytewise else (window_fingerprints, read_fingerprints)
+    windows = texts.join(hits, ["id", "tag"]).mapInArrow(_windows(read, length, store), WINDOWS)
+    ranges = windows.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_ranges(length, within, load), RANGES)
     ranges = ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
     return keyed(docs, *carry).join(ranges, ["id", "tag"], "left").select("doc_id", "text", "ranges", *carry)
 

@@ -1,8 +1,8 @@
 """Removal of long byte passages that already occur earlier in the corpus.
 
-Sampled suffixes go through a logarithmic family of suffix arrays (see
-``repeats``).  Suffixes are ordered by a fingerprint of their first ``length``
-bytes, which finds the same long matches as their alphabetical order.
+Suffixes that may repeat go through a logarithmic family of suffix arrays (see
+``repeats``): each batch is sorted alphabetically, scanned against the arrays so
+far for matches of ``length`` bytes, and merged with arrays of like size.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: tuple[st
     ``carry`` names columns of ``docs`` to return as they are.
     """
     found = repeats.anchors(docs, repeats.read_bytes, length, GRAM, within=True)
-    return repeats.with_ranges(docs, found, repeats.read_bytes, length, True, *carry).mapInArrow(_cut, ", ".join([
+    return repeats.with_ranges(docs, found, repeats.read_plain, length, True, *carry, bytewise=True).mapInArrow(_cut, ", ".join([
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
         *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))
 

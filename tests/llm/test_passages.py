@@ -11,7 +11,8 @@ def made_up_rows():
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(300)]
     shared = [" ".join(rng.choices(words, k=90)) for _ in range(4)]
-    rows = [(None, shared[0]), (900, None), (901, ""), (902, " \n "), (903, "x" * 350), (904, "short")]
+    rows = [(None, shared[0]), (900, None), (901, ""), (902, " \n "), (903, "x" * 350), (904, "short"),
+            (905, "\0" * 130 + "end"), (906, "y" + "\0" * 105), (907, "y" + "\0" * 98 + "z")]
     for i in range(60):
         parts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(3)]
         parts.insert(rng.randint(0, 2), rng.choice(shared)[rng.randint(0, 60):])
