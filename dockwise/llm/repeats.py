@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from dockwise.llm.hashing import (
     BYTE_VALUES,
+    CHUNK,
     chunks,
     run_hashes,
     text_bytes,
@@ -92,11 +93,25 @@ def anchor_columns(batch: pa.RecordBatch, read: Reader, length: int, gram: int)
     data, offsets = text_bytes(batch.column("text"))
     ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
     for lo, hi in chunks(offsets):
-        values, rows = read(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-        key, row, start, count = find_anchors(values, rows, length, gram)
-        at = rows[row] + start
-        whole = run_hashes(values, at, at + count + length - 1) | np.uint64(1)
-        yield [key.view(np.int64), whole.view(np.int64), ids[lo:hi][row], tags[lo:hi][row], start, start + count]
+        for first, values, rows in parts(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], read, length):
+            key, row, start, count = find_anchors(values, rows, length, gram)
+            at = rows[row] + start
+            whole = run_hashes(values, at, at + count + length - 1) | np.uint64(1)
+            start += first
+            yield [key.view(np.int64), whole.view(np.int64), ids[lo:hi][row], tags[lo:hi][row], start, start + count]
+
+
+def parts(data: np.ndarray, offsets: np.ndarray, read: Reader, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Symbols and row offsets of some texts; a single long text comes in parts that share no window.
+
+    Each part starts with the place of its first symbol in the text.
+    """
+    if read is read_bytes and len(offsets) == 2 and len(data) > CHUNK:
+        for first in range(0, len(data) - length + 1, CHUNK):
+            part = data[first:first + CHUNK + length - 1]
+            yield first, *read(part, np.array([0, len(part)]))
+    else:
+        yield 0, *read(data, offsets)
 
 
 def anchors(docs: DataFrame, read: Reader, length: int, gram: int, within: bool,

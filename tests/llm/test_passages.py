@@ -3,6 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from dockwise.llm import repeats
 from dockwise.llm.sketch_dedup import remove_shared_windows
 from dockwise.llm.suffix_dedup import remove_repeated_passages
 
@@ -51,3 +55,19 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0
     assert remove_shared_windows(docs, bits=12).count() == 0
+
+
+def test_a_long_text_is_searched_in_parts():
+    text = np.random.default_rng(1).integers(97, 123, 3 * repeats.CHUNK + 40, np.uint8).tobytes().decode()
+    batch = pa.record_batch([pa.array([7]), pa.array([1]), pa.array([text])], ["id", "tag", "text"])
+    found = [np.concatenate(c) for c in zip(*repeats.anchor_columns(batch, repeats.read_bytes, 100, 32))]
+    lo, hi = found[4], found[5]
+    assert lo[0] == 0 and hi[-1] == len(text) - 99 and (lo[1:] == hi[:-1]).all()
+
+
+def test_repeats_inside_a_long_text(spark):
+    rng = random.Random(2)
+    passage = "".join(rng.choices("abcdefgh", k=5000))
+    text = "".join(rng.choices("ijklmnop", k=repeats.CHUNK - 2000)) + passage + "".join(rng.choices("qrstuvwx", k=90000)) + passage
+    row = remove_repeated_passages(spark.createDataFrame([(1, text), (2, "y" + passage[:300])], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans) for r in row] == [(5000, 1), (300, 1)]
