@@ -371,9 +371,8 @@ def demand_anomalies(flows: DataFrame, threshold: float = 3.5, accuracy: int = 1
     (``station_net_flow_hourly``).  The usual movement of a station in an
     hour of day is its median at that hour over all days, which a single odd
     day does not move.  With fewer than three days it is the station's mean
-    level times the network's shape for that hour (the
-    network's mean movement at that hour over its overall mean).  A station-hour is
-    flagged when the robust z-score of its residual,
+    level times the network's shape for that hour (the network's mean movement
+    at that hour over its overall mean).  A station-hour is flagged when the robust z-score of its residual,
     ``residual / (1.4826 * MAD + 1)`` with the station's median absolute
     residual, reaches ``threshold`` either way; the ``+ 1`` keeps quiet
     stations from flagging single moves.
