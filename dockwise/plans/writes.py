@@ -3,8 +3,7 @@
 Each job writes under a fresh run folder in the session's shared working
 folder (``dockwise.session.new_run_dir``) and returns what it wrote, read
 back.  The raw tables under ``root`` are only read: loads layer new rows
-over them, and purges first copy the table into a date-partitioned store
-they own.
+over them, and purges write only what is left of the dates they touch.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockwise.operators import conform, dimension, marts, quality, rebalance
 from dockwise.plans.model import Model
-from dockwise.session import new_run_dir
+from dockwise.session import new_run_dir, prepare_session
 from dockwise.sources import feeds, loads
 from dockwise.sources.exports import export_top_moves
 from dockwise.sources.store import SnapshotTable
@@ -110,16 +109,16 @@ def ingest_forecast(spark: SparkSession, root: str) -> DataFrame:
     return loads.current_forecast(log_.read())
 
 
-def _owned_status_store(spark: SparkSession, root: str, job: str) -> SnapshotTable:
-    """A date-partitioned copy of the status table that this run owns and may rewrite."""
-    store = SnapshotTable(spark, f"{new_run_dir(spark, job)}/status_snapshots", STATUS_SCHEMA)
-    store.append(Model(spark, root).status)
-    return store
+def _status_store(spark: SparkSession, root: str, job: str) -> SnapshotTable:
+    """The status table as this run may change it: deletes lie beside the given rows."""
+    prepare_session(spark)
+    return SnapshotTable(spark, f"{new_run_dir(spark, job)}/{STATUS}", STATUS_SCHEMA,
+                         table_path(root, STATUS))
 
 
 def purge_negative_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delete stored status rows with a negative count; the table after the delete."""
-    store = _owned_status_store(spark, root, "purge_negative_rows")
+    store = _status_store(spark, root, "purge_negative_rows")
     store.rewrite(~((F.col("num_bikes_available") < 0) | (F.col("num_docks_available") < 0)))
     return store.read().select(*STATUS_COLUMNS)
 
@@ -127,7 +126,7 @@ def purge_negative_rows(spark: SparkSession, root: str) -> DataFrame:
 def purge_station(spark: SparkSession, root: str, station_id: str = "qa-drill",
                   network_id: str | None = None) -> DataFrame:
     """Delete one station's history (in one network, or in every network when none is given)."""
-    store = _owned_status_store(spark, root, "purge_station")
+    store = _status_store(spark, root, "purge_station")
     match = F.col("station_id") == F.lit(station_id)
     if network_id is not None:
         match = match & (F.col("network_id") == F.lit(network_id))
@@ -138,17 +137,15 @@ def purge_station(spark: SparkSession, root: str, station_id: str = "qa-drill",
 def purge_expired_snapshots(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                             retention_days: int = 30) -> DataFrame:
     """Remove snapshots older than the retention period from both snapshot tables."""
+    prepare_session(spark)
     run = new_run_dir(spark, "purge_expired_snapshots")
-    m = Model(spark, root)
     cutoff = (F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp())
     cutoff = cutoff - F.make_dt_interval(F.lit(retention_days))
-    for name, schema, rows in ((STATUS, STATUS_SCHEMA, m.status), (INFO, INFO_SCHEMA, m.info)):
-        store = SnapshotTable(spark, f"{run}/{name}", schema)
-        store.append(rows)
+    status = SnapshotTable(spark, f"{run}/{STATUS}", STATUS_SCHEMA, table_path(root, STATUS))
+    info = SnapshotTable(spark, f"{run}/{INFO}", INFO_SCHEMA, table_path(root, INFO))
+    for store in (info, status):
         store.rewrite(F.col("snapshot_ts") >= cutoff)
-        if name == STATUS:
-            status_store = store
-    return status_store.read().select(*STATUS_COLUMNS)
+    return status.read().select(*STATUS_COLUMNS)
 
 
 def export_moves(spark: SparkSession, root: str) -> DataFrame:

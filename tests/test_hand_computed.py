@@ -5,6 +5,7 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockwise.operators import fact, marts, reports
@@ -64,6 +65,42 @@ def test_purge_drops_partitions_left_empty(spark, tmp_path):
     assert table.read().count() == 1
 
 
+def test_deletes_copy_only_their_dates_and_leave_the_base_alone(spark, tmp_path, monkeypatch):
+    days = [ts(f"2024-10-0{d} 10:00") for d in (1, 2, 3)]
+    rows = [("n1", s, t, b, 5) for t in days for s, b in (("a", 1), ("b", 2))]
+    rows += [("n1", "c", days[0], -1, 5), ("n1", "d", days[0], None, 5), ("n1", "a", None, 4, 5), ("n1", "c", None, -1, 5)]
+    base = str(tmp_path / "base")
+    status_rows(spark, rows).write.parquet(base)
+    table = SnapshotTable(spark, str(tmp_path / "status"), STATUS_SCHEMA, base)
+    left = lambda: sorted(((r.station_id, r.snapshot_ts and r.snapshot_ts.day) for r in table.read().collect()), key=str)
+    copied = lambda: sorted(d.name for d in (tmp_path / "status.left").glob("*/*") if "=" in d.name)
+    kept = [(s, d) for d in (1, 2, 3) for s in "ab"] + [("d", 1), ("a", None)]
+
+    def lost(*_):
+        raise OSError("executors are gone")
+
+    # A delete that breaks off before its dates are listed changes nothing.
+    with monkeypatch.context() as m:
+        m.setattr(type(table.read()), "coalesce", lost)
+        with pytest.raises(OSError):
+            table.rewrite(F.col("station_id") != "a")
+    assert len(left()) == len(rows)
+    early = copied()
+    table.rewrite(F.col("num_bikes_available") >= 0)
+    assert left() == sorted(kept, key=str)
+    assert copied() == sorted([*early, "snapshot_date=2024-10-01", "snapshot_date=__HIVE_DEFAULT_PARTITION__"])
+    table.rewrite(F.col("num_bikes_available") >= 0)
+    assert len(copied()) == len(early) + 2
+
+    # Rows appended later stay apart from the base; a second delete reaches both.
+    table.append(status_rows(spark, [("n1", "e", days[0], 9, 5), ("n1", "b", days[1], 9, 5)]))
+    table.rewrite(F.col("station_id") != "b")
+    assert left() == sorted([k for k in kept if k[0] != "b"] + [("e", 1)], key=str)
+    table.rewrite(F.col("snapshot_ts") >= F.lit(days[1]))
+    assert left() == [("a", 2), ("a", 3), ("a", None)]
+    assert spark.read.parquet(base).count() == len(rows)
+
+
 def test_export_names_its_files(spark, tmp_path):
     rows = [(n, ts("2024-10-01 10:00"), r, f"R{r}", "d", "Døck, 1", 0.5, b) for n in ("n1", "n2") for r, b in (("x", 3), ("y", 9))]
     moves = spark.createDataFrame(rows, "network_id string, snapshot_ts timestamp, receiver_station_id string, receiver_station string, "
