@@ -14,8 +14,9 @@ mostly share theirs, which leaves a few anchors per hundred symbols.
 3. ``with_ranges``: compares the windows of what is left.
 
 All steps look up their stream in a logarithmic family of sorted suffix arrays
-(``SuffixLevels``): memory follows the distinct suffixes of a partition, never
-the size of a group of copies, and copies in one batch shrink before a shuffle.
+(``SuffixLevels``).  Partitions are sorted by gram and only the arrays of the
+current gram are kept: memory follows the distinct suffixes of one gram, never the
+size of a partition or of a group of copies.  Copies in one batch shrink before a shuffle.
 
 Rows are known by ``doc_id`` and a hash of their text, so a repeated row is the
 same document and gets the same result.  A null ``doc_id`` sorts last.
@@ -203,14 +204,34 @@ def compare(index: SuffixLevels, keys: np.ndarray, ids: np.ndarray, tags: np.nda
     return earlier, twin
 
 
+def key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Batches sorted by ``key``, cut before their last key, and whether the part starts a new key.
+
+    Only the last key can go on in the next batch, so a part that starts a new key
+    needs nothing of the parts before it.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if cut:
+            yield batch.slice(0, cut), False
+        yield batch.slice(cut), cut > 0 or key[-1] != last
+        last = key[-1]
+
+
 OPEN = "key long, id long, tag int, lo long, hi long"
 
 
 def _open(length: int, within: bool):
-    """Task: the stream of anchors, earliest first; covered ranges leave with key 0."""
+    """Task: the anchors of one gram after another, earliest first; covered ranges leave with key 0."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, grams = SuffixLevels(), SuffixLevels()
-        for batch in batches:
+        for batch, new_key in key_runs(batches):
+            if new_key:
+                classes, grams = SuffixLevels(), SuffixLevels()
             key, whole, ids, tags, lo, hi = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             done = whole == 0
             out = [[np.zeros(done.sum(), np.int64), ids[done], tags[done], lo[done], hi[done]]]
@@ -238,7 +259,7 @@ def _open(length: int, within: bool):
 
 def open_anchors(found: DataFrame, length: int, within: bool) -> DataFrame:
     """Anchors whose windows must be compared, and covered ranges under key 0."""
-    return found.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_open(length, within), OPEN)
+    return found.repartition("key").sortWithinPartitions("key", "id", "lo").mapInArrow(_open(length, within), OPEN)
 
 
 WINDOWS = "key long, id long, tag int, lo long, hi long, windows binary"
@@ -301,13 +322,13 @@ def _windows(read: Reader, length: int, store: Callable[[np.ndarray, int], tuple
 
 
 def _ranges(length: int, within: bool, load: Callable[[pa.Array, int], tuple[np.ndarray, np.ndarray]]):
-    """Task: the stream of window rows, earliest first, against all windows seen so far."""
+    """Task: the window rows of one gram after another, earliest first, against the gram's windows so far."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = SuffixLevels()
-        for batch in batches:
+        for batch, new_key in key_runs(batches):
+            if new_key:
+                index = SuffixLevels()
             ids, tags, los, his = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag", "lo", "hi"))
-            if not len(ids):
-                continue
             keys, count = load(batch.column("windows"), length)
             row = np.repeat(np.arange(len(ids)), count)
             start = los[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
@@ -344,7 +365,7 @@ def with_ranges(docs: DataFrame, found: DataFrame, read: Reader, length: int, wi
             .agg(F.collect_list(F.struct("key", "lo", "hi")).alias("hits")))
     store, load = (window_text, read_suffixes) if bytewise else (window_fingerprints, read_fingerprints)
     windows = texts.join(hits, ["id", "tag"]).mapInArrow(_windows(read, length, store), WINDOWS)
-    ranges = windows.repartition("key").sortWithinPartitions("id", "lo").mapInArrow(_ranges(length, within, load), RANGES)
+    ranges = windows.repartition("key").sortWithinPartitions("key", "id", "lo").mapInArrow(_ranges(length, within, load), RANGES)
     ranges = ranges.groupBy("id", "tag").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("ranges"))
     return keyed(docs, *carry).join(ranges, ["id", "tag"], "left").select("doc_id", "text", "ranges", *carry)
 

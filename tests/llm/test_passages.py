@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -71,3 +72,24 @@ def test_repeats_inside_a_long_text(spark):
     text = "".join(rng.choices("ijklmnop", k=repeats.CHUNK - 2000)) + passage + "".join(rng.choices("qrstuvwx", k=90000)) + passage
     row = remove_repeated_passages(spark.createDataFrame([(1, text), (2, "y" + passage[:300])], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.n_removed, r.n_spans) for r in row] == [(5000, 1), (300, 1)]
+
+
+def test_memory_follows_one_gram_not_the_partition():
+    rng = np.random.default_rng(3)
+    columns = [c.split()[0] for c in repeats.WINDOWS.split(", ")]
+
+    def batches(n):
+        for key in range(n):
+            texts = [rng.integers(97, 123, 168, np.uint8).tobytes() for _ in range(200)]
+            yield pa.record_batch([pa.array([key] * 200), pa.array(range(200)), pa.array([0] * 200, pa.int32()),
+                                   pa.array([0] * 200), pa.array([69] * 200), pa.array(texts, pa.binary())], columns)
+
+    def peak(n):
+        tracemalloc.start()
+        for _ in repeats._ranges(100, True, repeats.read_suffixes)(batches(n)):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(40) < 2 * peak(4)
