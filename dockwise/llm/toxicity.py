@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from dockwise.llm.hashing import chunks, mix, text_bytes, word_hashes
 
 
+#: Labelled texts to train on at most.
+SAMPLE = 6000
+
+
 def features(words: np.ndarray, bits: int) -> np.ndarray:
     """Distinct feature numbers of one text; 0 is the constant feature."""
     shift = np.uint64(64 - bits)
@@ -42,13 +46,28 @@ def fit(examples: list[tuple[np.ndarray, int]], bits: int, alpha: float = 0.5, b
     return weights(z, n)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 6000, bits: int = 20) -> DataFrame:
+def first_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows in the order of a hash of ``doc_id``."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents that training takes.
+
+    They are chosen by ``doc_id`` alone, so no text goes through a shuffle.
+    """
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    chosen = first_by_hash(docs.select("doc_id").join(labels, "doc_id"), sample).select("doc_id").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(labels.join(F.broadcast(chosen), "doc_id", "left_semi")), "doc_id")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE, bits: int = 20) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (score >= 0.3) of every text.
 
     ``labelled`` holds ``doc_id``, ``text`` and ``toxic``; rows without a label
     are skipped.  Null and empty texts get the score of the constant feature.
     """
-    rows = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = first_by_hash(labelled.where("toxic is not null"), sample)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,5 +97,5 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    scores = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = score_toxicity(docs, training_texts(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -1,7 +1,9 @@
 """Licence and toxicity scans on small made-up texts."""
 
+from pyspark.sql import functions as F
+
 from dockwise.llm.licenses import scan_licenses
-from dockwise.llm.toxicity import score_toxicity
+from dockwise.llm.toxicity import score_toxicity, training_texts
 
 
 def test_license_phrases_and_misspelt_notices(spark):
@@ -19,3 +21,11 @@ def test_toxic_words_are_learnt(spark):
     got = score_toxicity(data, data.where("doc_id < 300"))
     assert got.count() == 402
     assert {r.doc_id for r in got.where("doc_id between 300 and 399 and predicted = 1").collect()} == set(range(300, 400, 4))
+
+
+def test_training_texts_are_chosen_before_they_are_read(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None if i % 3 else 1) for i in range(100, 400)], "doc_id long, toxic int")
+    got = training_texts(docs, labels, 20)
+    wanted = docs.join(labels, "doc_id").where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20)
+    assert sorted(got.collect()) == sorted(wanted.collect()) and got.count() == 20
