@@ -147,23 +147,21 @@ def enforce(report_rows: list) -> None:
 def duplicate_key_audit(status: DataFrame, networks: DataFrame) -> DataFrame:
     """Per network: raw rows, NULL ids, distinct keys, exact repeats and conflicting keys.
 
-    Two aggregations: whole rows first (which also counts exact repeats),
-    then keys over the distinct rows.  Neither collects a group into memory.
+    Whole rows are counted first, then keys over the distinct rows, then networks.
+    Neither collects a group into memory.  A payload counts by its SHA-256, and one
+    shuffle by key serves both counts.
     """
-    cols = status.columns
-    whole = status.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_net_rows = whole.groupBy("network_id").agg(
-        F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
-        F.sum(F.when(F.col("station_id").isNull(), F.col("_copies")).otherwise(0))
-        .alias("null_id_rows"))
-    keys = (whole.filter(F.col("station_id").isNotNull())
-            .groupBy("network_id", "station_id", "snapshot_ts")
-            .agg(F.count(F.lit(1)).alias("_variants")))
-    per_net_keys = keys.groupBy("network_id").agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("_variants") >= 2).alias("conflicting_keys"))
-    out = (networks.select("network_id").join(per_net_rows, "network_id", "left")
-           .join(per_net_keys, "network_id", "left"))
+    key = ["network_id", "station_id", "snapshot_ts"]
+    rows = status.withColumn("payload", F.unhex(F.sha2("payload", 256))).repartition(*key)
+    keys = (rows.groupBy(*status.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants")))
+    named = F.col("station_id").isNotNull()
+    per_net = keys.groupBy("network_id").agg(
+        F.sum("_rows").alias("raw_rows"), F.sum("_variants").alias("_distinct_rows"),
+        F.sum(F.when(named, 0).otherwise(F.col("_rows"))).alias("null_id_rows"),
+        F.count_if(named).alias("distinct_keys"),
+        F.count_if(named & (F.col("_variants") >= 2)).alias("conflicting_keys"))
+    out = networks.select("network_id").join(per_net, "network_id", "left")
     z = F.lit(0)
     return out.select(
         "network_id",

@@ -280,6 +280,32 @@ def test_light_conform_equals_full_rule(spark):
     assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0
 
 
+def test_writes_that_differ_only_in_the_place_of_a_null_are_decided_by_payload(spark):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up payloads: their order is against the order of the counts.
+    rows = [("n", at, 1, 60, "s", bikes, docks, 1, 1, 1, 5, payload, at)
+            for bikes, docks, payload in ((3, None, "b"), (None, 3, "a"), (9, 9, "c"))]
+    status = spark.createDataFrame(rows, STATUS_SCHEMA)
+    assert [(r.num_bikes_available, r.num_docks_available) for r in conform.conform_status_light(status).collect()] == [(None, 3)]
+
+
+def test_layers_are_built_without_payload(spark):
+    from dockwise.plans.model import Model
+    from tests.compare import data_dir
+
+    assert "payload" not in Model(spark, data_dir("odd")).conformed_status.columns
+
+
+def test_key_audit_shuffles_each_row_once_and_no_payload(spark):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    row = ("n1", at, 1, 60, "s", 3, 4, 1, 1, 1, 5, "p", at)
+    rows = [row, row, (*row[:11], "q", at), (*row[:4], None, *row[5:]), (*row[:4], "t", *row[5:])]
+    audit = quality.duplicate_key_audit(spark.createDataFrame(rows, STATUS_SCHEMA), networks(spark))
+    assert [tuple(r)[1:] for r in audit.collect()] == [(5, 1, 2, 1, 1)]
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "sha2" in plan
+
+
 def test_unusable_discovery_is_reported(spark):
     good = json.dumps({"data": {"en": {"feeds": [
         {"name": "station_information", "url": "i"}, {"name": "station_status", "url": "s"}]}}})
