@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.operators.history import HOUR, STATION, holiday_dates
-from dockwise.session import cut_lineage
+from dockwise.session import written
 
 BIKES = "num_bikes_available"
 FEATURES = ["yesterday", "week_ago", "last_week", "alike", "was_alike", "day_off"]
@@ -65,8 +65,8 @@ def stock_forecast_tomorrow(stock: DataFrame, holidays: DataFrame,
     the held-out period.  How far to trust it is chosen on the last fifth of those
     rows; without any such rows yesterday's count is the prediction.
     """
-    rows = cut_lineage(day_ahead_features(stock, holidays).join(held_out_start(stock), "network_id")
-                       .withColumn("_change", F.col(BIKES) - F.col("yesterday")))
+    rows = written(day_ahead_features(stock, holidays).join(held_out_start(stock), "network_id")
+                   .withColumn("_change", F.col(BIKES) - F.col("yesterday")), "day_ahead")
     known, test = rows.filter(F.col(HOUR) < F.col("_start")), rows.filter(F.col(HOUR) >= F.col("_start"))
     span = known.groupBy("network_id").agg(F.min(HOUR).alias("_first"))
     late = F.unix_micros(F.col("_start").cast("timestamp")) - F.unix_micros(F.col(HOUR).cast("timestamp"))
