@@ -2,9 +2,8 @@
 
 Run detection ("gaps and islands") marks where a run starts by comparing a
 row with the station's previous row, numbers runs with a running count of
-starts, and collapses each run with one aggregate.  Timelines are split by
-(station, UTC day) and stitched at day boundaries (``with_previous``,
-``with_run_ids``), so no task holds more than one station-day.
+starts, and collapses each run with one aggregate.  All these steps keep the
+partitioning by station that conformed rows have, so a timeline is shuffled once.
 """
 
 from __future__ import annotations
@@ -31,73 +30,27 @@ def _whole_seconds(later: Column, earlier: Column) -> Column:
     return ((d - F.pmod(d, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
-# Station timelines split by day.
-#
-# A window over a station's whole history puts that history in one task.  The
-# helpers below split every timeline by (station, UTC day) and stitch the day
-# boundaries with per-station-day summaries (one row per station and day), so
-# no task holds more than one station-day, however many rows a station has.
-
-DAY = "_day"
-
-
-def _day_window() -> Window:
-    return Window.partitionBy(*STATION_KEY, DAY).orderBy("snapshot_ts")
+def _timeline() -> Window:
+    """A station's rows in time order; their number follows the poll rate and the time span."""
+    return Window.partitionBy(*STATION_KEY).orderBy("snapshot_ts")
 
 
 def with_previous(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``prev_<c>`` (and ``prev_snapshot_ts``): the station's previous row, across days.
-
-    Inside a day ``lag`` gives it; a day's first row takes the last row of
-    the station's latest earlier day, found with a window over the
-    station-day summaries.
-    """
-    cols = list(dict.fromkeys(["snapshot_ts", *cols]))
-    w = _day_window()
-    dayed = df.withColumn(DAY, F.to_date("snapshot_ts"))
-    last = (dayed.groupBy(*STATION_KEY, DAY)
-            .agg(F.max_by(F.struct(*cols), F.col("snapshot_ts")).alias("_last")))
-    days = Window.partitionBy(*STATION_KEY).orderBy(DAY)
-    carry = last.select(*STATION_KEY, DAY, F.lag("_last").over(days).alias("_carry"))
-    out = dayed.join(carry, [*STATION_KEY, DAY])
-    first = F.row_number().over(w) == 1
-    for c in cols:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col("_carry")[c])
-                             .otherwise(F.lag(c).over(w)))
-    return out.drop("_carry")
+    """Add ``prev_<c>`` (and ``prev_snapshot_ts``): the station's previous row."""
+    return df.withColumns({f"prev_{c}": F.lag(c).over(_timeline()) for c in dict.fromkeys(["snapshot_ts", *cols])})
 
 
 def with_run_ids(df: DataFrame, starts: dict[str, str]) -> DataFrame:
-    """Number runs per station: for each ``start -> run``, the count of starts up to the row.
-
-    Within a day a running sum counts starts; each day is offset by the
-    starts of the station's earlier days (a prefix sum over station-days).
-    All run kinds share one window, one aggregate and one join.
-    """
-    w = _day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = df.withColumns({f"_in_{r}": F.sum(F.col(st).cast("long")).over(w)
-                              for st, r in starts.items()})
-    per_day = counted.groupBy(*STATION_KEY, DAY).agg(
-        *[F.sum(F.col(st).cast("long")).alias(f"_n_{r}") for st, r in starts.items()])
-    days = (Window.partitionBy(*STATION_KEY).orderBy(DAY)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_day.select(*STATION_KEY, DAY, *[
-        F.coalesce(F.sum(f"_n_{r}").over(days), F.lit(0)).alias(f"_off_{r}")
-        for r in starts.values()])
-    out = counted.join(offsets, [*STATION_KEY, DAY])
-    for r in starts.values():
-        out = out.withColumn(r, F.col(f"_off_{r}") + F.col(f"_in_{r}")).drop(
-            f"_off_{r}", f"_in_{r}")
-    return out
+    """Number runs per station: for each ``start -> run``, the count of starts up to the row."""
+    upto = _timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({r: F.sum(F.col(st).cast("long")).over(upto) for st, r in starts.items()})
 
 
 def empty_spells(conformed: DataFrame) -> DataFrame:
     """Maximal runs with no bikes (``empty``) or no free docks (``full``) per station.
 
     A NULL count breaks a run; gaps between polls do not.  ``open_at_end`` is
-    1 when the spell reaches the station's newest row.  Runs are cut and
-    numbered on day-split timelines (``with_previous``, ``with_run_ids``) and
-    collapsed with one aggregate per run, so a run may span many days.
+    1 when the spell reaches the station's newest row.
     """
     empty = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
     full = F.coalesce(F.col("num_docks_available") == 0, F.lit(False))
@@ -110,14 +63,15 @@ def empty_spells(conformed: DataFrame) -> DataFrame:
     kinds = F.explode(F.array(
         F.struct(F.lit("empty").alias("kind"), F.col("_e").alias("on"), F.col("_er").alias("run")),
         F.struct(F.lit("full").alias("kind"), F.col("_f").alias("on"), F.col("_fr").alias("run")),
+        F.struct(F.lit("all").alias("kind"), F.lit(True).alias("on"), F.lit(0).cast("long").alias("run")),
     ))
     spells = (marked.select(*STATION_KEY, "snapshot_ts", kinds.alias("k"))
               .filter(F.col("k.on"))
               .groupBy(*STATION_KEY, F.col("k.kind").alias("kind"), F.col("k.run").alias("run"))
               .agg(F.min("snapshot_ts").alias("spell_start"), F.max("snapshot_ts").alias("spell_end"),
                    F.count(F.lit(1)).alias("polls")))
-    newest = conformed.groupBy(*STATION_KEY).agg(F.max("snapshot_ts").alias("_last"))
-    return spells.join(newest, STATION_KEY).select(
+    newest = F.max(F.when(F.col("kind") == "all", F.col("spell_end"))).over(Window.partitionBy(*STATION_KEY))
+    return spells.withColumn("_last", newest).filter("kind <> 'all'").select(
         *STATION_KEY, "kind", "spell_start", "spell_end", "polls",
         _whole_seconds(F.col("spell_end"), F.col("spell_start")).alias("duration_seconds"),
         F.when(F.col("spell_end") == F.col("_last"), 1).otherwise(0).alias("open_at_end"))
@@ -126,7 +80,7 @@ def empty_spells(conformed: DataFrame) -> DataFrame:
 def stuck_stations(conformed: DataFrame, min_seconds: int = 7200) -> DataFrame:
     """Runs of identical (bikes, docks, last_reported) lasting at least min_seconds.
 
-    NULL equals NULL.  Runs are cut on day-split timelines and may span days.
+    NULL equals NULL.
     """
     vals = ["num_bikes_available", "num_docks_available", "last_reported"]
     stepped = with_previous(conformed.select(*STATION_KEY, "snapshot_ts", *vals), vals)
