@@ -30,5 +30,5 @@ def test_stock_and_its_trends_shuffle_each_source_once(spark):
     rows = conform.conform_status_light(status(spark, [("a", 0, 1, 1), ("a", 12, 3, 2)]))
     older = spark.createDataFrame([("n", START - dt.timedelta(hours=1), "a", 4, 0)], HISTORY_SCHEMA)
     stock = history.stock_history(older, rows, spark.createDataFrame(NETWORK, NETWORKS_SCHEMA))
-    assert shuffles(stock) == 2
+    assert shuffles(history.reliability_trends(stock)) == 2
     assert [r.bikes_change for r in stock.orderBy("snapshot_hour_local").collect()] == [None, -3, 2]
