@@ -10,7 +10,7 @@ cells, and the exact haversine test decides membership.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.geo import grid_cell, haversine_km, neighbour_cells
@@ -20,7 +20,7 @@ from dockwise.operators.sqlparts import (
     DIM_STATION_CTE,
     with_ctes,
 )
-from dockwise.session import cut_lineage
+from dockwise.session import cut_lineage, written
 
 
 def station_neighbours(dim: DataFrame, max_km: float = 2.0) -> DataFrame:
@@ -156,7 +156,6 @@ def station_area_clusters(dim: DataFrame, fact: DataFrame, networks: DataFrame,
     checkpointed.  Starting centres are the stations with the smallest hash
     of their id, so runs are reproducible.
     """
-    from pyspark.sql import Window
 
     usage = (fact.groupBy("network_id", "station_id")
              .agg(F.avg(F.when(F.col("num_bikes_available") == 0, 1.0).otherwise(0.0))
@@ -216,7 +215,6 @@ def worst_periods_by_area(fact: DataFrame, stations: DataFrame, n: int = 10) ->
     rows, then area and hour.
     """
     from dockwise.functions.health import health_rate_aggs, is_healthy
-    from pyspark.sql import Window
 
     day_type = F.when(F.col("iso_dow").isin(6, 7), "weekend").otherwise("weekday")
     rows = (fact.join(stations.select("network_id", "station_id", "area_id"),
@@ -237,29 +235,76 @@ def worst_periods_by_area(fact: DataFrame, stations: DataFrame, n: int = 10) ->
 
 
 
-def outage_alternatives(conformed: DataFrame, dim: DataFrame, neighbours: DataFrame) -> DataFrame:
+def poll_blocks(conformed: DataFrame, poll_times: DataFrame) -> DataFrame:
+    """One row per station and 64 polls of its network: which polls found it without or with bikes and docks.
+
+    Each column holds a bit for every poll, so stations are compared 64 polls at a time.
+    """
+    number = F.row_number().over(Window.partitionBy("network_id").orderBy("snapshot_ts")) - 1
+    slots = written(poll_times.filter("snapshot_ts is not null").withColumn("_n", number)
+                    .select("network_id", "snapshot_ts", F.floor(F.col("_n") / 64).alias("block"), (F.col("_n") % 64).alias("_bit")),
+                    "poll_slots")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce("_bit", F.lit(0)))
+    b, d = F.col("num_bikes_available"), F.col("num_docks_available")
+    on = {"no_bikes": b == 0, "no_docks": d == 0, "bikes": b > 0, "docks": d > 0}
+    return (conformed.join(slots, ["network_id", "snapshot_ts"], "left").groupBy("network_id", "station_id", "block")
+            .agg(*[F.bit_or(F.when(c, bit).otherwise(F.lit(0).cast("long"))).alias(n) for n, c in on.items()]))
+
+
+def nearest_offers(near: DataFrame) -> DataFrame:
+    """Outages of ``near`` that its neighbours leave open, and what the others found: polls and summed distance.
+
+    ``near`` has a row for each neighbour; a poll counts with the nearest one that helps.
+    """
+    def step(left: Column, n: Column) -> Column:
+        empty, full = left["no_bikes"].bitwiseAND(n["bikes"]), left["no_docks"].bitwiseAND(n["docks"])
+        return F.struct(left["no_bikes"].bitwiseXOR(empty).alias("no_bikes"), left["no_docks"].bitwiseXOR(full).alias("no_docks"),
+                        (left["empty_found"] + F.bit_count(empty)).alias("empty_found"), (left["full_found"] + F.bit_count(full)).alias("full_found"),
+                        (left["empty_km"] + F.bit_count(empty) * n["distance_km"]).alias("empty_km"),
+                        (left["full_km"] + F.bit_count(full) * n["distance_km"]).alias("full_km"))
+
+    start = F.struct("no_bikes", "no_docks", *[F.lit(0).alias(c) for c in ("empty_found", "full_found")],
+                     *[F.lit(0.0).alias(c) for c in ("empty_km", "full_km")])
+    return (near.groupBy("network_id", "station_id", "block", "no_bikes", "no_docks")
+            .agg(F.array_sort(F.collect_list(F.struct("distance_km", "bikes", "docks"))).alias("_near"))
+            .select("network_id", "station_id", "block", F.aggregate("_near", start, step).alias("_left"))
+            .select("network_id", "station_id", "block", "_left.*"))
+
+
+def outage_alternatives(conformed: DataFrame, dim: DataFrame, neighbours: DataFrame, poll_times: DataFrame) -> DataFrame:
     """How often a station's outage leaves no other station nearby to use, and how far the nearest is.
 
     An outage is a poll at which a placed station has no bikes (``empty``) or no
     free docks (``full``); an alternative is a neighbour that has some at that poll.
+    Most outages find one among the nearest few neighbours, so these are asked first
+    and the next ones, four times as many, only about outages that are still open.
     """
-    key = ["network_id", "station_id", "snapshot_ts", "kind"]
-
-    def polls(bikes: Column, docks: Column) -> DataFrame:
-        kinds = F.array_compact(F.array(F.when(bikes, "empty"), F.when(docks, "full")))
-        return conformed.select(*key[:3], F.explode(kinds).alias("kind"))
-
-    b, d = F.col("num_bikes_available"), F.col("num_docks_available")
-    placed = dim.filter("lat is not null and lon is not null").select("network_id", "station_id")
-    outages = polls(b == 0, d == 0).join(placed, ["network_id", "station_id"], "left_semi")
-    offers = polls(b > 0, d > 0).withColumnRenamed("station_id", "neighbour_id")
-    nearest = (outages.join(neighbours.select("network_id", "station_id", "neighbour_id", "distance_km"),
-                            ["network_id", "station_id"])
-               .join(offers, ["network_id", "neighbour_id", "snapshot_ts", "kind"])
-               .groupBy(*key).agg(F.min("distance_km").alias("_km")))
-    return (outages.join(nearest, key, "left").groupBy("network_id", "station_id", "kind")
-            .agg(F.count(F.lit(1)).alias("outage_polls"), F.count_if(F.col("_km").isNull()).alias("stranded_polls"),
-                 F.avg("_km").alias("mean_detour_km")))
+    station = ["network_id", "station_id"]
+    blocks = written(poll_blocks(conformed, poll_times), "poll_blocks")
+    placed = dim.filter("lat is not null and lon is not null").select(*station)
+    outages = (blocks.filter("no_bikes <> 0 or no_docks <> 0").join(placed, station, "left_semi")
+               .select(*station, "block", "no_bikes", "no_docks"))
+    offers = (blocks.filter("bikes <> 0 or docks <> 0")
+              .select("network_id", F.col("station_id").alias("neighbour_id"), "block", "bikes", "docks"))
+    closest = Window.partitionBy(*station).orderBy("distance_km", "neighbour_id")
+    ranked = written(neighbours.withColumn("_rank", F.row_number().over(closest)), "ranked_neighbours")
+    totals = outages.select(*station, F.bit_count("no_bikes").alias("empty"), F.bit_count("no_docks").alias("full"),
+                            *[F.lit(0).alias(c) for c in ("empty_found", "full_found")], *[F.lit(0.0).alias(c) for c in ("empty_km", "full_km")])
+    left, first, last = outages, 1, 4
+    while ranked.filter(F.col("_rank") >= first).take(1):
+        asked = left.join(ranked.filter(F.col("_rank").between(first, last)), station)
+        # Neighbours without an offer stay in, so that an outage stays open until all have been asked.
+        near = asked.join(offers, ["network_id", "neighbour_id", "block"], "left").fillna(0, ["bikes", "docks"])
+        found = written(nearest_offers(near), "nearest_offers")
+        totals = totals.unionByName(found.drop("block", "no_bikes", "no_docks").withColumns({"empty": F.lit(0), "full": F.lit(0)}))
+        left = found.filter("no_bikes <> 0 or no_docks <> 0").select(outages.columns)
+        first, last = last + 1, last * 4
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("polls"), F.col(f"{k}_found").alias("found"), F.col(f"{k}_km").alias("km"))
+                      for k in ("empty", "full")])
+    return (totals.groupBy(*station).agg(*[F.sum(c).alias(c) for c in totals.columns if c not in station])
+            .select(*station, F.inline(kinds)).filter("polls > 0")
+            .select(*station, "kind", F.col("polls").alias("outage_polls"), (F.col("polls") - F.col("found")).alias("stranded_polls"),
+                    F.when(F.col("found") > 0, F.col("km") / F.col("found")).alias("mean_detour_km")))
 
 
 OUTAGE_ALTERNATIVES_SQL = _PLACED_SQL.rstrip() + ",\n" + CONFORMED_STATUS_CTE + """,

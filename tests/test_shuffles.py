@@ -32,3 +32,19 @@ def test_stock_and_its_trends_shuffle_each_source_once(spark):
     stock = history.stock_history(older, rows, spark.createDataFrame(NETWORK, NETWORKS_SCHEMA))
     assert shuffles(history.reliability_trends(stock)) == 2
     assert [r.bikes_change for r in stock.orderBy("snapshot_hour_local").collect()] == [None, -3, 2]
+
+
+def test_alternatives_over_many_polls_and_neighbours(spark):
+    # Station 0 is empty throughout; of its 20 neighbours, number k has bikes only at polls that k divides.
+    polls, near = range(1, 151), range(2, 22)
+    rows = [("0", p, 0, 5) for p in polls] + [(str(k), p, int(p % k == 0), 5) for k in near for p in polls]
+    conformed = conform.conform_status_light(status(spark, rows))
+    dim = spark.createDataFrame([("n", str(k), 0.0, 0.0) for k in (0, *near)], "network_id string, station_id string, lat double, lon double")
+    pairs = spark.createDataFrame([("n", "0", str(k), k / 16) for k in near],
+                                  "network_id string, station_id string, neighbour_id string, distance_km double")
+    found = areas.outage_alternatives(conformed, dim, pairs, conformed.select("network_id", "snapshot_ts").distinct())
+    row = found.filter("station_id = '0'").first()
+    nearest = [min((k / 16 for k in near if p % k == 0), default=None) for p in polls]
+    known = [km for km in nearest if km is not None]
+    assert (row.kind, row.outage_polls, row.stranded_polls) == ("empty", 150, 150 - len(known))
+    assert abs(row.mean_detour_km - sum(known) / len(known)) < 1e-9
