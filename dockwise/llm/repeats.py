@@ -145,6 +145,64 @@ def anchors(docs: DataFrame, read: Reader, length: int, gram: int, within: bool,
     return keyed(docs).select("id", "tag", "text").mapInArrow(task, ANCHOR)
 
 
+#: A gram's place is the top of its mixed hash, and its group the top of its place.
+GROUP_BITS, PLACE_BITS = 8, 28
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Gram hashes spread evenly: anchors are the least grams of their windows, so most hashes are small."""
+    return keys * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _count_grams(read: Reader, length: int, gram: int):
+    """Task: the grams of all anchors as sorted 32-bit numbers, one row a group, each at most twice."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [columns[0].view(np.uint64) for columns in anchor_columns(batch, read, length, gram)]
+            if not found:
+                continue
+            values, count = np.unique(mixed(np.concatenate(found)) >> np.uint64(32 - GROUP_BITS), return_counts=True)
+            values = np.repeat(values, np.minimum(count, 2))
+            ends = np.searchsorted(values, np.arange((1 << GROUP_BITS) + 1, dtype=np.uint64) << np.uint64(32))
+            cells = values.astype(np.uint32)
+            yield pa.record_batch([pa.array(range(1 << GROUP_BITS), pa.int32()),
+                                   pa.array([cells[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["part", "cells"])
+    return task
+
+
+def _mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: for each group, one bit a place, set where a gram occurs twice."""
+    groups: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for part, cells in zip(batch.column("part").to_pylist(), batch.column("cells").to_pylist()):
+            groups.setdefault(part, []).append(cells)
+    for part, cells in groups.items():
+        values = np.sort(np.frombuffer(b"".join(cells), np.uint32))
+        places = np.zeros(1 << (PLACE_BITS - GROUP_BITS), bool)
+        places[values[1:][values[1:] == values[:-1]] >> np.uint32(32 - PLACE_BITS + GROUP_BITS)] = True
+        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([np.packbits(places).tobytes()], pa.binary())], ["part", "cells"])
+
+
+def repeated_grams(docs: DataFrame, read: Reader, length: int, gram: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A filter for ``anchors``: true for each gram that several anchors have, and for few others.
+
+    Most anchors occur once and can't repeat anything; dropped early, they are never
+    shuffled.  The filter has a fixed size: a corpus that fills it drops fewer.
+    """
+    marked = (keyed(docs).select("id", "tag", "text").mapInArrow(_count_grams(read, length, gram), "part int, cells binary")
+              .repartition("part").mapInArrow(_mark_repeated, "part int, cells binary"))
+    bits = np.zeros((1 << GROUP_BITS, 1 << (PLACE_BITS - GROUP_BITS - 3)), np.uint8)
+    for row in marked.toLocalIterator():
+        bits[row.part] = np.frombuffer(row.cells, np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def repeated(keys: np.ndarray) -> np.ndarray:
+        place = mixed(keys) >> np.uint64(64 - PLACE_BITS)
+        return (sent.value[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8)) & 128 != 0
+
+    return repeated
+
+
 def batch_of(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
 

@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, carry: tuple[st
     twin.  ``kept_text`` drops characters that a removal cut in half.
     ``carry`` names columns of ``docs`` to return as they are.
     """
-    found = repeats.anchors(docs, repeats.read_bytes, length, GRAM, within=True)
+    repeated = repeats.repeated_grams(docs, repeats.read_bytes, length, GRAM)
+    found = repeats.anchors(docs, repeats.read_bytes, length, GRAM, within=True, keep=repeated)
     return repeats.with_ranges(docs, found, repeats.read_plain, length, True, *carry, bytewise=True).mapInArrow(_cut, ", ".join([
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
         *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))

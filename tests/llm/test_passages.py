@@ -52,6 +52,17 @@ def test_passages_match_brute_force(spark):
     assert [r for r in got if (r.n_words, r.n_removed, r.kept_sha256) != want[r.doc_id]] == []
 
 
+def test_anchors_that_occur_once_are_dropped_before_the_shuffle(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(40)]
+    texts[7] += texts[30][500:900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    keep = repeats.repeated_grams(docs, repeats.read_bytes, 100, 32)
+    found = repeats.anchors(docs, repeats.read_bytes, 100, 32, True, keep).collect()
+    assert {r.id for r in found} == {7, 30} and len(found) < 40
+    assert [r.doc_id for r in remove_repeated_passages(docs).filter("n_removed >= 400").collect()] == [30]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0
