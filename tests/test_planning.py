@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import time
 
 import numpy as np
 
@@ -23,6 +24,18 @@ def test_cheapest_moves_equal_all_assignments():
         assert (moved >= 0).all() and (moved.sum(1) <= surplus).all() and (moved.sum(0) <= need).all()
 
 
+def test_moves_of_a_large_network_are_found_in_time():
+    # 1500 donors and 1500 receivers at made-up places; searches over all their pairs would take minutes.
+    rng = np.random.default_rng(4)
+    places = rng.integers(0, 30_000, (2, 1500, 2))
+    cost = np.abs(places[0][:, None] - places[1]).sum(2)
+    surplus, need = rng.integers(1, 12, 1500), rng.integers(1, 14, 1500)
+    start = time.process_time()
+    moved = overnight.cheapest_moves(cost, surplus, need)
+    assert time.process_time() - start < 60
+    assert (moved.sum(1) == surplus).all() and (moved.sum(0) <= need).all()
+
+
 def test_overnight_plan_leaves_out_stations_without_place_or_count(spark):
     fixes = spark.createDataFrame([("n", s, 5) for s in "abcdef"] + [("m", "a", 5)], "network_id string, station_id string, best_start_bikes int")
     places = [("n", "a", 53.0, -6.0), ("n", "b", 53.01, -6.0), ("n", "c", 53.1, -6.0), ("n", "d", None, -6.0), ("n", "e", 53.0, -6.0), ("m", "a", 1.0, 1.0)]
