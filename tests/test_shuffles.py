@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from dockwise.operators import areas, conform, history, timeline
+from dockwise.session import prepare_session
+from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import HISTORY_SCHEMA, NETWORKS_SCHEMA, STATUS_SCHEMA
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -48,3 +53,13 @@ def test_alternatives_over_many_polls_and_neighbours(spark):
     known = [km for km in nearest if km is not None]
     assert (row.kind, row.outage_polls, row.stranded_polls) == ("empty", 150, 150 - len(known))
     assert abs(row.mean_detour_km - sum(known) / len(known)) < 1e-9
+
+
+@pytest.mark.parametrize("gone", ["station_id = 'a'"])
+def test_a_delete_writes_rows_without_sorting_them_by_date(spark, tmp_path, gone):
+    prepare_session(spark)
+    status(spark, [("a", 0, -1, 1), ("b", 1, 1, 1), ("b", 400, 2, 1)]).write.parquet(f"{tmp_path}/base")
+    table = SnapshotTable(spark, f"{tmp_path}/table", STATUS_SCHEMA, f"{tmp_path}/base")
+    table.rewrite(~F.expr(gone))
+    assert not list(tmp_path.glob("table.left/*/snapshot_date=*"))
+    assert sorted(r.num_bikes_available for r in table.read().collect()) == [1, 2]
