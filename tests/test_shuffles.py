@@ -55,7 +55,7 @@ def test_alternatives_over_many_polls_and_neighbours(spark):
     assert abs(row.mean_detour_km - sum(known) / len(known)) < 1e-9
 
 
-@pytest.mark.parametrize("gone", ["station_id = 'a'"])
+@pytest.mark.parametrize("gone", ["station_id = 'a'", "num_bikes_available < 0"])
 def test_a_delete_writes_rows_without_sorting_them_by_date(spark, tmp_path, gone):
     prepare_session(spark)
     status(spark, [("a", 0, -1, 1), ("b", 1, 1, 1), ("b", 400, 2, 1)]).write.parquet(f"{tmp_path}/base")
