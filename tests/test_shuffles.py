@@ -55,6 +55,11 @@ def test_alternatives_over_many_polls_and_neighbours(spark):
     assert abs(row.mean_detour_km - sum(known) / len(known)) < 1e-9
 
 
+def test_first_writes_are_not_sorted_before_the_shuffle(spark):
+    rows = conform.conform_status(status(spark, [("a", 0, 1, 1), ("a", 1, 0, 2)]))
+    assert "WindowGroupLimit" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("gone", ["station_id = 'a'", "num_bikes_available < 0"])
 def test_a_delete_writes_rows_without_sorting_them_by_date(spark, tmp_path, gone):
     prepare_session(spark)
