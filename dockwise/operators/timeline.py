@@ -152,10 +152,11 @@ def stale_reports(conformed: DataFrame, max_age_s: int = 900) -> DataFrame:
 def silent_stations(conformed: DataFrame, dim: DataFrame) -> DataFrame:
     """Known stations missing from their network's newest poll, with when each last reported."""
     last = conformed.groupBy(*STATION_KEY).agg(F.max("snapshot_ts").alias("last_status_ts"))
-    newest = last.groupBy("network_id").agg(F.max("last_status_ts").alias("latest_poll_ts"))
-    known = (last.join(dim.select(*STATION_KEY).withColumn("_in_dim", F.lit(1)), STATION_KEY,
-                       "full_outer"))
-    return (known.join(newest, "network_id")
+    known = last.join(dim.select(*STATION_KEY).withColumn("_in_dim", F.lit(1)), STATION_KEY, "full_outer")
+    # One row a station: the newest poll comes from these, so the status rows are read once.
+    newest = F.max("last_status_ts").over(Window.partitionBy("network_id"))
+    return (known.withColumn("latest_poll_ts", newest)
+            .filter("network_id is not null and latest_poll_ts is not null")
             .filter(F.col("last_status_ts").isNull()
                     | (F.col("last_status_ts") != F.col("latest_poll_ts")))
             .select(*STATION_KEY, "last_status_ts", "latest_poll_ts",

@@ -55,6 +55,14 @@ def test_alternatives_over_many_polls_and_neighbours(spark):
     assert abs(row.mean_detour_km - sum(known) / len(known)) < 1e-9
 
 
+def test_silent_stations_read_the_status_rows_once(spark):
+    rows = conform.conform_status(status(spark, [("a", 0, 1, 1), ("b", 1, 1, 1)]))
+    dim = spark.createDataFrame([("n", "b"), ("n", "c"), ("empty", "d")], "network_id string, station_id string")
+    silent = timeline.silent_stations(rows, dim)
+    assert silent._jdf.queryExecution().optimizedPlan().toString().count("lag(1") == 1
+    assert sorted((r.station_id, r.last_status_ts is None, r.in_dimension) for r in silent.collect()) == [("a", False, 0), ("c", True, 1)]
+
+
 def test_first_writes_are_not_sorted_before_the_shuffle(spark):
     rows = conform.conform_status(status(spark, [("a", 0, 1, 1), ("a", 1, 0, 2)]))
     assert "WindowGroupLimit" not in rows._jdf.queryExecution().executedPlan().toString()
