@@ -68,6 +68,11 @@ def test_first_writes_are_not_sorted_before_the_shuffle(spark):
     assert "WindowGroupLimit" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_of_station_rows_stay_small(spark):
+    prepare_session(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
 @pytest.mark.parametrize("gone", ["station_id = 'a'", "num_bikes_available < 0"])
 def test_a_delete_writes_rows_without_sorting_them_by_date(spark, tmp_path, gone):
     prepare_session(spark)
