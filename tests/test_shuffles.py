@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dockwise.operators import areas, conform, history, timeline
+from dockwise.operators import areas, conform, history, models, timeline
+from dockwise.operators.fact import with_calendar
 from dockwise.session import prepare_session
 from dockwise.sources.store import SnapshotTable
 from dockwise.sources.tables import HISTORY_SCHEMA, NETWORKS_SCHEMA, STATUS_SCHEMA
@@ -81,3 +82,22 @@ def test_a_delete_writes_rows_without_sorting_them_by_date(spark, tmp_path, gone
     table.rewrite(~F.expr(gone))
     assert not list(tmp_path.glob("table.left/*/snapshot_date=*"))
     assert sorted(r.num_bikes_available for r in table.read().collect()) == [1, 2]
+
+
+def night(spark):
+    """Facts of one station around midnight (poll 288); only poll 289 finds it empty."""
+    rows = conform.conform_status_light(status(spark, [("a", p, 0 if p == 289 else p, 1) for p in range(280, 310)]))
+    weather = {c: F.lit(0.0) for c in ("temperature_c", "precipitation_mm", "wind_speed")}
+    return with_calendar(rows, spark.createDataFrame(NETWORK, NETWORKS_SCHEMA)).withColumns(weather)
+
+
+def by_poll(rows, column):
+    return {(r.snapshot_ts.astimezone(dt.timezone.utc) - START) // dt.timedelta(minutes=5): r[column] for r in rows.collect()}
+
+
+def test_next_hour_features_and_labels_share_one_shuffle(spark):
+    prepare_session(spark)
+    rows = models.station_features(night(spark), models.next_hour_labels())
+    assert shuffles(rows) == 1
+    assert by_poll(rows, "label_empty") == {p: int(p < 289) if p <= 297 else None for p in range(280, 310)}
+    assert by_poll(rows, "f_min_bikes_1h")[288] == 280
