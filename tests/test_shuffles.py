@@ -101,3 +101,10 @@ def test_next_hour_features_and_labels_share_one_shuffle(spark):
     assert shuffles(rows) == 1
     assert by_poll(rows, "label_empty") == {p: int(p < 289) if p <= 297 else None for p in range(280, 310)}
     assert by_poll(rows, "f_min_bikes_1h")[288] == 280
+
+
+def test_next_hour_features_and_target_share_one_shuffle(spark):
+    prepare_session(spark)
+    rows = models.station_features(night(spark), models.next_hour_target())
+    assert shuffles(rows) == 1
+    assert by_poll(rows, "actual_bikes") == {p: p + 12 if p <= 297 else None for p in range(280, 310)}
