@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dockwise.functions.calendar import local_wall_clock
 from dockwise.operators import conform, dimension, fact, marts, quality
 from dockwise.sources import feeds, loads
-from dockwise.session import cut_lineage
-from dockwise.sources.store import path_exists
+from dockwise.session import new_run_dir
+from dockwise.sources.store import path_exists, remove_own_folder
 
 KEY = ["network_id", "snapshot_local_date"]
 
@@ -49,7 +49,11 @@ class KpiMarts:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def _fact(self, keys: DataFrame | None) -> DataFrame:
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _fact(self, keys: DataFrame | None, folder: str) -> DataFrame:
         status = self.stores.status.read()
         info = self.stores.info.read()
         points = self.log.read()
@@ -63,9 +67,9 @@ class KpiMarts:
             info = info.join(nets, "network_id", "left_semi")
             points = points.join(nets, "network_id", "left_semi")
         dim = dimension.dim_station(conform.conform_info(info))
-        f = fact.fact_station_snapshot(conform.conform_status(status), dim,
+        f = fact.fact_station_snapshot(conform.conform_status_light(status), dim,
                                        loads.current_forecast(points), self.networks,
-                                       fact.polls(status))
+                                       fact.polls(status), lambda weather: self._stored(weather, f"{folder}/weather"))
         if keys is not None:
             f = f.join(keys, KEY, "left_semi")
         return f
@@ -79,9 +83,10 @@ class KpiMarts:
     def rebuild(self, keys: DataFrame | None = None) -> None:
         """Recompute the marts for ``keys`` (network, local date), or for everything.
 
-        The affected facts are checkpointed once and feed all marts and counts.
+        The affected facts are written once, feed all marts and counts, and are then removed.
         """
-        f = cut_lineage(self._fact(keys))
+        folder = new_run_dir(self.spark, "changed_facts")
+        f = self._stored(self._fact(keys, folder), f"{folder}/facts")
         hourly = marts.station_hourly(f).withColumn(
             "snapshot_local_date", F.to_date("snapshot_hour_local"))
         city = marts.city_hourly(f).withColumn(
@@ -96,6 +101,7 @@ class KpiMarts:
             (df.repartition(*KEY).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEY).parquet(self._path(name)))
+        remove_own_folder(self.spark, folder)
 
     def refresh_raw_checks(self, days: DataFrame | None = None) -> None:
         """Raw-table check counts per (network, UTC date), recomputed for ``days`` or all dates.

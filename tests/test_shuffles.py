@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dockwise.operators import areas, conform, history, models, timeline
 from dockwise.operators.fact import with_calendar
 from dockwise.session import prepare_session
+from dockwise.sources.loads import ForecastLog, StationStores
 from dockwise.sources.store import SnapshotTable
-from dockwise.sources.tables import HISTORY_SCHEMA, NETWORKS_SCHEMA, STATUS_SCHEMA
+from dockwise.sources.tables import FORECAST_SCHEMA, HISTORY_SCHEMA, INFO_SCHEMA, NETWORKS_SCHEMA, STATUS_SCHEMA
+from dockwise.streaming.kpis import KpiMarts
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 NETWORK = [("n", "N", "UTC", 0.0, 0.0, ["en"], "", 300)]
@@ -108,3 +110,25 @@ def test_next_hour_features_and_target_share_one_shuffle(spark):
     rows = models.station_features(night(spark), models.next_hour_target())
     assert shuffles(rows) == 1
     assert by_poll(rows, "actual_bikes") == {p: p + 12 if p <= 297 else None for p in range(280, 310)}
+
+
+def stored_tables(spark, root):
+    status(spark, [(s, p, p % 3, 1) for s in "ab" for p in range(40)]).write.parquet(f"{root}/status_snapshots.parquet")
+    info = [("n", START, 0, 60, s, s, 0.0, 0.0, 10, "{}", START) for s in "ab"]
+    spark.createDataFrame(info, INFO_SCHEMA).write.parquet(f"{root}/info_snapshots.parquet")
+    spark.createDataFrame([("n", START, START, 1.0, 0.0, 1.0, 1, "{}")], FORECAST_SCHEMA).write.parquet(f"{root}/forecast_points.parquet")
+    spark.createDataFrame(NETWORK, NETWORKS_SCHEMA).write.parquet(f"{root}/networks.parquet")
+    return str(root)
+
+
+def test_marts_kept_current_shuffle_status_rows_by_station(spark, tmp_path):
+    prepare_session(spark)
+    root = stored_tables(spark, tmp_path)
+    stores = StationStores.at(spark, f"{root}/run", f"{root}/info_snapshots.parquet", f"{root}/status_snapshots.parquet")
+    log = ForecastLog(spark, f"{root}/run", f"{root}/forecast_points.parquet")
+    kpis = KpiMarts(spark, f"{root}/marts", stores, log, spark.read.parquet(f"{root}/networks.parquet"))
+    facts = kpis._fact(None, f"{root}/facts")
+    plan = facts._jdf.queryExecution().executedPlan().toString().splitlines()
+    # Only the small information table is dealt out by its full key.
+    assert sum("Exchange hashpartitioning(network_id#" in x and "snapshot_ts#" in x for x in plan) == 1
+    assert facts.count() == 80
