@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockwise.operators import areas, conform, history, models, timeline
 from dockwise.operators.fact import with_calendar
+from dockwise.plans import jobs
 from dockwise.session import prepare_session
 from dockwise.sources.loads import ForecastLog, StationStores
 from dockwise.sources.store import SnapshotTable
@@ -132,3 +133,8 @@ def test_marts_kept_current_shuffle_status_rows_by_station(spark, tmp_path):
     # Only the small information table is dealt out by its full key.
     assert sum("Exchange hashpartitioning(network_id#" in x and "snapshot_ts#" in x for x in plan) == 1
     assert facts.count() == 80
+
+
+@pytest.mark.parametrize("job", [jobs.demand_anomalies])
+def test_steps_over_all_polls_read_them_once(spark, tmp_path, job):
+    assert not [f for f in job(spark, stored_tables(spark, tmp_path)).inputFiles() if "status_snapshots" in f]
