@@ -135,6 +135,6 @@ def test_marts_kept_current_shuffle_status_rows_by_station(spark, tmp_path):
     assert facts.count() == 80
 
 
-@pytest.mark.parametrize("job", [jobs.demand_anomalies])
+@pytest.mark.parametrize("job", [jobs.demand_anomalies, jobs.worst_periods_by_area])
 def test_steps_over_all_polls_read_them_once(spark, tmp_path, job):
     assert not [f for f in job(spark, stored_tables(spark, tmp_path)).inputFiles() if "status_snapshots" in f]
